@@ -10,11 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import audits as aud
 from tillroll.operators import customers as cust
 from tillroll.operators import enrich as enr
 from tillroll.operators import monthly as mon
+from tillroll.operators import quartiles as qrt
 from tillroll.operators import records as rec
+from tillroll.operators import reports as rep
 from tillroll.operators import summaries as summ
+from tillroll.plans.etl import run_sales_etl
+from tillroll.plans.exports import export_sales_detail
+from tillroll.plans.incremental import run_until_caught_up
+from tillroll.plans.quality import check_sales_quality
+from tillroll.sinks.work import new_work_folder
 from tillroll.sources.landed import read_customer_rows, read_sales_files, read_sales_lines
 
 
@@ -113,3 +121,113 @@ def monthly_change(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_alerts(spark: SparkSession, folder: str, threshold: float = 50.0) -> DataFrame:
     """Months whose change exceeds the threshold."""
     return mon.monthly_alerts(mon.monthly_totals(_sales(spark, folder)), threshold)
+
+
+# Outliers -------------------------------------------------------------
+
+
+def iqr_fence(spark: SparkSession, folder: str, k: float = qrt.DEFAULT_K) -> DataFrame:
+    """Exact quartiles of sale amounts and the upper fence."""
+    return qrt.exact_fence(_sales(spark, folder), k).frame(spark)
+
+
+def iqr_outliers(spark: SparkSession, folder: str, k: float = qrt.DEFAULT_K) -> DataFrame:
+    """Sales strictly above the exact upper fence."""
+    sales = _sales(spark, folder)
+    return qrt.exact_fence(sales, k).outliers(sales)
+
+
+def outlier_sales_detail(spark: SparkSession, folder: str, k: float = qrt.DEFAULT_K) -> DataFrame:
+    """Outlier sales with their customers' attributes; the fence comes from unjoined sales."""
+    sales = _sales(spark, folder)
+    fence = qrt.exact_fence(sales, k)
+    return enr.enrich_sales(fence.outliers(sales), _customers(spark, folder))
+
+
+def approx_iqr_fence(
+    spark: SparkSession, folder: str, k: float = qrt.DEFAULT_K, rank_error: float = qrt.DEFAULT_RANK_ERROR
+) -> DataFrame:
+    """Quartiles and fence from a rank-bounded quantile sketch."""
+    return qrt.approx_fence(_sales(spark, folder), k, rank_error).frame(spark)
+
+
+def approx_iqr_outliers(
+    spark: SparkSession, folder: str, k: float = qrt.DEFAULT_K, rank_error: float = qrt.DEFAULT_RANK_ERROR
+) -> DataFrame:
+    """Sales above the fence built from sketched quartiles."""
+    sales = _sales(spark, folder)
+    return qrt.approx_fence(sales, k, rank_error).outliers(sales)
+
+
+# Audits ---------------------------------------------------------------
+
+
+def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: lines read, rejected, loaded and loaded with bad fields."""
+    return aud.file_load_audit(read_sales_lines(spark, folder), read_sales_files(spark, folder))
+
+
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """File names delivered more than once, with whether the content matched."""
+    return aud.redelivered_files(read_sales_files(spark, folder), read_sales_lines(spark, folder))
+
+
+def duplicate_sale_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale ids used on more than one line of the same delivery."""
+    return aud.duplicate_sale_ids(read_sales_lines(spark, folder))
+
+
+def input_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the inputs are usable, with the first failing check."""
+    return aud.input_gate(read_sales_lines(spark, folder), read_customer_rows(spark, folder))
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row audit of a load."""
+    return rep.load_audit(read_sales_lines(spark, folder), read_customer_rows(spark, folder))
+
+
+def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue totals through every report, side by side."""
+    return rep.sales_reconciliation(read_sales_lines(spark, folder), read_customer_rows(spark, folder))
+
+
+def sales_quality_checks(
+    spark: SparkSession, folder: str, k: float = qrt.DEFAULT_K, threshold: float = 50.0
+) -> DataFrame:
+    """How many rows each statistical check flags."""
+    return check_sales_quality(_sales(spark, folder), k, threshold).summary
+
+
+# Jobs that write ------------------------------------------------------
+
+
+def sales_etl(spark: SparkSession, folder: str, output_dir: str | None = None, fmt: str = "csv") -> DataFrame:
+    """The batch job; returns the customer summary as written."""
+    out = output_dir or new_work_folder(spark, "sales_etl_reports")
+    result = run_sales_etl(spark, read_sales_lines(spark, folder), read_customer_rows(spark, folder), out, fmt)
+    return result.customer_summary
+
+
+def sales_detail_export(
+    spark: SparkSession, folder: str, output_dir: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """The date-partitioned detail export, read back."""
+    out = output_dir or new_work_folder(spark, "sales_detail_export")
+    return export_sales_detail(spark, _sales(spark, folder), _customers(spark, folder), out, fmt)
+
+
+def incremental_sales_etl(
+    spark: SparkSession, folder: str, state_dir: str | None = None, max_deliveries: int | None = None
+) -> DataFrame:
+    """Process every pending delivery (in runs of ``max_deliveries``); returns the customer summary."""
+    state = state_dir or new_work_folder(spark, "incremental_sales_etl")
+    result = run_until_caught_up(
+        spark,
+        read_sales_lines(spark, folder),
+        read_sales_files(spark, folder),
+        read_customer_rows(spark, folder),
+        state,
+        max_deliveries=max_deliveries,
+    )
+    return result.customer_summary
