@@ -205,14 +205,26 @@ def sketch_accuracy(rank_error: float) -> int:
     return max(BRACKET_ACCURACY, math.ceil(4.0 / rank_error))
 
 
+def sketch_fits(n: int, rank_error: float) -> bool:
+    """Whether the sketch's worst rank error, ``n / accuracy`` plus one rank, is within ``rank_error * n``."""
+    return n / sketch_accuracy(rank_error) + 1 <= rank_error * n
+
+
 def approx_fence(sales: DataFrame, k: float = DEFAULT_K, rank_error: float = DEFAULT_RANK_ERROR, column: str = "amount") -> Fence:
-    """Quartiles from a bounded-memory quantile sketch, one pass; exact ``n``."""
+    """Quartiles within ``rank_error * n`` ranks, from a bounded-memory sketch in one pass; exact ``n``.
+
+    The sketch aims at rank ``p * n`` with error ``n / accuracy``. On inputs
+    so small that this could miss the allowed window, the exact selection
+    runs instead, which on such inputs is cheap.
+    """
     row = sales.agg(
         F.count(column).alias("n"),
         F.percentile_approx(column, [0.25, 0.75], sketch_accuracy(rank_error)).alias("q"),
     ).first()
     if row.n == 0:
         return Fence(0, None, None, k)
+    if not sketch_fits(row.n, rank_error):
+        return exact_fence(sales, k, column)
     return Fence(row.n, row.q[0], row.q[1], k)
 
 
