@@ -3,6 +3,10 @@
 Every parser returns NULL for text it does not accept instead of raising, so
 the same plan runs with ANSI mode on or off. They only use built-in
 expressions, so they stay inside whole-stage code generation.
+
+Numbers go through ``bigint`` casts (decimal parsing from text is several
+times slower), and dates are checked with integer arithmetic on their year,
+month and day digits rather than with a date-time formatter.
 """
 
 from __future__ import annotations
@@ -35,12 +39,11 @@ def strict_scaled_decimal(text: Column, scale: int, precision: int = 18) -> Colu
     """Parse an integer with ``scale`` implied decimals into an exact decimal.
 
     ``'00048000'`` with scale 2 is 480.00. The division is exact because the
-    quotient never has more than ``scale`` decimals.
+    quotient never has more than ``scale`` decimals. Fields of up to 18
+    digits fit a bigint, which parses far faster than a decimal.
     """
-    stripped = strip_blanks(text)
-    unscaled = stripped.try_cast(DecimalType(precision, 0))
-    value = (unscaled / F.lit(10**scale)).cast(DecimalType(precision, scale))
-    return F.when(stripped.rlike(SIGNED_DIGITS), value)
+    unscaled = strict_integer(text).cast(DecimalType(precision, 0))
+    return (unscaled / F.lit(10**scale)).cast(DecimalType(precision, scale))
 
 
 def _date_shape(date_format: str) -> str:
@@ -54,11 +57,33 @@ def _date_shape(date_format: str) -> str:
     return "^" + "".join(parts) + "$"
 
 
+def _field_span(date_format: str, letters: str) -> tuple[int, int]:
+    start = date_format.index(letters)
+    return start + 1, len(letters)
+
+
+def days_in_month(year: Column, month: Column) -> Column:
+    """Days in a month of the proleptic Gregorian calendar (month 1-12)."""
+    leap = ((year % 4) == 0) & (((year % 100) != 0) | ((year % 400) == 0))
+    return (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+
+
 def strict_date(text: Column, date_format: str) -> Column:
     """Parse text as a date only when it matches ``date_format`` digit for digit.
 
-    ``date_format`` uses Spark's pattern letters (``yyyyMMdd``,
-    ``yyyy-MM-dd``). Blanks, non-ASCII digits and impossible calendar dates
-    (``20230231``, ``0000-00-00``) give NULL.
+    ``date_format`` is made of ``yyyy``, ``MM``, ``dd`` and literal
+    separators (``yyyyMMdd``, ``yyyy-MM-dd``). Blanks, non-ASCII digits and
+    impossible calendar dates (``20230231``, ``0000-00-00``) give NULL.
     """
-    return F.when(text.rlike(_date_shape(date_format)), F.try_to_date(text, date_format))
+    shape = text.rlike(_date_shape(date_format))
+    parts = {}
+    for letters in ("yyyy", "MM", "dd"):
+        start, width = _field_span(date_format, letters)
+        parts[letters] = F.substring(text, start, width).try_cast("int")
+    year, month, day = parts["yyyy"], parts["MM"], parts["dd"]
+    valid = shape & month.between(1, 12) & (day >= 1) & (day <= days_in_month(year, month))
+    return F.when(valid, F.make_date(year, month, day))

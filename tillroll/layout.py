@@ -34,6 +34,7 @@ class Field:
         return F.substring(record, self.start, self.width)
 
     def parse(self, record: Column) -> Column:
+        """Typed value of this field, NULL when its text does not parse."""
         text = self.raw(record)
         if self.kind == "integer":
             return strict_integer(text)
@@ -58,8 +59,12 @@ class RecordLayout:
     def names(self) -> list[str]:
         return [f.name for f in self.fields]
 
+    def parsed(self, record: Column) -> dict[str, Column]:
+        """Field name to typed value."""
+        return {f.name: f.parse(record) for f in self.fields}
+
     def columns(self, record: Column) -> list[Column]:
-        return [f.parse(record).alias(f.name) for f in self.fields]
+        return [value.alias(name) for name, value in self.parsed(record).items()]
 
 
 # The sales record of the store files: 31 characters, no delimiter.

@@ -48,7 +48,7 @@ def sales_facts(lines: DataFrame, layout: RecordLayout = SALES_LAYOUT) -> DataFr
     """
     record = F.col("value")
     ok = has_record_length(record, layout.length)
-    fields = {f.name: F.when(ok, f.parse(record)) for f in layout.fields}
+    fields = {name: F.when(ok, value) for name, value in layout.parsed(record).items()}
     any_null = F.lit(False)
     for name in layout.names:
         any_null = any_null | F.col(name).isNull()
@@ -133,8 +133,8 @@ def line_counts(lines: DataFrame, layout: RecordLayout = SALES_LAYOUT, keys: lis
     record = F.col("value")
     ok = has_record_length(record, layout.length)
     any_null = F.lit(False)
-    for f in layout.fields:
-        any_null = any_null | f.parse(record).isNull()
+    for value in layout.parsed(record).values():
+        any_null = any_null | value.isNull()
     flagged = lines.select(*(keys or []), ok.alias("ok"), (ok & any_null).alias("bad"))
     grouped = flagged.groupBy(*keys) if keys else flagged
     return grouped.agg(

@@ -103,8 +103,8 @@ def line_flags(lines: DataFrame, layout: RecordLayout = SALES_LAYOUT) -> DataFra
     record = F.col("value")
     loaded = has_record_length(record, layout.length)
     any_null = F.lit(False)
-    for f in layout.fields:
-        any_null = any_null | f.parse(record).isNull()
+    for value in layout.parsed(record).values():
+        any_null = any_null | value.isNull()
     carried = [c for c in lines.columns if c != "value"]
     return lines.select(*carried, loaded.alias("loaded"), (loaded & any_null).alias("null_field"))
 

@@ -22,6 +22,9 @@ from tillroll.plans.etl import run_sales_etl
 from tillroll.plans.exports import export_sales_detail
 from tillroll.plans.incremental import run_until_caught_up
 from tillroll.plans.quality import check_sales_quality
+from tillroll.plans.etl import CUSTOMER_SUMMARY_SCHEMA, PRODUCT_BALANCE_SCHEMA
+from tillroll.plans.exports import DETAIL_EXPORT_SCHEMA
+from tillroll.sinks.files import publish_report, read_dataset, write_dataset
 from tillroll.sinks.work import new_work_folder
 from tillroll.sources.landed import read_customer_rows, read_sales_files, read_sales_lines
 
@@ -231,3 +234,33 @@ def incremental_sales_etl(
         max_deliveries=max_deliveries,
     )
     return result.customer_summary
+
+
+# Sink round trips -----------------------------------------------------
+
+
+def _round_trip(spark: SparkSession, df: DataFrame, fmt: str, schema, name: str) -> DataFrame:
+    path = new_work_folder(spark, name)
+    write_dataset(df.select(*schema.fieldNames()), path, fmt)
+    return read_dataset(spark, path, fmt, schema)
+
+
+def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched detail written in parallel as CSV with a header and read back."""
+    detail = enr.enrich_sales(_sales(spark, folder), _customers(spark, folder))
+    return _round_trip(spark, detail, "csv", DETAIL_EXPORT_SCHEMA, "sink_csv")
+
+
+def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched detail written in parallel as Parquet and read back."""
+    detail = enr.enrich_sales(_sales(spark, folder), _customers(spark, folder))
+    return _round_trip(spark, detail, "parquet", DETAIL_EXPORT_SCHEMA, "sink_parquet")
+
+
+def sink_reports(spark: SparkSession, folder: str, fmt: str = "csv") -> DataFrame:
+    """Both reports published as one sorted file each; returns the product report read back."""
+    sales, customers = _sales(spark, folder), _customers(spark, folder)
+    root = new_work_folder(spark, "sink_reports")
+    publish_report(summ.customer_summary(sales, customers), f"{root}/customer_summary", fmt, ["customer_id", "name"])
+    publish_report(summ.product_balance(sales), f"{root}/product_balance", fmt, ["product_id"])
+    return read_dataset(spark, f"{root}/product_balance", fmt, PRODUCT_BALANCE_SCHEMA)

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
+
+from tillroll.sources.files import csv_reader, restore_empty_strings
 
 FORMATS = ("csv", "parquet")
 
@@ -52,31 +54,13 @@ def write_dataset(
 def read_dataset(spark: SparkSession, path: str, fmt: str, schema: StructType) -> DataFrame:
     """Read a dataset written by :func:`write_dataset` with its declared schema.
 
-    Spark's CSV writer stores NULL as an empty field and an empty string as
-    ``""``, but its reader turns both into NULL. Quoted empties are read as
-    a control-character marker and mapped back to ``""``, so text round
-    trips exactly.
+    CSV text round trips exactly: NULL and the empty string stay apart, and
+    quoted fields may span lines.
     """
     check_format(fmt)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
-    raw = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("emptyValue", _EMPTY_MARKER)
-        .csv(path)
-    )
-    text = {f.name for f in schema.fields if isinstance(f.dataType, StringType)}
-    return raw.select(
-        *[
-            F.when(F.col(c) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c) if c in text else F.col(c)
-            for c in raw.columns
-        ]
-    )
-
-
-_EMPTY_MARKER = "\u0001"
+    return restore_empty_strings(csv_reader(spark, schema).csv(path))
 
 
 def publish_report(df: DataFrame, path: str, fmt: str, keys: list[str]) -> None:

@@ -7,10 +7,15 @@ tables, so every operator works on either.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+# Spark's CSV reader turns both an empty field and a quoted empty string
+# ("") into NULL. Quoted empties are read as this control character instead
+# and mapped back to "", so the two stay apart.
+EMPTY_MARKER = "\u0001"
+
 # The customer export: three text fields, bound by position; header names
 # are ignored.
 CUSTOMER_CSV_SCHEMA = StructType(
@@ -22,27 +27,48 @@ CUSTOMER_CSV_SCHEMA = StructType(
 )
 
 
-def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read customer CSV files (header line, comma, UTF-8) with every field as text.
-
-    Short rows are padded with NULL, extra fields are cut and an empty field
-    is NULL. A missing path raises when the plan is analysed.
-    """
+def csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    """A CSV reader with a declared schema, a header line and quoted fields that may span lines."""
     return (
-        spark.read.schema(CUSTOMER_CSV_SCHEMA)
+        spark.read.schema(schema)
         .option("header", True)
         .option("sep", ",")
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
-        .csv(path)
+        .option("multiLine", True)
+        .option("emptyValue", EMPTY_MARKER)
+    )
+
+
+def restore_empty_strings(df: DataFrame) -> DataFrame:
+    """Map the quoted-empty marker back to the empty string in every text column."""
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    return df.select(
+        *[
+            F.when(F.col(c) == EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c) if c in text else F.col(c)
+            for c in df.columns
+        ]
     )
 
 
+def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read customer CSV files (header line, comma, UTF-8) with every field as text.
+
+    Fields bind by position and header names are ignored. Short rows are
+    padded with NULL, extra fields are cut, an empty field is NULL and a
+    quoted empty field is the empty string. A missing path raises when the
+    plan is analysed.
+    """
+    return restore_empty_strings(csv_reader(spark, CUSTOMER_CSV_SCHEMA).csv(path))
+
+
 def read_sales_text(spark: SparkSession, path: str) -> DataFrame:
     """Read fixed-width sales text files as ``file_name, value`` lines.
 
     Spark's text reader strips the line break (LF or CRLF) and nothing else.
     ``file_name`` is the file's path, so lines keep their origin through
-    every operator.
+    every operator. Partition columns of a ``key=value`` folder layout are
+    kept as well.
     """
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
+    raw = spark.read.text(path)
+    return raw.select(F.col("_metadata.file_path").alias("file_name"), *raw.columns)
