@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import anomaly as anom
 from tillroll.operators import audits as aud
+from tillroll.operators import forecast as fc
 from tillroll.operators import customers as cust
 from tillroll.operators import enrich as enr
 from tillroll.operators import monthly as mon
@@ -264,3 +266,16 @@ def sink_reports(spark: SparkSession, folder: str, fmt: str = "csv") -> DataFram
     publish_report(summ.customer_summary(sales, customers), f"{root}/customer_summary", fmt, ["customer_id", "name"])
     publish_report(summ.product_balance(sales), f"{root}/product_balance", fmt, ["product_id"])
     return read_dataset(spark, f"{root}/product_balance", fmt, PRODUCT_BALANCE_SCHEMA)
+
+
+# Learned checks -------------------------------------------------------
+
+
+def monthly_sales_forecast(spark: SparkSession, folder: str, horizon: int = 3, z_threshold: float = 3.0) -> DataFrame:
+    """The monthly revenue series scored against a learned trend-and-season model, plus forecasts."""
+    return fc.monthly_sales_forecast(_sales(spark, folder), horizon, z_threshold)
+
+
+def sale_anomaly_model(spark: SparkSession, folder: str, threshold: float = anom.DEFAULT_THRESHOLD) -> DataFrame:
+    """Every decoded sale scored against learned product, customer and weekday amount profiles."""
+    return anom.sale_anomaly_scores(_sales(spark, folder), threshold)
