@@ -95,10 +95,17 @@ def write_run_outputs(lines: DataFrame, pending: DataFrame, state_dir: str, run:
     """Write a run's sales, quarantine, partial totals and ledger: everything but the commit.
 
     Each table goes to its own ``run=R`` folder, replaced if a stopped
-    attempt of the same run left files there.
+    attempt of the same run left files there. Delivery ids grow in arrival
+    order, so the run's id range is also applied as a plain filter, which
+    the Parquet scan uses to skip row groups of older deliveries.
     """
     batch = bounded_broadcast(pending)
-    run_lines = lines.select("file_id", "line_no", "value").join(batch.select("file_id"), "file_id", "left_semi")
+    span = pending.agg(F.min("file_id").alias("lo"), F.max("file_id").alias("hi")).first()
+    run_lines = (
+        lines.select("file_id", "line_no", "value")
+        .where(F.col("file_id").between(span.lo, span.hi))
+        .join(batch.select("file_id"), "file_id", "left_semi")
+    )
     run_lines = run_lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         load_sales(run_lines).write.mode("overwrite").parquet(f"{state_dir}/sales/run={run}")
