@@ -109,7 +109,7 @@ def line_flags(lines: DataFrame, layout: RecordLayout = SALES_LAYOUT) -> DataFra
     return lines.select(*carried, loaded.alias("loaded"), (loaded & any_null).alias("null_field"))
 
 
-# DuckDB form of the decode, used by tests as the reference answer. Integer
+# DuckDB form of the decode, used by tests as the expected answer. Integer
 # fields accept blanks around an optional sign and ASCII digits; the date
 # needs eight ASCII digits forming a real date.
 DECODED_SALES_SQL = """
