@@ -83,9 +83,19 @@ def load_audit_from_facts(facts: DataFrame) -> DataFrame:
     )
 
 
+def materialized_facts(lines: DataFrame, customer_rows: DataFrame) -> DataFrame:
+    """The job facts from one scan of each input, checkpointed to the shared folder.
+
+    The facts table is bounded (ids, products, months), and every report
+    reads it several times; checkpointing it once keeps the inputs from being
+    scanned again for each part of a report.
+    """
+    return job_facts(lines, type_customers(customer_rows)).checkpoint()
+
+
 def load_audit(lines: DataFrame, customer_rows: DataFrame) -> DataFrame:
     """One-row audit of a load, from one scan of each input."""
-    return load_audit_from_facts(job_facts(lines, type_customers(customer_rows)))
+    return load_audit_from_facts(materialized_facts(lines, customer_rows))
 
 
 def reconciliation_from_facts(facts: DataFrame) -> DataFrame:
@@ -112,8 +122,8 @@ def reconciliation_from_facts(facts: DataFrame) -> DataFrame:
 
 
 def sales_reconciliation(lines: DataFrame, customer_rows: DataFrame) -> DataFrame:
-    """Check that revenue adds up the same way through every report."""
-    return reconciliation_from_facts(job_facts(lines, type_customers(customer_rows)))
+    """Check that revenue adds up the same way through every report, from one scan of each input."""
+    return reconciliation_from_facts(materialized_facts(lines, customer_rows))
 
 
 LOAD_AUDIT_SQL = f"""

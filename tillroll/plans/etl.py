@@ -114,6 +114,10 @@ def run_sales_etl(
         row = one_row(audit, gate.select("passed", "reason")).first().asDict()
     except Exception as exc:
         raise StageError("extract", exc) from exc
+    if not row["customers_read"]:
+        log.warning("no customer rows were loaded")
+    if not row["lines_loaded"]:
+        log.warning("no sales line has the record length")
     if not row["passed"]:
         gate_counts = {"customer_rows": row["customers_read"], "sales_lines": row["lines_read"], "valid_lines": row["lines_loaded"]}
         raise StageError("validate", GateFailed(row["reason"], gate_counts))

@@ -26,7 +26,7 @@ from tillroll.plans.incremental import run_until_caught_up
 from tillroll.plans.quality import check_sales_quality
 from tillroll.plans.etl import CUSTOMER_SUMMARY_SCHEMA, PRODUCT_BALANCE_SCHEMA
 from tillroll.plans.exports import DETAIL_EXPORT_SCHEMA
-from tillroll.sinks.files import publish_report, read_dataset, write_dataset
+from tillroll.sinks.files import publish_report, read_dataset, write_dataset, write_quarantine
 from tillroll.sinks.work import new_work_folder
 from tillroll.sources.landed import read_customer_rows, read_sales_files, read_sales_lines
 
@@ -52,9 +52,10 @@ def filter_record_length(spark: SparkSession, folder: str) -> DataFrame:
     return rec.filter_record_length(read_sales_lines(spark, folder))
 
 
-def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine of bad-length lines with their file name and length."""
-    return rec.rejected_lines(read_sales_lines(spark, folder), read_sales_files(spark, folder))
+def rejected_lines(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Bad-length lines with their file name and length, written to a quarantine table."""
+    rows = rec.rejected_lines(read_sales_lines(spark, folder), read_sales_files(spark, folder))
+    return write_quarantine(rows, quarantine_dir or new_work_folder(spark, "rejected_lines"))
 
 
 def bad_field_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,9 +68,10 @@ def load_customers(spark: SparkSession, folder: str) -> DataFrame:
     return _customers(spark, folder)
 
 
-def customer_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer rows whose id or birth date cannot be typed."""
-    return cust.customer_rejects(read_customer_rows(spark, folder))
+def customer_rejects(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Customer rows whose id or birth date cannot be typed, written to a quarantine table."""
+    rows = cust.customer_rejects(read_customer_rows(spark, folder))
+    return write_quarantine(rows, quarantine_dir or new_work_folder(spark, "customer_rejects"))
 
 
 def customer_key_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,3 +83,9 @@ def export_partitioned(df: DataFrame, path: str, fmt: str, column: str) -> None:
     """
     check_format(fmt)
     write_dataset(df.hint("rebalance", column), path, fmt, partition_by=[column])
+
+
+def write_quarantine(df: DataFrame, path: str) -> DataFrame:
+    """Replace the quarantine table at ``path`` with ``df`` (Parquet) and return it as stored."""
+    write_dataset(df, path, "parquet")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
