@@ -19,13 +19,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import TOTAL_TYPE
 from tillroll.layout import SALES_LAYOUT, RecordLayout
 from tillroll.operators.records import DECODED_SALES_SQL, decode_records, has_record_length
 
-FACT_DIMENSIONS = ("lines", "customer", "product", "month")
-
-
 def one_row(*parts: DataFrame) -> DataFrame:
     """Put the columns of several one-row aggregates side by side in one row."""
     names = [c for p in parts for c in p.columns]
@@ -217,9 +213,6 @@ def duplicate_sale_ids(lines: DataFrame, layout: RecordLayout = SALES_LAYOUT) ->
     )
 
 
-GATE_REASONS = ("no_customers", "no_sales", "no_valid_sales")
-
-
 def gate_verdict(counts: DataFrame) -> DataFrame:
     """Add ``passed`` and the first failing ``reason`` to customer/sales/valid counts."""
     reason = (
@@ -261,10 +254,6 @@ def enforce_gate(gate: DataFrame) -> dict:
     return row
 
 
-def sum_or_zero(column: str, alias: str) -> F.Column:
-    return F.coalesce(F.sum(column), F.lit(0)).cast(TOTAL_TYPE).alias(alias)
-
-
 FILE_LOAD_AUDIT_SQL = f"""
 WITH d AS ({DECODED_SALES_SQL}),
 per_file AS (

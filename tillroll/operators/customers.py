@@ -7,8 +7,6 @@ a projection or a keyed aggregate.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,14 +48,6 @@ def customer_key_audit(customers: DataFrame) -> DataFrame:
     )
 
 
-def load_customer_count(customers: DataFrame) -> int:
-    """Count typed customers and warn when there are none (one small action)."""
-    total = customers.count()
-    if total == 0:
-        logging.getLogger(__name__).warning("no customer rows were loaded")
-    return total
-
-
 TYPED_CUSTOMERS_SQL = """
 SELECT
   CASE WHEN regexp_full_match(trim(customer_id, ' '), '[+-]?[0-9]+')

@@ -94,21 +94,6 @@ def bad_field_lines(lines: DataFrame, layout: RecordLayout = SALES_LAYOUT) -> Da
     )
 
 
-def line_flags(lines: DataFrame, layout: RecordLayout = SALES_LAYOUT) -> DataFrame:
-    """Per line: ``loaded`` (right length) and ``null_field`` (loaded with a NULL field).
-
-    Extra columns are carried. Used by the load audits, which count both in
-    one pass over the lines.
-    """
-    record = F.col("value")
-    loaded = has_record_length(record, layout.length)
-    any_null = F.lit(False)
-    for value in layout.parsed(record).values():
-        any_null = any_null | value.isNull()
-    carried = [c for c in lines.columns if c != "value"]
-    return lines.select(*carried, loaded.alias("loaded"), (loaded & any_null).alias("null_field"))
-
-
 # DuckDB form of the decode, used by tests as the expected answer. Integer
 # fields accept blanks around an optional sign and ASCII digits; the date
 # needs eight ASCII digits forming a real date.

@@ -13,11 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import TOTAL_TYPE, rounded_mean
-from tillroll.operators.enrich import customer_names, sales_by_customer
+from tillroll.operators.enrich import ENRICH_SALES_SQL, customer_names, sales_by_customer
 from tillroll.operators.records import LOAD_SALES_SQL
-from tillroll.operators.enrich import ENRICH_SALES_SQL
-
-SUMMARY_MEASURES = ("total_sales", "sale_count", "avg_ticket")
 
 
 def revenue_facts(sales: DataFrame, keys: list[str]) -> DataFrame:
@@ -72,11 +69,6 @@ def customer_summary(sales: DataFrame, customers: DataFrame) -> DataFrame:
     return customer_summary_from_facts(sales_by_customer(sales), customer_names(customers))
 
 
-def customer_summary_rowwise(enriched: DataFrame) -> DataFrame:
-    """The same summary grouped directly from enriched rows (for enriched streams)."""
-    return revenue_summary(enriched, ["customer_id", "name"])
-
-
 def _summary_sql(source: str, keys: str) -> str:
     return f"""
 SELECT {keys},
