@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import assert_same, duck, sf_folder
-from tillroll.operators import audits, customers, enrich, monthly, quartiles, records, reports, summaries
+from tillroll.operators import audits, customers, enrich, monthly, quartiles, records, reports, stores, summaries
 from tillroll.plans import etl, exports, incremental, jobs, quality
 
 CASES = {
@@ -36,6 +36,11 @@ CASES = {
     "sales_etl": (jobs.sales_etl, etl.SALES_ETL_SQL),
     "sales_detail_export": (jobs.sales_detail_export, exports.SALES_DETAIL_EXPORT_SQL),
     "incremental_sales_etl": (jobs.incremental_sales_etl, incremental.INCREMENTAL_SALES_ETL_SQL),
+    "store_daily_revenue": (jobs.store_daily_revenue, stores.STORE_DAILY_REVENUE_SQL),
+    "late_postings": (jobs.late_postings, stores.LATE_POSTINGS_SQL),
+    "sink_csv": (jobs.sink_csv, exports.SALES_DETAIL_EXPORT_SQL),
+    "sink_parquet": (jobs.sink_parquet, exports.SALES_DETAIL_EXPORT_SQL),
+    "sink_reports": (jobs.sink_reports, summaries.PRODUCT_BALANCE_SQL),
 }
 
 

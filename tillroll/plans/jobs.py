@@ -19,6 +19,7 @@ from tillroll.operators import monthly as mon
 from tillroll.operators import quartiles as qrt
 from tillroll.operators import records as rec
 from tillroll.operators import reports as rep
+from tillroll.operators import stores as sto
 from tillroll.operators import summaries as summ
 from tillroll.plans.etl import run_sales_etl
 from tillroll.plans.exports import export_sales_detail
@@ -281,3 +282,16 @@ def monthly_sales_forecast(spark: SparkSession, folder: str, horizon: int = 3, z
 def sale_anomaly_model(spark: SparkSession, folder: str, threshold: float = anom.DEFAULT_THRESHOLD) -> DataFrame:
     """Every decoded sale scored against learned product, customer and weekday amount profiles."""
     return anom.sale_anomaly_scores(_sales(spark, folder), threshold)
+
+
+# Store views ----------------------------------------------------------
+
+
+def store_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries, line counts and revenue per store and business date."""
+    return sto.store_daily_revenue(read_sales_lines(spark, folder), read_sales_files(spark, folder))
+
+
+def late_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales dated before their delivery's business date, with the lag in days."""
+    return sto.late_postings(_sales(spark, folder), read_sales_files(spark, folder))
