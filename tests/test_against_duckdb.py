@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, duck, sf_folder
+from duck_helpers import assert_same, duck, sf_folder
 from tillroll.operators import audits, customers, enrich, monthly, quartiles, records, reports, stores, summaries
 from tillroll.plans import etl, exports, incremental, jobs, quality
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of, sf_folder
+from duck_helpers import rows_of, sf_folder
 from tillroll.operators.customers import type_customers
 from tillroll.operators.records import load_sales
 from tillroll.operators.summaries import customer_summary

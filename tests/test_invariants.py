@@ -6,7 +6,7 @@ from decimal import Decimal
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import rows_of, sf_folder
+from duck_helpers import rows_of, sf_folder
 from tillroll.operators.audits import line_counts
 from tillroll.operators.records import load_sales
 from tillroll.plans import jobs

@@ -1,6 +1,6 @@
 """Plan shape: scans read only needed columns, the customer side is broadcast, aggregates combine map-side."""
 
-from conftest import sf_folder
+from duck_helpers import sf_folder
 from tillroll.plans import jobs
 
 

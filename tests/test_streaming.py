@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of, sf_folder
+from duck_helpers import rows_of, sf_folder
 from tillroll.operators.audits import file_load_audit
 from tillroll.operators.records import load_sales
 from tillroll.operators.summaries import product_balance
