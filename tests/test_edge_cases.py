@@ -289,3 +289,13 @@ def test_partitioned_export_replaces_everything_and_prunes(spark, scratch_dir):
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "sale_date" in plan
     assert one_day.count() == 1
+
+
+def test_fence_with_a_finer_multiplier_is_exact_in_the_filter(spark):
+    df = amounts_df(spark, [10, 20, 30, 40, 50, 60, 70, "110.00", "110.01"])
+    fence = exact_fence(df, 1.0001)
+    assert (fence.q1, fence.q3) == (D("30"), D("70"))
+    assert fence.upper == D("70") + D("1.0001") * D("40")
+    assert [r["amount"] for r in fence.outliers(df).collect()] == [D("110.01")]
+    row = fence.frame(spark).collect()[0]
+    assert row["upper_fence"] == D("110.004")

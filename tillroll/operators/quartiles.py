@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -157,8 +157,10 @@ def fence_values(n: int, q1, q3, k: float):
 
 
 def fence_frame(spark: SparkSession, n: int, q1, q3, k: float) -> DataFrame:
-    """One-row ``n, q1, q3, iqr, upper_fence`` table."""
+    """One-row ``n, q1, q3, iqr, upper_fence`` table (the fence shown to three decimals)."""
     iqr, fence = fence_values(n, q1, q3, k)
+    if fence is not None:
+        fence = fence.quantize(Decimal("0.001"), rounding=ROUND_HALF_UP)
     return spark.createDataFrame([(n, q1, q3, iqr, fence)], FENCE_SCHEMA)
 
 
