@@ -41,6 +41,7 @@ CASES = {
     "sink_csv": (jobs.sink_csv, exports.SALES_DETAIL_EXPORT_SQL),
     "sink_parquet": (jobs.sink_parquet, exports.SALES_DETAIL_EXPORT_SQL),
     "sink_reports": (jobs.sink_reports, summaries.PRODUCT_BALANCE_SQL),
+    "sink_partitioned": (jobs.sink_partitioned, exports.SALES_DETAIL_EXPORT_SQL),
 }
 
 

@@ -262,6 +262,12 @@ def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:
     return _round_trip(spark, detail, "parquet", DETAIL_EXPORT_SCHEMA, "sink_parquet")
 
 
+def sink_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched detail written as CSV with one folder per sale date, replacing the target, and read back."""
+    out = new_work_folder(spark, "sink_partitioned")
+    return export_sales_detail(spark, _sales(spark, folder), _customers(spark, folder), out, "csv")
+
+
 def sink_reports(spark: SparkSession, folder: str, fmt: str = "csv") -> DataFrame:
     """Both reports published as one sorted file each; returns the product report read back."""
     sales, customers = _sales(spark, folder), _customers(spark, folder)
