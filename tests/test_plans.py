@@ -26,3 +26,38 @@ def test_customer_summary_aggregates_sales_before_the_join(spark):
     join_at = plan.find("Join LeftOuter")
     assert join_at >= 0
     assert "Aggregate [customer_id" in plan[join_at:]
+
+
+LAZY_JOBS = [
+    "load_sales",
+    "rejected_lines",
+    "bad_field_lines",
+    "load_customers",
+    "customer_rejects",
+    "customer_key_audit",
+    "enrich_sales",
+    "orphan_sales",
+    "orphan_count",
+    "orphan_reasons",
+    "customer_summary",
+    "product_balance",
+    "monthly_totals",
+    "monthly_change",
+    "monthly_alerts",
+    "file_load_audit",
+    "redelivered_files",
+    "duplicate_sale_ids",
+    "input_gate",
+    "load_audit",
+    "sales_reconciliation",
+    "store_daily_revenue",
+    "late_postings",
+    "sale_anomaly_model",
+]
+
+
+def test_no_cartesian_products_and_no_python_evaluation(spark):
+    for name in LAZY_JOBS:
+        plan = _plan(getattr(jobs, name)(spark, sf_folder("sf0.001")))
+        for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert banned not in plan, f"{name} plans {banned}"
