@@ -32,6 +32,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
+from pyspark.storagelevel import StorageLevel
 
 from tillroll.operators.enrich import ENRICH_SALES_SQL
 from tillroll.operators.records import LOAD_SALES_SQL
@@ -111,6 +112,17 @@ def exact_quantiles(values: DataFrame, column: str, probabilities: list[float],
     Returns ``(n, [Decimal | None, ...])``; the values are NULL when n is 0.
     """
     units = values.select(_unscaled(F.col(column), scale).alias("u")).where(F.col("u").isNotNull())
+    # The selection reads the values several times; keep only this one
+    # integer column (spilling to disk when large) instead of decoding the
+    # source again for every pass.
+    units = units.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _select_quantiles(units, probabilities, scale)
+    finally:
+        units.unpersist()
+
+
+def _select_quantiles(units: DataFrame, probabilities: list[float], scale: int):
     bracket_ps = []
     for p in probabilities:
         bracket_ps += [max(0.0, p - 2.0 / BRACKET_ACCURACY), min(1.0, p + 2.0 / BRACKET_ACCURACY)]
