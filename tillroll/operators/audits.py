@@ -1,4 +1,4 @@
-"""Load audits, delivery checks, the input gate and revenue reconciliation.
+"""Load audits, delivery checks, the input gate, and the one-pass job facts.
 
 The central piece is :func:`sales_facts`: one pass over the sales lines that
 decodes each line once and aggregates it under several keys at the same
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillroll.layout import SALES_LAYOUT, RecordLayout
 from tillroll.operators.records import DECODED_SALES_SQL, decode_records, has_record_length
 
+
 def one_row(*parts: DataFrame) -> DataFrame:
     """Put the columns of several one-row aggregates side by side in one row."""
     names = [c for p in parts for c in p.columns]
