@@ -19,6 +19,8 @@ matter how late it lands.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -293,6 +295,7 @@ def start_monthly_alerts(
     max_files: int | None = None,
 ) -> list[StreamingQuery]:
     """Recompute the swing alerts from the current monthly totals after each batch."""
+
     def finish(state: DataFrame) -> DataFrame:
         return monthly_alerts(_monthly_totals(state), threshold)
 
@@ -341,7 +344,7 @@ def start_approx_fence(
             q1.cast("decimal(18,2)").alias("q1"),
             q3.cast("decimal(18,2)").alias("q3"),
             iqr.alias("iqr"),
-            (q3 + F.lit(k).cast("decimal(10,4)") * iqr).cast("decimal(38,3)").alias("upper_fence"),
+            (q3 + F.lit(Decimal(str(k))) * iqr).cast("decimal(38,3)").alias("upper_fence"),
         )
 
     return [_snapshots(state, finish, out, checkpoint, trigger)]
@@ -366,16 +369,21 @@ def start_file_audit(
 
     def audit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        dates = [r.landed_date for r in batch.select("landed_date").distinct().collect()]
-        lines = read_landed_lines(spark, landing).where(F.col("landed_date").isin(dates))
-        lines = lines.join(bounded_broadcast(batch.select("file_id")), "file_id", "left_semi")
-        per_file = line_counts(lines.select("file_id", "value"), keys=["file_id"])
-        measures = ["lines_read", "lines_rejected", "lines_loaded", "lines_with_null_field"]
-        rows = batch.select("file_id", "file_name", "landed_at").join(per_file, "file_id", "left").select(
-            "file_id", "file_name", "landed_at", *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in measures]
-        )
-        append_batch(rows, out, batch_id)
-        batch.unpersist()
+        try:
+            dates = [r.landed_date for r in batch.select("landed_date").distinct().collect()]
+            lines = read_landed_lines(spark, landing).where(F.col("landed_date").isin(dates))
+            lines = lines.join(bounded_broadcast(batch.select("file_id")), "file_id", "left_semi")
+            per_file = line_counts(lines.select("file_id", "value"), keys=["file_id"])
+            measures = ["lines_read", "lines_rejected", "lines_loaded", "lines_with_null_field"]
+            rows = batch.select("file_id", "file_name", "landed_at").join(per_file, "file_id", "left").select(
+                "file_id",
+                "file_name",
+                "landed_at",
+                *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in measures],
+            )
+            append_batch(rows, out, batch_id)
+        finally:
+            batch.unpersist()
 
     return [deliveries.writeStream.option("checkpointLocation", checkpoint).foreachBatch(audit).trigger(**trigger).start()]
 
