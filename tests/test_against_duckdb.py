@@ -3,7 +3,18 @@
 import pytest
 
 from duck_helpers import assert_same, duck, sf_folder
-from tillroll.operators import audits, customers, enrich, monthly, quartiles, records, reports, stores, summaries
+from tillroll.operators import (
+    audits,
+    customers,
+    demographics,
+    enrich,
+    monthly,
+    quartiles,
+    records,
+    reports,
+    stores,
+    summaries,
+)
 from tillroll.plans import etl, exports, incremental, jobs, quality
 
 CASES = {
@@ -38,6 +49,7 @@ CASES = {
     "incremental_sales_etl": (jobs.incremental_sales_etl, incremental.INCREMENTAL_SALES_ETL_SQL),
     "store_daily_revenue": (jobs.store_daily_revenue, stores.STORE_DAILY_REVENUE_SQL),
     "late_postings": (jobs.late_postings, stores.LATE_POSTINGS_SQL),
+    "customer_age_bands": (jobs.customer_age_bands, demographics.CUSTOMER_AGE_BANDS_SQL),
     "sink_csv": (jobs.sink_csv, exports.SALES_DETAIL_EXPORT_SQL),
     "sink_parquet": (jobs.sink_parquet, exports.SALES_DETAIL_EXPORT_SQL),
     "sink_reports": (jobs.sink_reports, summaries.PRODUCT_BALANCE_SQL),

@@ -299,3 +299,22 @@ def test_fence_with_a_finer_multiplier_is_exact_in_the_filter(spark):
     assert [r["amount"] for r in fence.outliers(df).collect()] == [D("110.01")]
     row = fence.frame(spark).collect()[0]
     assert row["upper_fence"] == D("110.004")
+
+
+def test_age_on_the_sale_date_counts_birthdays_exactly(spark):
+    from tillroll.operators.demographics import age_band, age_on
+
+    rows = [
+        ("2024-05-12", "1980-05-12", 44, "35_44"),
+        ("2024-05-11", "1980-05-12", 43, "35_44"),
+        ("2023-02-28", "2000-02-29", 22, "18_24"),
+        ("2023-03-01", "2000-02-29", 23, "18_24"),
+        ("2020-01-01", "2030-01-01", -10, "unknown"),
+        ("2024-01-01", None, None, "unknown"),
+        ("2024-01-01", "1950-06-30", 73, "65_plus"),
+    ]
+    df = spark.createDataFrame([(r[0], r[1]) for r in rows], "day string, birth string").select(
+        F.to_date("day").alias("day"), F.to_date("birth").alias("birth")
+    )
+    got = df.select(age_on(F.col("day"), F.col("birth")).alias("age")).select("age", age_band(F.col("age")).alias("band"))
+    assert [(r["age"], r["band"]) for r in got.collect()] == [(r[2], r[3]) for r in rows]

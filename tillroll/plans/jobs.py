@@ -14,6 +14,7 @@ from tillroll.operators import anomaly as anom
 from tillroll.operators import audits as aud
 from tillroll.operators import forecast as fc
 from tillroll.operators import customers as cust
+from tillroll.operators import demographics as demo
 from tillroll.operators import enrich as enr
 from tillroll.operators import monthly as mon
 from tillroll.operators import quartiles as qrt
@@ -290,7 +291,12 @@ def sale_anomaly_model(spark: SparkSession, folder: str, threshold: float = anom
     return anom.sale_anomaly_scores(_sales(spark, folder), threshold)
 
 
-# Store views ----------------------------------------------------------
+# Store and customer views ---------------------------------------------
+
+
+def customer_age_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and average ticket by the customer's age band on the sale date."""
+    return demo.customer_age_bands(_sales(spark, folder), _customers(spark, folder))
 
 
 def store_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
