@@ -50,6 +50,7 @@ CASES = {
     "store_daily_revenue": (jobs.store_daily_revenue, stores.STORE_DAILY_REVENUE_SQL),
     "late_postings": (jobs.late_postings, stores.LATE_POSTINGS_SQL),
     "customer_age_bands": (jobs.customer_age_bands, demographics.CUSTOMER_AGE_BANDS_SQL),
+    "redelivered_sales_excess": (jobs.redelivered_sales_excess, audits.REDELIVERED_SALES_EXCESS_SQL),
     "sink_csv": (jobs.sink_csv, exports.SALES_DETAIL_EXPORT_SQL),
     "sink_parquet": (jobs.sink_parquet, exports.SALES_DETAIL_EXPORT_SQL),
     "sink_reports": (jobs.sink_reports, summaries.PRODUCT_BALANCE_SQL),

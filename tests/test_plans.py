@@ -52,6 +52,8 @@ LAZY_JOBS = [
     "sales_reconciliation",
     "store_daily_revenue",
     "late_postings",
+    "customer_age_bands",
+    "redelivered_sales_excess",
     "sale_anomaly_model",
 ]
 

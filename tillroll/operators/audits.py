@@ -195,6 +195,40 @@ def redelivered_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def redelivered_sales_excess(files: DataFrame, lines: DataFrame, layout: RecordLayout = SALES_LAYOUT) -> DataFrame:
+    """Revenue counted more than once because a file name was delivered again.
+
+    Per file name delivered two or more times: ``total_revenue`` over all its
+    deliveries, ``latest_revenue`` of the latest delivery alone (by
+    ``landed_at``, then ``file_id``), and ``excess_revenue``, their
+    difference: what keeping only the latest delivery would remove. The
+    latest delivery is picked with an aggregate, never a per-name sort.
+    """
+    per_file = revenue_per_file(lines, layout)
+    deliveries = files.select("file_id", "file_name", "landed_at").join(per_file, "file_id", "left")
+    latest_key = F.struct("landed_at", "file_id")
+    per_name = deliveries.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.sum("revenue").alias("total"),
+        F.max_by(F.col("revenue"), latest_key).alias("latest"),
+    )
+    return per_name.where(F.col("deliveries") >= 2).select(
+        "file_name",
+        F.col("deliveries").cast("bigint").alias("deliveries"),
+        F.col("total").cast("decimal(38,2)").alias("total_revenue"),
+        F.col("latest").cast("decimal(38,2)").alias("latest_revenue"),
+        (F.coalesce(F.col("total"), F.lit(0)) - F.coalesce(F.col("latest"), F.lit(0))).cast("decimal(38,2)").alias(
+            "excess_revenue"
+        ),
+    )
+
+
+def revenue_per_file(lines: DataFrame, layout: RecordLayout = SALES_LAYOUT) -> DataFrame:
+    """Per delivery: the exact sum of decoded amounts (NULL when none)."""
+    decoded = decode_records(lines.select("file_id", "value"), layout)
+    return decoded.groupBy("file_id").agg(F.sum("amount").alias("revenue"))
+
+
 def duplicate_sale_ids(lines: DataFrame, layout: RecordLayout = SALES_LAYOUT) -> DataFrame:
     """Sale ids used on two or more decoded lines of the same delivery.
 
@@ -286,6 +320,20 @@ SELECT n.file_name, n.deliveries, n.first_landed_at, n.last_landed_at,
 FROM names n
 """
 
+REDELIVERED_SALES_EXCESS_SQL = f"""
+WITH rev AS (SELECT file_id, sum(amount) AS revenue FROM ({DECODED_SALES_SQL}) GROUP BY file_id),
+d AS (
+  SELECT f.file_name, f.landed_at, f.file_id, r.revenue,
+    row_number() OVER (PARTITION BY f.file_name ORDER BY f.landed_at DESC, f.file_id DESC) AS recency
+  FROM sales_files f LEFT JOIN rev r ON f.file_id = r.file_id)
+SELECT file_name, count(*) AS deliveries,
+  CAST(sum(revenue) AS DECIMAL(38, 2)) AS total_revenue,
+  CAST(max(CASE WHEN recency = 1 THEN revenue END) AS DECIMAL(38, 2)) AS latest_revenue,
+  CAST(coalesce(sum(revenue), 0) - coalesce(max(CASE WHEN recency = 1 THEN revenue END), 0) AS DECIMAL(38, 2))
+    AS excess_revenue
+FROM d GROUP BY file_name HAVING count(*) >= 2
+"""
+
 DUPLICATE_SALE_IDS_SQL = f"""
 SELECT file_id, sale_id, count(*) AS line_count, count(DISTINCT value) AS distinct_lines,
   count(DISTINCT line_no) AS distinct_line_numbers

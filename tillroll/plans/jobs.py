@@ -181,6 +181,11 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     return aud.redelivered_files(read_sales_files(spark, folder), read_sales_lines(spark, folder))
 
 
+def redelivered_sales_excess(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue counted more than once per re-delivered file name."""
+    return aud.redelivered_sales_excess(read_sales_files(spark, folder), read_sales_lines(spark, folder))
+
+
 def duplicate_sale_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Sale ids used on more than one line of the same delivery."""
     return aud.duplicate_sale_ids(read_sales_lines(spark, folder))
