@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.layout import SALES_LAYOUT, RecordLayout
+from tillroll.operators.enrich import bounded_broadcast
 from tillroll.operators.records import DECODED_SALES_SQL, decode_records, has_record_length
 
 
@@ -165,7 +166,9 @@ def redelivered_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     ``(line_no, value)`` pairs are equal. For each name with ``d``
     deliveries this holds exactly when every pair occurring in any of them
     occurs in all ``d``; the check counts deliveries per pair with keyed
-    aggregates, never comparing deliveries pairwise.
+    aggregates, never comparing deliveries pairwise. Re-delivered ids are
+    broadcast after a size check, so the other lines are dropped before any
+    shuffle.
     """
     names = (
         files.groupBy("file_name")
@@ -179,7 +182,7 @@ def redelivered_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     redelivered = files.select("file_id", "file_name").join(names.select("file_name"), "file_name", "left_semi")
     holders = (
         lines.select("file_id", "line_no", "value")
-        .join(redelivered, "file_id")
+        .join(bounded_broadcast(redelivered), "file_id")
         .groupBy("file_name", "line_no", "value")
         .agg(F.count_distinct("file_id").alias("holders"))
     )
@@ -201,11 +204,16 @@ def redelivered_sales_excess(files: DataFrame, lines: DataFrame, layout: RecordL
     Per file name delivered two or more times: ``total_revenue`` over all its
     deliveries, ``latest_revenue`` of the latest delivery alone (by
     ``landed_at``, then ``file_id``), and ``excess_revenue``, their
-    difference: what keeping only the latest delivery would remove. The
-    latest delivery is picked with an aggregate, never a per-name sort.
+    difference: what keeping only the latest delivery would remove. Only
+    lines of re-delivered names are decoded (their ids are broadcast after a
+    size check), and the latest delivery is picked with an aggregate, never
+    a per-name sort.
     """
-    per_file = revenue_per_file(lines, layout)
-    deliveries = files.select("file_id", "file_name", "landed_at").join(per_file, "file_id", "left")
+    repeated = files.groupBy("file_name").agg(F.count(F.lit(1)).alias("deliveries")).where(F.col("deliveries") >= 2)
+    candidates = files.select("file_id", "file_name", "landed_at").join(repeated.select("file_name"), "file_name", "left_semi")
+    wanted_lines = lines.join(bounded_broadcast(candidates.select("file_id")), "file_id", "left_semi")
+    per_file = revenue_per_file(wanted_lines, layout)
+    deliveries = candidates.join(per_file, "file_id", "left")
     latest_key = F.struct("landed_at", "file_id")
     per_name = deliveries.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("deliveries"),
