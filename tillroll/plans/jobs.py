@@ -1,9 +1,12 @@
 """Named jobs over a folder of landed tables.
 
 Each function takes a session and the folder holding ``sales_text``,
-``sales_files`` and ``customer_csv`` and returns a lazy DataFrame (jobs
-that write files run their writes first). They compose the operators; no
-job holds logic of its own beyond wiring and parameters.
+``sales_files`` and ``customer_csv`` and returns a DataFrame. Most are lazy;
+jobs that write (reports, exports, quarantines, incremental state) or need
+exact statistics first (quartile fences, learned models) run those Spark
+jobs before returning. Output folders default to fresh folders under the
+session's ``spark.checkpoint.dir``. The functions only wire operators and
+parameters together.
 """
 
 from __future__ import annotations
@@ -12,22 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import anomaly as anom
 from tillroll.operators import audits as aud
-from tillroll.operators import forecast as fc
 from tillroll.operators import customers as cust
 from tillroll.operators import demographics as demo
 from tillroll.operators import enrich as enr
+from tillroll.operators import forecast as fc
 from tillroll.operators import monthly as mon
 from tillroll.operators import quartiles as qrt
 from tillroll.operators import records as rec
 from tillroll.operators import reports as rep
 from tillroll.operators import stores as sto
 from tillroll.operators import summaries as summ
-from tillroll.plans.etl import run_sales_etl
-from tillroll.plans.exports import export_sales_detail
+from tillroll.plans.etl import PRODUCT_BALANCE_SCHEMA, run_sales_etl
+from tillroll.plans.exports import DETAIL_EXPORT_SCHEMA, export_sales_detail
 from tillroll.plans.incremental import run_until_caught_up
 from tillroll.plans.quality import check_sales_quality
-from tillroll.plans.etl import PRODUCT_BALANCE_SCHEMA
-from tillroll.plans.exports import DETAIL_EXPORT_SCHEMA
 from tillroll.sinks.files import publish_report, read_dataset, write_dataset, write_quarantine
 from tillroll.sinks.work import new_work_folder
 from tillroll.sources.landed import read_customer_rows, read_sales_files, read_sales_lines
