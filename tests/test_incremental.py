@@ -8,6 +8,7 @@ from tillroll.operators.records import load_sales
 from tillroll.operators.summaries import customer_summary
 from tillroll.plans.incremental import (
     committed_runs,
+    low_water_mark,
     pending_deliveries,
     run_incremental,
     write_run_outputs,
@@ -33,6 +34,10 @@ def test_runs_and_a_stopped_run_add_up_to_the_batch_summary(spark, scratch_dir):
     pending = pending_deliveries(spark, files, state, runs, max_deliveries=5)
     write_run_outputs(lines, pending, state, 1)
     assert committed_runs(spark, state) == [0]
+    mark = low_water_mark(spark, state, [0])
+    processed = spark.read.parquet(f"{state}/ledger").where("run = 0")
+    below = files.where(F.col("file_id") < mark).join(processed, "file_id", "left_anti")
+    assert below.count() == 0
 
     second = run_incremental(spark, lines, files, customers, state, max_deliveries=7)
     assert second.run == 1 and second.deliveries == 7

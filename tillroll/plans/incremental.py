@@ -12,7 +12,11 @@ shared storage::
     reports/...        both reports, republished after every run
 
 Readers only trust runs with a commit record, and a run writes its commit
-record last. Run numbers are consecutive, so a run stopped at any point is
+record last. Each commit record also keeps a low-water mark: the smallest
+delivery id still unprocessed. Delivery ids grow in arrival order, so every
+id below the mark is done for good, and later runs only look at manifest and
+ledger rows at or above it; the search for pending deliveries stays the size
+of the backlog, not of the history. Run numbers are consecutive, so a run stopped at any point is
 retried under the same number: its partial folders are overwritten, and
 nothing is skipped or counted twice. Reports are re-aggregated from the
 bounded per-run partial totals, never from the full sales history, joined to
@@ -28,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from tillroll.operators.audits import customer_facts, sales_facts
+from tillroll.operators.audits import customer_facts, one_row, sales_facts
 from tillroll.operators.customers import type_customers
 from tillroll.operators.enrich import bounded_broadcast
 from tillroll.operators.records import load_sales, rejected_lines
@@ -71,6 +75,27 @@ def committed(spark: SparkSession, state_dir: str, table: str, runs: list[int])
     return df.where(F.col("run").isin(runs))
 
 
+def low_water_mark(spark: SparkSession, state_dir: str, runs: list[int]) -> int | None:
+    """The smallest delivery id not yet processed, as of the last committed run."""
+    commits = committed(spark, state_dir, "commits", runs)
+    if commits is None:
+        return None
+    return commits.agg(F.max("low_water")).first()[0]
+
+
+def unprocessed_deliveries(spark: SparkSession, files: DataFrame, state_dir: str, runs: list[int]) -> DataFrame:
+    """Manifest rows in no committed ledger, looking only at ids from the low-water mark up."""
+    todo = files.select("file_id", "file_name", "landed_at")
+    mark = low_water_mark(spark, state_dir, runs)
+    ledger = committed(spark, state_dir, "ledger", runs)
+    if mark is not None:
+        todo = todo.where(F.col("file_id") >= F.lit(mark))
+        ledger = ledger.where(F.col("file_id") >= F.lit(mark)) if ledger is not None else None
+    if ledger is not None:
+        todo = todo.join(ledger.select("file_id"), "file_id", "left_anti")
+    return todo
+
+
 def pending_deliveries(
     spark: SparkSession,
     files: DataFrame,
@@ -78,14 +103,12 @@ def pending_deliveries(
     runs: list[int],
     landed_until=None,
     max_deliveries: int | None = None,
+    unprocessed: DataFrame | None = None,
 ) -> DataFrame:
-    """Manifest rows not in any committed ledger, earliest landings first."""
-    todo = files.select("file_id", "file_name", "landed_at")
+    """The deliveries a run takes: unprocessed ones landed by ``landed_until``, earliest first."""
+    todo = unprocessed if unprocessed is not None else unprocessed_deliveries(spark, files, state_dir, runs)
     if landed_until is not None:
         todo = todo.where(F.col("landed_at") <= F.lit(landed_until))
-    ledger = committed(spark, state_dir, "ledger", runs)
-    if ledger is not None:
-        todo = todo.join(ledger.select("file_id"), "file_id", "left_anti")
     if max_deliveries is not None:
         todo = todo.orderBy("landed_at", "file_id").limit(max_deliveries)
     return todo
@@ -116,12 +139,22 @@ def write_run_outputs(lines: DataFrame, pending: DataFrame, state_dir: str, run:
     batch.select("file_id", "landed_at").write.mode("overwrite").parquet(f"{state_dir}/ledger/run={run}")
 
 
-def commit_run(pending: DataFrame, state_dir: str, run: int) -> None:
-    """Write the run's commit record: one file, so it appears whole or not at all."""
-    record = pending.agg(F.count(F.lit(1)).alias("deliveries"), F.max("landed_at").alias("last_landed_at"))
-    record.coalesce(1).write.mode("overwrite").parquet(
-        f"{state_dir}/commits/run={run}"
-    )
+def commit_run(pending: DataFrame, unprocessed: DataFrame, state_dir: str, run: int) -> None:
+    """Write the run's commit record: one file, so it appears whole or not at all.
+
+    ``low_water`` is the smallest id still unprocessed after this run, or one
+    above the largest id processed when nothing is left.
+    """
+    left = unprocessed.join(pending.select("file_id"), "file_id", "left_anti")
+    record = one_row(
+        pending.agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.max("landed_at").alias("last_landed_at"),
+            (F.max("file_id") + 1).alias("next_id"),
+        ),
+        left.agg(F.min("file_id").alias("first_left")),
+    ).select("deliveries", "last_landed_at", F.coalesce("first_left", "next_id").alias("low_water"))
+    record.coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/commits/run={run}")
 
 
 def publish_reports(spark: SparkSession, customer_rows: DataFrame, state_dir: str, runs: list[int], fmt: str):
@@ -158,16 +191,18 @@ def run_incremental(
     """One run: process pending deliveries (those landed by ``landed_until``), then republish."""
     runs = committed_runs(spark, state_dir)
     run = (max(runs) + 1) if runs else 0
-    pending = pending_deliveries(spark, files, state_dir, runs, landed_until, max_deliveries)
+    unprocessed = unprocessed_deliveries(spark, files, state_dir, runs).persist(StorageLevel.MEMORY_AND_DISK)
+    pending = pending_deliveries(spark, files, state_dir, runs, landed_until, max_deliveries, unprocessed)
     pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         count = pending.count()
         if count:
             write_run_outputs(lines, pending, state_dir, run)
-            commit_run(pending, state_dir, run)
+            commit_run(pending, unprocessed, state_dir, run)
             runs = runs + [run]
     finally:
         pending.unpersist()
+        unprocessed.unpersist()
     customers, products = publish_reports(spark, customer_rows, state_dir, runs, fmt)
     return RunResult(run if count else None, count, customers, products)
 
