@@ -15,8 +15,10 @@ the unscaled integer amounts:
 
 A bracket that misses its rank (the approximate summary is only a guide) is
 detected from the counts and replaced by the full range. Only the chosen
-buckets, a few rows, ever reach the driver. Amounts from an eight-digit
-field need two histogram passes.
+buckets, a few rows, ever reach the driver. Between passes only the integer
+cents are kept (persisted, spilling to disk when large), so the source is
+decoded once. With the bracket, a quartile of amounts usually needs one
+histogram pass; from the full range, an eight-digit field needs two.
 
 Approximate quartiles use Spark's ``percentile_approx`` with an accuracy
 derived from the allowed rank error, one pass in bounded memory.
