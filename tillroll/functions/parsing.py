@@ -5,12 +5,15 @@ the same plan runs with ANSI mode on or off. They only use built-in
 expressions, so they stay inside whole-stage code generation.
 
 Numbers go through ``bigint`` casts (decimal parsing from text is several
-times slower), and dates are checked with integer arithmetic on their year,
-month and day digits rather than with a date-time formatter.
+times slower), decimals are built by a multiplication that fits in a long,
+and dates are checked with integer arithmetic on their year, month and day
+digits rather than with a date-time formatter.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -38,12 +41,17 @@ def strict_integer(text: Column) -> Column:
 def strict_scaled_decimal(text: Column, scale: int, precision: int = 18) -> Column:
     """Parse an integer with ``scale`` implied decimals into an exact decimal.
 
-    ``'00048000'`` with scale 2 is 480.00. The division is exact because the
-    quotient never has more than ``scale`` decimals. Fields of up to 18
-    digits fit a bigint, which parses far faster than a decimal.
+    ``'00048000'`` with scale 2 is 480.00. The integer is parsed as a bigint
+    (far faster than parsing a decimal) and multiplied by ``10**-scale``.
+    The factors are sized so the product stays within ``precision`` digits,
+    which Spark computes on a long instead of a ``BigDecimal``; that admits
+    integers of up to ``precision - scale - 1`` digits (15 for the default),
+    more than any fixed-width amount field holds. Larger values give NULL.
     """
-    unscaled = strict_integer(text).cast(DecimalType(precision, 0))
-    return (unscaled / F.lit(10**scale)).cast(DecimalType(precision, scale))
+    digits = precision - scale - 1
+    unscaled = strict_integer(text).try_cast(DecimalType(digits, 0))
+    factor = F.lit(Decimal(1).scaleb(-scale))
+    return (unscaled * factor).cast(DecimalType(precision, scale))
 
 
 def _date_shape(date_format: str) -> str:
