@@ -43,3 +43,22 @@ def test_large_group_tie_is_exact(spark):
     ).collect()[0]
     # 10001 values of 1.01 and 10000 of 1.00: the mean is 1.0050002..., above the tie.
     assert row["t"] == D("20101.01") and row["m"] == D("1.01")
+
+
+def test_split_sums_recombine_exactly(spark):
+    from tillroll.functions.money import joined_total, split_units
+
+    # Made-up cent amounts for the test: signs, zero, the field's extremes and a NULL.
+    cents = [-1, 0, 1, 1048575, 1048576, -99999999, 99999999, 123456789012, None]
+    df = spark.createDataFrame([(c,) for c in cents], "units bigint")
+    hi, lo = split_units(df["units"])
+    parts = df.select(hi.alias("hi"), lo.alias("lo"), "units").collect()
+    for row in parts:
+        if row["units"] is not None:
+            assert row["hi"] * (1 << 20) + row["lo"] == row["units"] and 0 <= row["lo"] < (1 << 20)
+    total = df.agg(F.sum(hi).alias("h"), F.sum(lo).alias("l")).select(joined_total(F.col("h"), F.col("l")).alias("t"))
+    expected = Decimal(sum(c for c in cents if c is not None)).scaleb(-2)
+    assert total.collect()[0]["t"] == expected
+    nothing = spark.createDataFrame([(None,)], "units bigint")
+    h2, l2 = split_units(nothing["units"])
+    assert nothing.agg(F.sum(h2).alias("h"), F.sum(l2).alias("l")).select(joined_total(F.col("h"), F.col("l"))).first()[0] is None

@@ -9,6 +9,8 @@ very large groups.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -35,3 +37,24 @@ def rounded_mean(total: Column, count: Column, scale: int = 2) -> Column:
     signed = F.when(units < 0, -magnitude).otherwise(magnitude)
     mean = (signed.cast(DecimalType(38, 0)) / F.lit(10**scale)).cast(DecimalType(18, scale))
     return F.when((count > 0) & total.isNotNull(), mean)
+
+
+# Integer amounts are summed as two bigints: the part above 2**20 and the
+# rest. The rest is below 2**20, so its sum fits a bigint for up to about
+# 8.8e12 values per group; the upper part of an amount field of a few digits
+# is tiny. Both sums stay on longs, where a decimal sum past 18 digits falls
+# back to BigDecimal arithmetic for every row.
+SPLIT_BITS = 20
+
+
+def split_units(units: Column) -> tuple[Column, Column]:
+    """``(hi, lo)`` with ``units = hi * 2**20 + lo`` and ``0 <= lo < 2**20``."""
+    hi = F.shiftright(units, SPLIT_BITS)
+    lo = units - F.shiftleft(hi, SPLIT_BITS)
+    return hi, lo
+
+
+def joined_total(hi_sum: Column, lo_sum: Column, scale: int = 2) -> Column:
+    """The exact ``decimal(38, scale)`` total from the sums of the two parts; NULL when both are."""
+    units = hi_sum.cast(DecimalType(38, 0)) * F.lit(1 << SPLIT_BITS) + lo_sum.cast(DecimalType(38, 0))
+    return (units * F.lit(Decimal(1).scaleb(-scale))).cast(DecimalType(38, scale))

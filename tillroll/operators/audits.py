@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import joined_total, split_units
+from tillroll.functions.parsing import strict_integer
 from tillroll.layout import SALES_LAYOUT, RecordLayout
 from tillroll.operators.enrich import bounded_broadcast
 from tillroll.operators.records import DECODED_SALES_SQL, decode_records, has_record_length
@@ -47,12 +49,15 @@ def sales_facts(lines: DataFrame, layout: RecordLayout = SALES_LAYOUT) -> DataFr
     record = F.col("value")
     ok = has_record_length(record, layout.length)
     fields = {name: F.when(ok, value) for name, value in layout.parsed(record).items()}
+    amount_field = next(f for f in layout.fields if f.name == "amount")
+    cents = F.when(ok, strict_integer(amount_field.raw(record)))
     any_null = F.lit(False)
     for name in layout.names:
         any_null = any_null | F.col(name).isNull()
-    decoded = lines.select(ok.alias("ok"), *[c.alias(n) for n, c in fields.items()]).withColumn(
+    decoded = lines.select(ok.alias("ok"), cents.alias("cents"), *[c.alias(n) for n, c in fields.items()]).withColumn(
         "null_field", F.col("ok") & any_null
     )
+    hi, lo = split_units(F.col("cents"))
     month = F.date_format("sale_date", "yyyy-MM")
     no_key = F.lit(None).cast("bigint")
     no_month = F.lit(None).cast("string")
@@ -74,11 +79,23 @@ def sales_facts(lines: DataFrame, layout: RecordLayout = SALES_LAYOUT) -> DataFr
             F.count(F.lit(1)).alias("rows"),
             F.count_if("ok").alias("loaded"),
             F.count_if("null_field").alias("null_field"),
-            F.sum("amount").alias("amount_total"),
+            F.sum(hi).alias("amount_hi"),
+            F.sum(lo).alias("amount_lo"),
             F.count("amount").alias("amount_count"),
             F.count("sale_id").alias("sale_count"),
         )
-        .withColumn("name", F.lit(None).cast("string"))
+        .select(
+            "dim",
+            "key",
+            "month",
+            "rows",
+            "loaded",
+            "null_field",
+            joined_total(F.col("amount_hi"), F.col("amount_lo")).alias("amount_total"),
+            "amount_count",
+            "sale_count",
+            F.lit(None).cast("string").alias("name"),
+        )
     )
 
 
@@ -94,7 +111,7 @@ def customer_facts(customers: DataFrame) -> DataFrame:
             "rows",
             F.lit(0).cast("bigint").alias("loaded"),
             F.lit(0).cast("bigint").alias("null_field"),
-            F.lit(None).cast("decimal(28,2)").alias("amount_total"),
+            F.lit(None).cast("decimal(38,2)").alias("amount_total"),
             F.lit(0).cast("bigint").alias("amount_count"),
             F.lit(0).cast("bigint").alias("sale_count"),
             "name",
