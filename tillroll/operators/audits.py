@@ -48,16 +48,18 @@ def sales_facts(lines: DataFrame, layout: RecordLayout = SALES_LAYOUT) -> DataFr
     """
     record = F.col("value")
     ok = has_record_length(record, layout.length)
-    fields = {name: F.when(ok, value) for name, value in layout.parsed(record).items()}
+    # The amount is kept as integer cents: it is checked, counted and summed
+    # (as two bigints) without building a decimal for every line.
     amount_field = next(f for f in layout.fields if f.name == "amount")
-    cents = F.when(ok, strict_integer(amount_field.raw(record)))
+    fields = {f.name: F.when(ok, f.parse(record)) for f in layout.fields if f.name != "amount"}
+    fields["amount"] = F.when(ok, strict_integer(amount_field.raw(record)))
     any_null = F.lit(False)
     for name in layout.names:
         any_null = any_null | F.col(name).isNull()
-    decoded = lines.select(ok.alias("ok"), cents.alias("cents"), *[c.alias(n) for n, c in fields.items()]).withColumn(
+    decoded = lines.select(ok.alias("ok"), *[c.alias(n) for n, c in fields.items()]).withColumn(
         "null_field", F.col("ok") & any_null
     )
-    hi, lo = split_units(F.col("cents"))
+    hi, lo = split_units(F.col("amount"))
     month = F.date_format("sale_date", "yyyy-MM")
     no_key = F.lit(None).cast("bigint")
     no_month = F.lit(None).cast("string")
