@@ -34,7 +34,7 @@ from pyspark.storagelevel import StorageLevel
 
 from tillroll.operators.audits import customer_facts, one_row, sales_facts
 from tillroll.operators.customers import type_customers
-from tillroll.operators.enrich import bounded_broadcast
+from tillroll.operators.enrich import BROADCAST_ROW_LIMIT
 from tillroll.operators.records import load_sales, rejected_lines
 from tillroll.operators.reports import CUSTOMER_SUMMARY_SQL, customer_summary_of, product_balance_of
 from tillroll.plans.etl import CUSTOMER_SUMMARY_SCHEMA, PRODUCT_BALANCE_SCHEMA
@@ -114,16 +114,17 @@ def pending_deliveries(
     return todo
 
 
-def write_run_outputs(lines: DataFrame, pending: DataFrame, state_dir: str, run: int) -> None:
+def write_run_outputs(lines: DataFrame, pending: DataFrame, state_dir: str, run: int, span=None) -> None:
     """Write a run's sales, quarantine, partial totals and ledger: everything but the commit.
 
     Each table goes to its own ``run=R`` folder, replaced if a stopped
     attempt of the same run left files there. Delivery ids grow in arrival
     order, so the run's id range is also applied as a plain filter, which
-    the Parquet scan uses to skip row groups of older deliveries.
+    the Parquet scan uses to skip row groups of older deliveries. ``span``
+    (``n, lo, hi`` of the pending deliveries) saves recounting them.
     """
-    batch = bounded_broadcast(pending)
-    span = pending.agg(F.min("file_id").alias("lo"), F.max("file_id").alias("hi")).first()
+    span = span or pending_span(pending)
+    batch = F.broadcast(pending) if span.n <= BROADCAST_ROW_LIMIT else pending
     run_lines = (
         lines.select("file_id", "line_no", "value")
         .where(F.col("file_id").between(span.lo, span.hi))
@@ -139,6 +140,13 @@ def write_run_outputs(lines: DataFrame, pending: DataFrame, state_dir: str, run:
     batch.select("file_id", "landed_at").write.mode("overwrite").parquet(f"{state_dir}/ledger/run={run}")
 
 
+def pending_span(pending: DataFrame):
+    """Count and id range of a run's deliveries, in one aggregate."""
+    return pending.agg(
+        F.count(F.lit(1)).alias("n"), F.min("file_id").alias("lo"), F.max("file_id").alias("hi")
+    ).first()
+
+
 def commit_run(pending: DataFrame, unprocessed: DataFrame, state_dir: str, run: int) -> None:
     """Write the run's commit record: one file, so it appears whole or not at all.
 
@@ -195,9 +203,10 @@ def run_incremental(
     pending = pending_deliveries(spark, files, state_dir, runs, landed_until, max_deliveries, unprocessed)
     pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        count = pending.count()
+        span = pending_span(pending)
+        count = span.n
         if count:
-            write_run_outputs(lines, pending, state_dir, run)
+            write_run_outputs(lines, pending, state_dir, run, span)
             commit_run(pending, unprocessed, state_dir, run)
             runs = runs + [run]
     finally:
