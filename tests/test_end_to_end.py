@@ -82,3 +82,22 @@ def test_checks_and_export_from_raw_files(spark, scratch_dir):
     folders = sorted(f for f in os.listdir(out) if f.startswith("sale_date="))
     assert folders == [f"sale_date=2023-04-0{d}" for d in range(1, 9)]
     assert back.groupBy("sale_date").count().where("count <> 1").count() == 0
+
+
+def test_batch_job_publishes_parquet_reports_equal_to_the_summaries(spark, scratch_dir):
+    from duck_helpers import rows_of, sf_folder
+    from tillroll.operators.summaries import customer_summary, product_balance
+    from tillroll.sources.landed import read_customer_rows, read_sales_lines
+
+    folder = sf_folder("odd")
+    lines, customer_rows = read_sales_lines(spark, folder), read_customer_rows(spark, folder)
+    out = os.path.join(scratch_dir, "reports")
+    result = run_sales_etl(spark, lines, customer_rows, out, "parquet", work_dir=os.path.join(scratch_dir, "work"))
+    sales, customers = load_sales(lines), type_customers(customer_rows)
+    assert rows_of(result.customer_summary) == rows_of(customer_summary(sales, customers))
+    assert rows_of(result.product_balance) == rows_of(product_balance(sales))
+    for report in ("customer_summary", "product_balance"):
+        parts = [f for f in os.listdir(os.path.join(out, report)) if f.startswith("part-")]
+        assert len(parts) == 1
+    ids = [r["product_id"] for r in spark.read.parquet(os.path.join(out, "product_balance")).collect()]
+    assert ids == sorted(ids, key=lambda v: (v is not None, v))
