@@ -46,3 +46,26 @@ def test_stream_jobs_resume_and_match_batch(spark, scratch_dir):
         last = n - amounts[::-1].index(q)
         target = math.ceil(p * n)
         assert first - 0.001 * n <= target <= last + 0.001 * n
+
+
+def test_joined_and_monthly_streams_resume_and_match_batch(spark, scratch_dir):
+    from tillroll.operators.customers import type_customers
+    from tillroll.operators.enrich import orphan_sales
+    from tillroll.operators.monthly import monthly_alerts, monthly_totals
+    from tillroll.operators.summaries import customer_summary
+    from tillroll.sources.landed import read_customer_rows
+
+    landing, out, ck = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    lines, files, waves = _land_in_two_waves(spark, landing)
+    customer_rows = read_customer_rows(spark, sf_folder("sf0.001"))
+    for wave in waves:
+        land_deliveries(lines, wave, landing)
+        sj.await_all(sj.start_customer_summary(spark, landing, customer_rows, f"{out}/cs", f"{ck}/cs", max_files=50))
+        sj.await_all(sj.start_monthly_alerts(spark, landing, f"{out}/ma", f"{ck}/ma", threshold=10.0, max_files=50))
+        sj.await_all(sj.start_orphan_sales(spark, landing, customer_rows, f"{out}/os", f"{ck}/os", max_files=50))
+
+    sales = load_sales(lines.join(files.select("file_id"), "file_id", "left_semi"))
+    customers = type_customers(customer_rows)
+    assert rows_of(sj.read_customer_summary(spark, f"{out}/cs")) == rows_of(customer_summary(sales, customers))
+    assert rows_of(sj.read_monthly_alerts(spark, f"{out}/ma")) == rows_of(monthly_alerts(monthly_totals(sales), 10.0))
+    assert rows_of(sj.read_orphan_sales(spark, f"{out}/os")) == rows_of(orphan_sales(sales, customers))
