@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import archives, mixing
+from tillroll.llm import archives, licenses, mixing, quality
 from tillroll.sinks.work import new_work_folder
 
 
@@ -43,3 +43,28 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
             page("refers_to").alias("refers_to"),
         )
     )
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and labels of every document, with the score of its surest detection."""
+    found = licenses.scan_licenses(table(spark, folder, "documents"))
+    labels = F.array_union("phrase_labels", F.transform("detections", lambda d: d["label"]))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrase_words").cast("bigint").alias("n_base"),
+        F.array_min("phrase_words").alias("first_word"),
+        F.array_max("phrase_words").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct(labels)), ",").alias("labels"),
+        F.when(F.size("phrase_words") > 0, 1.0)
+        .otherwise(F.coalesce(F.array_max(F.transform("detections", lambda d: d["score"])), F.lit(0.0)))
+        .alias("score"),
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts behind each document's verdict: the base rules' and the final one."""
+    return quality.judge_documents(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
+    )
