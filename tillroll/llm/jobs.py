@@ -10,9 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import archives, licenses, mixing, quality
+from tillroll.llm import archives, licenses, lines, mixing, near_duplicates, quality, url_trust
 from tillroll.sinks.work import new_work_folder
 
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -68,3 +76,24 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge_documents(table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
     )
+
+
+def kept_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the lines that ten or more documents hold."""
+    documents = table(spark, folder, "documents")
+    index = lines.LineIndex(spark, new_work_folder(spark, "lines"))
+    index.add(documents)
+    return index.clean(documents.select("doc_id", "text")).select(
+        "row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("text"), 256).alias("kept_sha256")
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, by rule or by its host's standing."""
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return url_trust.judge_urls(table(spark, folder, "pages"), rules)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word runs."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), words=3, percent=90)
