@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import archives, licenses, lines, mixing, near_duplicates, quality, url_trust
+from tillroll.llm import (
+    archives,
+    contamination,
+    language,
+    licenses,
+    lines,
+    mixing,
+    near_duplicates,
+    quality,
+    repeats,
+    url_trust,
+)
 from tillroll.sinks.work import new_work_folder
 
 URL_RULES = [
@@ -97,3 +108,23 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word runs."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"), words=3, percent=90)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a network that never saw the held-out quarter."""
+    documents = table(spark, folder, "documents")
+    held_out = language.held_out(F.col("doc_id"))
+    network = language.train_network(documents.where(~held_out).select("text", "lang"))
+    return language.predict_languages(documents, network).select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of documents and benchmark items they hold, exactly or edited."""
+    return contamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that stand elsewhere too."""
+    return repeats.remove_repeats(table(spark, folder, "documents"))

@@ -7,6 +7,8 @@ costs a few nanoseconds and no Python object.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 from tillroll.llm.frames import BLANKS
@@ -28,8 +30,14 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def powers(base: int, count: int) -> np.ndarray:
-    found = np.full(count, base, np.uint64)
-    found[:1] = 1
+    """The first ``count`` powers of ``base``, from a table that is kept."""
+    return power_table(base, 1 << count.bit_length())[:count]
+
+
+@lru_cache(maxsize=32)
+def power_table(base: int, size: int) -> np.ndarray:
+    found = np.full(size, base, np.uint64)
+    found[0] = 1
     return np.cumprod(found, dtype=np.uint64)
 
 
