@@ -124,19 +124,23 @@ class Region:
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.percent = percent
         self.sizes = np.array([len(s) for s in sets])
-        self.sets = sets
         self.labels = np.arange(len(sets))
-
-    def shared(self, pivot: int, members: np.ndarray) -> np.ndarray:
-        """How many shingles each member has in common with the pivot."""
-        joined = np.concatenate([self.sets[m] for m in members])
-        own = self.sets[pivot]
-        held = own[np.minimum(np.searchsorted(own, joined), len(own) - 1)] == joined
-        return np.add.reduceat(held.astype(np.int64), np.concatenate(([0], np.cumsum(self.sizes[members])[:-1])))
+        self.bounds = np.concatenate(([0], np.cumsum(self.sizes)))
+        # Every shingle's number, and the sets that hold each shingle one after the other.
+        _, self.numbers, self.held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self.holders = np.repeat(self.labels, self.sizes)[np.argsort(self.numbers, kind="stable")]
+        self.begins = np.cumsum(self.held) - self.held
+
+    def shared(self, pivot: int) -> np.ndarray:
+        """How many shingles each set of the region has in common with the pivot."""
+        own = self.numbers[self.bounds[pivot] : self.bounds[pivot + 1]]
+        counts = self.held[own]
+        places = np.arange(counts.sum()) + np.repeat(self.begins[own] - np.cumsum(counts) + counts, counts)
+        return np.bincount(self.holders[places], minlength=len(self.sizes))
 
     def distances(self, pivot: int, members: np.ndarray) -> np.ndarray:
         """Jaccard distances to the pivot; members that are similar to it get its label."""
-        common = self.shared(pivot, members)
+        common = self.shared(pivot)[members]
         union = self.sizes[members] + self.sizes[pivot] - common
         linked = self.labels[members[100 * common >= self.percent * union]]
         if len(linked):
