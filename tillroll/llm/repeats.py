@@ -1,10 +1,10 @@
 """Long repeated passages, found through a logarithmic family of suffix arrays.
 
 Only some suffixes are indexed. Of every string of ``length`` bytes, the
-half-length piece with the smallest hash is an anchor; equal strings have the
+quarter-length piece with the smallest hash is an anchor; equal strings have the
 same anchor at the same place, so no long match goes without one. An array
 holds the suffixes that begin at anchors, ordered by a hash of their first
-half length, next to a hash of the text around them.
+quarter length, next to a hash of the text around them.
 
 Each new batch of documents gets an array of its own, which is scanned against
 those of the levels before it for suffixes that begin alike. Two arrays of one
@@ -23,7 +23,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import stored
@@ -59,18 +59,18 @@ def sample_suffixes(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of strings of ``length`` bytes that share their anchor.
 
     Returns, per run, the first and last start of its strings, the hash of the
-    anchor's half length, and the hash of all text the run covers.
+    anchor's piece, and the hash of all text the run covers.
     """
-    half = length // 2
+    size = length // 4
     found = []
     for begin in range(0, len(data) - length + 1, PIECE):
         piece = data[begin : begin + PIECE + length - 1]
         hashes = Hashes(piece)
-        at = np.arange(len(piece) - half + 1)
-        keys = hashes.of(at, at + half)
+        at = np.arange(len(piece) - size + 1)
+        keys = hashes.of(at, at + size)
         # The place in the low bits makes the first of equal pieces the smallest.
         ranked = (keys & ~np.uint64(0xFFFFFFFF)) | at.astype(np.uint64)
-        anchors = (sliding_minimum(ranked, length - half + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        anchors = (sliding_minimum(ranked, length - size + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
         first = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
         last = np.concatenate((first[1:], [len(anchors)])) - 1
         anchor = anchors[first]
@@ -88,7 +88,7 @@ class SuffixFamily:
 
     def __init__(self, spark: SparkSession, length: int = LENGTH):
         self.spark, self.length = spark, length
-        self.levels: dict[int, DataFrame] = {}
+        self.levels: dict[int, str] = {}
         self.repeated: list[DataFrame] = []
 
     def suffixes(self, documents: DataFrame) -> DataFrame:
@@ -106,22 +106,39 @@ class SuffixFamily:
             sample, f"doc_id {kind}, first int, last int, beginning bigint, around bigint"
         )
 
-    def sorted_array(self, suffixes: DataFrame) -> DataFrame:
-        return stored(suffixes.repartition("beginning").sortWithinPartitions("beginning"), "suffix-array")
+    def write_array(self, suffixes: DataFrame) -> str:
+        """Write suffixes in order to a new folder."""
+        folder = new_work_folder(self.spark, "suffix-array")
+        suffixes.repartition("beginning").sortWithinPartitions("beginning").write.parquet(folder)
+        return folder
+
+    def read(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*folders)
 
     def add(self, documents: DataFrame) -> None:
         """Index a batch: scan it against every level, then merge levels of equal size."""
-        array = self.sorted_array(self.suffixes(documents))
-        own = array.groupBy("beginning").agg(F.count(F.lit(1)).alias("times"))
-        self.repeated.append(own.where("times > 1").select("beginning"))
-        for older in self.levels.values():
-            self.repeated.append(own.join(older, "beginning", "left_semi").select("beginning"))
+        array = self.write_array(self.suffixes(documents))
+        own = self.read([array]).groupBy("beginning").agg(F.count(F.lit(1)).alias("times"))
+        if self.levels:
+            older = self.read([*self.levels.values()]).select(F.col("beginning").alias("older")).distinct()
+            own = own.join(older, F.col("older") == F.col("beginning"), "left").where("times > 1 OR older IS NOT NULL")
+        else:
+            own = own.where("times > 1")
+        self.repeated.append(stored(own.select("beginning"), "repeated-beginnings"))
         level = 0
         while level in self.levels:
-            array = self.sorted_array(array.union(self.levels.pop(level)))
+            merged = [array, self.levels.pop(level)]
+            array = self.write_array(self.read(merged))
+            for folder in merged:
+                self.discard(folder)
             level += 1
         self.levels[level] = array
 
+    def discard(self, folder: str) -> None:
+        """Delete an array that this family wrote and has merged into another."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
     def matches(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``start`` and ``end`` of the bytes covered by strings that start twice or more.
 
@@ -129,7 +146,7 @@ class SuffixFamily:
         """
         length = self.length
         repeated = reduce(DataFrame.union, self.repeated).distinct()
-        suffixes = reduce(DataFrame.union, self.levels.values())
+        suffixes = self.read([*self.levels.values()])
         alike = stored(suffixes.join(repeated, "beginning", "left_semi"), "alike-suffixes")
         shown = F.min(F.struct("doc_id", "first", "last")).alias("shown")
         classes = stored(alike.groupBy("beginning", "around").agg(F.count(F.lit(1)).alias("times"), shown), "suffix-classes")
@@ -155,16 +172,19 @@ class SuffixFamily:
                         hashes = Hashes(data[run["first"] : run["last"] + length]).of(starts - run["first"], starts - run["first"] + length)
                         yield pd.DataFrame({"doc_id": doc_id, "start": starts, "string": hashes.view(np.int64), "settled": run["settled"]})
 
-        strings = stored(
+        strings = (
             documents.select("doc_id", "text")
             .join(open_runs, F.col("of_id").eqNullSafe(F.col("doc_id")))
             .select("doc_id", "text", "runs")
-            .mapInPandas(batched(single), f"doc_id {kind}, start int, string bigint, settled boolean"),
-            "strings",
+            .mapInPandas(batched(single), f"doc_id {kind}, start int, string bigint, settled boolean")
         )
-        twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("string")
-        parts = strings.where("NOT settled").join(twice, "string", "left_semi").select(
-            "doc_id", "start", (F.col("start") + length).alias("end")
+        # Equal strings stand next to each other; looking at the neighbours holds no group in memory.
+        equal = Window.partitionBy("string").orderBy("start")
+        twice = F.lag("start").over(equal).isNotNull() | F.lead("start").over(equal).isNotNull()
+        parts = (
+            strings.withColumn("twice", twice)
+            .where("twice AND NOT settled")
+            .select("doc_id", "start", (F.col("start") + length).alias("end"))
         )
         return whole.union(parts)
 
