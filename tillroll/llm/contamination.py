@@ -1,9 +1,9 @@
 """Benchmark items inside documents, also where they were edited.
 
 Every item is searched by its rare word sequences. Sequences of a few words
-are counted over the whole corpus, and from each stretch of an item the rarest
-one becomes a seed; so every item has seeds all along, however common its
-wording. Where a seed stands in a document, the passage around it is aligned
+are counted over the whole corpus, and those much more common than others near
+them in the item are left out; the rest are seeds, so every item has some all
+along, however common its wording. Where a seed stands in a document, the passage around it is aligned
 with the item by Smith-Waterman, which allows for changed, added and missing
 words. The aligned share of the item decides.
 
@@ -21,11 +21,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import packed, stored, unpacked
+from tillroll.llm.frames import in_pieces, packed, stored, unpacked
 from tillroll.llm.shingles import hash_sequences, hash_words
 
 SEED_WORDS = 3
 SEED_STRETCH = 4
+COMMON_TIMES = 10
 BLOCK_ITEMS = 5000
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 1.0, 0.5, 0.5
@@ -45,14 +46,15 @@ class Items:
         self.run = np.concatenate(runs or [np.empty(0, np.uint64)])
 
     def keep_rarest(self, frequency: dict[int, int]) -> None:
-        """Keep the rarest sequence of every ``SEED_STRETCH`` successive ones as a seed."""
+        """Drop sequences that are much more common than the rarest one near them in their item."""
         common = np.array([frequency.get(int(run), 0) for run in self.run.view(np.int64)])
-        kept = np.zeros(len(self.run), bool)
-        for begin in range(len(self.run)):
-            stretch = np.arange(begin, min(begin + SEED_STRETCH, len(self.run)))
-            stretch = stretch[self.item[stretch] == self.item[begin]]
-            if len(stretch) == SEED_STRETCH or self.place[begin] == 0:
-                kept[stretch[np.lexsort((self.run[stretch], common[stretch]))[0]]] = True
+        rarest = common.copy()
+        for step in range(1, SEED_STRETCH):
+            same = self.item[step:] == self.item[:-step]
+            near = np.where(same, np.minimum(common[step:], common[:-step]), np.iinfo(np.int64).max)
+            rarest[step:] = np.minimum(rarest[step:], near)
+            rarest[:-step] = np.minimum(rarest[:-step], near)
+        kept = common <= COMMON_TIMES * (1 + rarest)
         order = np.argsort(self.run[kept], kind="stable")
         self.item, self.place, self.run = (x[kept][order] for x in (self.item, self.place, self.run))
 
@@ -97,7 +99,7 @@ def find_block(documents: DataFrame, items: Items, min_score: float) -> DataFram
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             _, _, runs, owner = word_sequences(batch["text"])
             found = find_places(runs, wanted)
             found = found[owner[found] >= 0]
@@ -111,7 +113,7 @@ def find_block(documents: DataFrame, items: Items, min_score: float) -> DataFram
     seeds = items.run
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             words, bounds, runs, owner = word_sequences(batch["text"])
             places = find_places(runs, seeds)
             places = places[owner[places] >= 0]

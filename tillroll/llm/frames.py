@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sinks.work import new_work_folder
 
+PIECE_CHARACTERS = 2_000_000
 # A word is a run of characters other than blank, tab, line and page breaks.
 BLANKS = " \t\n\u000b\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -39,3 +44,17 @@ def packed(df: DataFrame, *keys: Column) -> DataFrame:
 def unpacked(df: DataFrame, columns: list[str]) -> DataFrame:
     """The original columns of a ``packed`` DataFrame."""
     return df.select(*[F.col("row").getField(name).alias(name) for name in columns])
+
+
+def in_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in pieces with little ``text`` each, so what a worker derives from them stays small."""
+    for batch in batches:
+        sizes = np.cumsum([len(text or "") for text in batch["text"]]) // PIECE_CHARACTERS
+        for begin, end in zip(*cuts(sizes), strict=True):
+            yield batch.iloc[begin:end].reset_index(drop=True)
+
+
+def cuts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal ``values`` begin and end."""
+    edges = np.flatnonzero(np.diff(values)) + 1
+    return np.concatenate(([0], edges)), np.concatenate((edges, [len(values)]))

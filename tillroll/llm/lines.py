@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import BLANKS, packed
+from tillroll.llm.frames import BLANKS, in_pieces, packed
 from tillroll.sinks.work import new_work_folder
 
 MIN_DOCUMENTS = 10
@@ -123,7 +123,7 @@ class LineIndex:
         least = self.min_length
 
         def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
+            for batch in in_pieces(batches):
                 found = [list({key for key in line_keys(text, least) if key}) for text in batch["text"]]
                 rows = pd.DataFrame({"doc_id": batch["doc_id"], "key": found}).explode("key")
                 yield rows[rows["key"].notna()]

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import packed, stored, unpacked
+from tillroll.llm.frames import in_pieces, packed, stored, unpacked
 from tillroll.llm.shingles import BASE, mix, shingle_sets
 
 SHINGLE_WORDS = 5
@@ -193,7 +193,7 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
     rows = documents.select("doc_id", "text")
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             sets = shingle_sets(list(batch["text"]), words)
             yield pd.DataFrame(
                 {
@@ -204,16 +204,15 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
             )
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for begin in range(0, len(batch), 500):
-                sets = [s for s in shingle_sets(list(batch["text"][begin : begin + 500]), words) if len(s)]
-                parts = [part_signatures(s, percent) for s in sets]
-                if parts:
-                    names = np.repeat(np.array([set_id(s) for s in sets], np.int64), [len(p) for p in parts])
-                    yield pd.DataFrame({"part": np.concatenate(parts).view(np.int64), "set_id": names})
+        for batch in in_pieces(batches):
+            sets = [s for s in shingle_sets(list(batch["text"]), words) if len(s)]
+            parts = [part_signatures(s, percent) for s in sets]
+            if parts:
+                names = np.repeat(np.array([set_id(s) for s in sets], np.int64), [len(p) for p in parts])
+                yield pd.DataFrame({"part": np.concatenate(parts).view(np.int64), "set_id": names})
 
     def unfold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             shingles = [s.tobytes() for s in shingle_sets(list(batch["text"]), words)]
             yield pd.DataFrame({"region": batch["region"], "set_id": batch["set_id"], "shingles": shingles})
 
