@@ -27,6 +27,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def send_few_rows(df: DataFrame) -> DataFrame:
+    """``df``, with its session set to hand Python workers few rows at a time, unless it already says how many.
+
+    Texts are long: Spark's usual 10,000 rows would hold tens of megabytes in
+    every worker.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if df.sparkSession.conf.get(name) == "10000":
+        df.sparkSession.conf.set(name, "1000")
+    return df
+
+
 def count_words(text: Column) -> Column:
     """The number of words in ``text``; 0 for a missing text."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")

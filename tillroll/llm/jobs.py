@@ -22,6 +22,7 @@ from tillroll.llm import (
     repeats,
     url_trust,
 )
+from tillroll.llm.frames import send_few_rows
 from tillroll.sinks.work import new_work_folder
 
 URL_RULES = [
@@ -34,7 +35,7 @@ URL_RULES = [
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return send_few_rows(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
