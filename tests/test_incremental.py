@@ -8,7 +8,6 @@ from tillroll.operators.records import load_sales
 from tillroll.operators.summaries import customer_summary
 from tillroll.plans.incremental import (
     committed_runs,
-    low_water_mark,
     pending_deliveries,
     run_incremental,
     write_run_outputs,
@@ -34,10 +33,6 @@ def test_runs_and_a_stopped_run_add_up_to_the_batch_summary(spark, scratch_dir):
     pending = pending_deliveries(spark, files, state, runs, max_deliveries=5)
     write_run_outputs(lines, pending, state, 1)
     assert committed_runs(spark, state) == [0]
-    mark = low_water_mark(spark, state, [0])
-    processed = spark.read.parquet(f"{state}/ledger").where("run = 0")
-    below = files.where(F.col("file_id") < mark).join(processed, "file_id", "left_anti")
-    assert below.count() == 0
 
     second = run_incremental(spark, lines, files, customers, state, max_deliveries=7)
     assert second.run == 1 and second.deliveries == 7
@@ -54,3 +49,19 @@ def test_runs_and_a_stopped_run_add_up_to_the_batch_summary(spark, scratch_dir):
     assert sales.count() == load_sales(listed).count()
     ledger = spark.read.parquet(f"{state}/ledger").where(F.col("run").isin(committed_runs(spark, state)))
     assert ledger.count() == files.count() == ledger.select("file_id").distinct().count()
+
+
+def test_a_delivery_registered_late_with_a_lower_id_is_processed_once(spark, scratch_dir):
+    # Three made-up deliveries of one line each; number 9 turns up after 10 and 11.
+    lines = spark.createDataFrame(
+        [(i, 1, f"0000{i % 9 + 1}00042100010000100020240105") for i in (9, 10, 11)], "file_id bigint, line_no int, value string"
+    )
+    files = spark.createDataFrame([(i, f"loja0001/vendas_{i}.txt", i) for i in (10, 11, 9)], "file_id bigint, file_name string, at bigint")
+    files = files.select("file_id", "file_name", F.timestamp_seconds(F.lit(1_700_000_000) - F.col("at")).alias("landed_at"))
+    customers = spark.createDataFrame([("42", "Ana", "1980-01-02")], "customer_id string, name string, birth_date string")
+    state = f"{scratch_dir}/state"
+    assert run_incremental(spark, lines, files.where("file_id > 9"), customers, state).deliveries == 2
+    second = run_incremental(spark, lines, files, customers, state)
+    assert second.deliveries == 1
+    assert [(r.customer_id, r.sale_count, str(r.total_sales)) for r in second.customer_summary.collect()] == [(42, 3, "30.00")]
+    assert run_incremental(spark, lines, files, customers, state).deliveries == 0

@@ -21,11 +21,11 @@ def test_shuffle_joins_match_broadcast_joins(spark):
     orphans = rows_of(orphan_sales(sales, customers))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = enrich_sales(sales, customers, max_broadcast_rows=0)
+        shuffled = enrich_sales(sales, customers)
         plan = shuffled._jdf.queryExecution().executedPlan().toString()
         assert "BroadcastHashJoin" not in plan
         assert rows_of(shuffled) == broadcast
-        assert rows_of(orphan_sales(sales, customers, max_broadcast_rows=0)) == orphans
+        assert rows_of(orphan_sales(sales, customers)) == orphans
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 

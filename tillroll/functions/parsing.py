@@ -20,7 +20,7 @@ from pyspark.sql.types import DecimalType
 
 # An optional sign followed by ASCII digits only; Java's [0-9] never matches
 # full-width or Arabic-Indic digits.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 
 
 def strip_blanks(text: Column) -> Column:
@@ -43,15 +43,15 @@ def strict_scaled_decimal(text: Column, scale: int, precision: int = 18) -> Colu
 
     ``'00048000'`` with scale 2 is 480.00. The integer is parsed as a bigint
     (far faster than parsing a decimal) and multiplied by ``10**-scale``.
-    The factors are sized so the product stays within ``precision`` digits,
-    which Spark computes on a long instead of a ``BigDecimal``; that admits
-    integers of up to ``precision - scale - 1`` digits (15 for the default),
-    more than any fixed-width amount field holds. Larger values give NULL.
+    Integers of up to ``precision - scale - 1`` digits (15 for the default)
+    are multiplied on a long; only longer ones take the slower way over a
+    wide decimal. Values beyond ``precision`` digits give NULL.
     """
     digits = precision - scale - 1
-    unscaled = strict_integer(text).try_cast(DecimalType(digits, 0))
+    number = strict_integer(text)
     factor = F.lit(Decimal(1).scaleb(-scale))
-    return (unscaled * factor).cast(DecimalType(precision, scale))
+    usual = (number.try_cast(DecimalType(digits, 0)) * factor).cast(DecimalType(precision, scale))
+    return F.coalesce(usual, (number.cast(DecimalType(20, 0)) * factor).try_cast(DecimalType(precision, scale)))
 
 
 def _date_shape(date_format: str) -> str:
@@ -62,7 +62,7 @@ def _date_shape(date_format: str) -> str:
             parts.append("[0-9]")
         else:
             parts.append("\\" + ch if not ch.isalnum() else ch)
-    return "^" + "".join(parts) + "$"
+    return r"\A" + "".join(parts) + r"\z"
 
 
 def _field_span(date_format: str, letters: str) -> tuple[int, int]:
@@ -85,7 +85,7 @@ def strict_date(text: Column, date_format: str) -> Column:
 
     ``date_format`` is made of ``yyyy``, ``MM``, ``dd`` and literal
     separators (``yyyyMMdd``, ``yyyy-MM-dd``). Blanks, non-ASCII digits and
-    impossible calendar dates (``20230231``, ``0000-00-00``) give NULL.
+    impossible calendar dates (``20230231``, any day of year 0) give NULL.
     """
     shape = text.rlike(_date_shape(date_format))
     parts = {}
@@ -93,5 +93,5 @@ def strict_date(text: Column, date_format: str) -> Column:
         start, width = _field_span(date_format, letters)
         parts[letters] = F.substring(text, start, width).try_cast("int")
     year, month, day = parts["yyyy"], parts["MM"], parts["dd"]
-    valid = shape & month.between(1, 12) & (day >= 1) & (day <= days_in_month(year, month))
+    valid = shape & (year >= 1) & month.between(1, 12) & (day >= 1) & (day <= days_in_month(year, month))
     return F.when(valid, F.make_date(year, month, day))

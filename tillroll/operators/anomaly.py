@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.enrich import bounded_broadcast
 
 PRIOR_STRENGTH = 20.0
 DEFAULT_THRESHOLD = 3.5
@@ -82,7 +81,7 @@ def score_sales(sales: DataFrame, profiles: dict[str, DataFrame], threshold: flo
     mu_g, sd_g = (g.mu_g, g.sd_g) if g is not None else (0.0, 1.0)
     data = _log_amount(sales)
     for name, key in DIMENSIONS.items():
-        data = data.join(bounded_broadcast(profiles[name]), key, "left")
+        data = data.join(profiles[name], key, "left")
     zs = {name: _z(name, mu_g, sd_g) for name in DIMENSIONS}
     score = F.sqrt((zs["product"] ** 2 + zs["customer"] ** 2 + zs["weekday"] ** 2) / F.lit(3.0))
     return data.select(

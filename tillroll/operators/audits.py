@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import joined_total, split_units
 from tillroll.functions.parsing import strict_integer
 from tillroll.layout import SALES_LAYOUT, RecordLayout
-from tillroll.operators.enrich import bounded_broadcast
 from tillroll.operators.records import DECODED_SALES_SQL, decode_records, has_record_length
 
 
@@ -201,7 +200,7 @@ def redelivered_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     redelivered = files.select("file_id", "file_name").join(names.select("file_name"), "file_name", "left_semi")
     holders = (
         lines.select("file_id", "line_no", "value")
-        .join(bounded_broadcast(redelivered), "file_id")
+        .join(redelivered, "file_id")
         .groupBy("file_name", "line_no", "value")
         .agg(F.count_distinct("file_id").alias("holders"))
     )
@@ -230,7 +229,7 @@ def redelivered_sales_excess(files: DataFrame, lines: DataFrame, layout: RecordL
     """
     repeated = files.groupBy("file_name").agg(F.count(F.lit(1)).alias("deliveries")).where(F.col("deliveries") >= 2)
     candidates = files.select("file_id", "file_name", "landed_at").join(repeated.select("file_name"), "file_name", "left_semi")
-    wanted_lines = lines.join(bounded_broadcast(candidates.select("file_id")), "file_id", "left_semi")
+    wanted_lines = lines.join(candidates.select("file_id"), "file_id", "left_semi")
     per_file = revenue_per_file(wanted_lines, layout)
     deliveries = candidates.join(per_file, "file_id", "left")
     latest_key = F.struct("landed_at", "file_id")

@@ -3,9 +3,9 @@
 Two plans are used, chosen by what the result needs:
 
 * Row-level results (the enriched detail, the orphan rows) join every sale
-  to the typed customers. The customer side is broadcast only after a row
-  count proves it small; beyond the limit Spark runs a sort-merge join,
-  and adaptive execution splits a hot customer id across tasks.
+  to the typed customers. Spark broadcasts the customer side where its size
+  in bytes allows it; otherwise it runs a sort-merge join, and adaptive
+  execution splits a hot customer id across tasks.
 * Counted results (summaries, orphan counts) first aggregate sales per
   customer id, which partial aggregation does map-side, so a hot id never
   reaches one task as raw rows. The per-id facts then meet the customers'
@@ -21,28 +21,14 @@ from pyspark.sql import functions as F
 from tillroll.operators.customers import LOAD_CUSTOMERS_SQL
 from tillroll.operators.records import LOAD_SALES_SQL
 
-# Largest customer side broadcast to every task. Customer ids come from a
-# five-digit field, so real customer tables stay far below this.
-BROADCAST_ROW_LIMIT = 1_000_000
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    Counting stops at ``max_rows + 1``. Larger inputs are returned as they
-    are, so Spark plans a shuffle join instead.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
-def enrich_sales(sales: DataFrame, customers: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def enrich_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Left outer join of decoded sales to typed customers on ``customer_id``.
 
     Every sale is kept, once per customer row with its id (fan-out), or once
     with NULL name and birth date. A NULL id never matches.
     """
-    right = bounded_broadcast(customers.select("customer_id", "name", "birth_date"), max_broadcast_rows)
+    right = customers.select("customer_id", "name", "birth_date")
     joined = sales.join(right, on="customer_id", how="left")
     return joined.select(*sales.columns, "name", "birth_date")
 
@@ -52,9 +38,9 @@ def known_customer_ids(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
 
 
-def orphan_sales(sales: DataFrame, customers: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def orphan_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Decoded sales whose customer id is NULL or matches no typed customer, each once."""
-    ids = bounded_broadcast(known_customer_ids(customers), max_broadcast_rows)
+    ids = known_customer_ids(customers)
     return sales.join(ids, on="customer_id", how="left_anti").select(*sales.columns)
 
 

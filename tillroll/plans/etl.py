@@ -1,14 +1,15 @@
 """The end-to-end batch sales job: load, gate, join, summarize, publish.
 
-Plan, in four Spark actions:
+Plan, in five Spark actions:
 
+0. The input gate counts lines and customers; a failed gate raises before
+   anything is written.
 1. One job scans the sales lines and the customer rows once and writes the
    bounded job facts (per customer id, per product, per month, line counts,
    customer copies) to a work folder under the shared checkpoint folder.
    This cuts the lineage, so later steps never rescan the inputs and an
    executor lost afterwards costs nothing.
-2. One small query over the facts evaluates the input gate and the load
-   audit. A failed gate raises before anything is written.
+2. One small query over the facts gives the load audit.
 3. The customer summary and the product balance are each published as one
    sorted file, replacing the previous report.
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
-from tillroll.operators.audits import GateFailed, gate_verdict, job_facts, one_row
+from tillroll.operators.audits import GateFailed, enforce_gate, gate_verdict, input_gate, job_facts, one_row
 from tillroll.operators.customers import type_customers
 from tillroll.operators.reports import (
     CUSTOMER_SUMMARY_SQL,
@@ -94,6 +95,11 @@ def run_sales_etl(
     except ValueError as exc:
         raise StageError("validate", exc) from exc
 
+    try:
+        enforce_gate(input_gate(lines, customer_rows))
+    except Exception as exc:
+        raise StageError("validate", exc) from exc
+
     work = work_dir or new_work_folder(spark, "sales_etl")
     try:
         facts_path = f"{work}/facts"
@@ -122,7 +128,7 @@ def run_sales_etl(
         gate_counts = {"customer_rows": row["customers_read"], "sales_lines": row["lines_read"], "valid_lines": row["lines_loaded"]}
         raise StageError("validate", GateFailed(row["reason"], gate_counts))
     if row["lines_rejected"]:
-        log.warning("%d sales lines had the wrong length and were quarantined", row["lines_rejected"])
+        log.warning("%d sales lines had the wrong length and were left out", row["lines_rejected"])
     if row["orphan_rows"]:
         log.warning("%d joined sales have no customer name", row["orphan_rows"])
 

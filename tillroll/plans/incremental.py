@@ -12,11 +12,8 @@ shared storage::
     reports/...        both reports, republished after every run
 
 Readers only trust runs with a commit record, and a run writes its commit
-record last. Each commit record also keeps a low-water mark: the smallest
-delivery id still unprocessed. Delivery ids grow in arrival order, so every
-id below the mark is done for good, and later runs only look at manifest and
-ledger rows at or above it; the search for pending deliveries stays the size
-of the backlog, not of the history. Run numbers are consecutive, so a run stopped at any point is
+record last. Whether a delivery is pending is decided by the ledger alone, so
+one that is registered late is processed whatever its id. Run numbers are consecutive, so a run stopped at any point is
 retried under the same number: its partial folders are overwritten, and
 nothing is skipped or counted twice. Reports are re-aggregated from the
 bounded per-run partial totals, never from the full sales history, joined to
@@ -32,9 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from tillroll.operators.audits import customer_facts, one_row, sales_facts
+from tillroll.operators.audits import customer_facts, sales_facts
 from tillroll.operators.customers import type_customers
-from tillroll.operators.enrich import BROADCAST_ROW_LIMIT
 from tillroll.operators.records import load_sales, rejected_lines
 from tillroll.operators.reports import CUSTOMER_SUMMARY_SQL, customer_summary_of, product_balance_of
 from tillroll.plans.etl import CUSTOMER_SUMMARY_SCHEMA, PRODUCT_BALANCE_SCHEMA
@@ -55,8 +51,11 @@ class RunResult:
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as exc:
+        # Nothing written yet; any other failure must not look like an empty history.
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def committed_runs(spark: SparkSession, state_dir: str) -> list[int]:
@@ -75,25 +74,11 @@ def committed(spark: SparkSession, state_dir: str, table: str, runs: list[int])
     return df.where(F.col("run").isin(runs))
 
 
-def low_water_mark(spark: SparkSession, state_dir: str, runs: list[int]) -> int | None:
-    """The smallest delivery id not yet processed, as of the last committed run."""
-    commits = committed(spark, state_dir, "commits", runs)
-    if commits is None:
-        return None
-    return commits.agg(F.max("low_water")).first()[0]
-
-
 def unprocessed_deliveries(spark: SparkSession, files: DataFrame, state_dir: str, runs: list[int]) -> DataFrame:
-    """Manifest rows in no committed ledger, looking only at ids from the low-water mark up."""
+    """Manifest rows in no committed ledger, whatever their id or arrival time."""
     todo = files.select("file_id", "file_name", "landed_at")
-    mark = low_water_mark(spark, state_dir, runs)
     ledger = committed(spark, state_dir, "ledger", runs)
-    if mark is not None:
-        todo = todo.where(F.col("file_id") >= F.lit(mark))
-        ledger = ledger.where(F.col("file_id") >= F.lit(mark)) if ledger is not None else None
-    if ledger is not None:
-        todo = todo.join(ledger.select("file_id"), "file_id", "left_anti")
-    return todo
+    return todo if ledger is None else todo.join(ledger.select("file_id"), "file_id", "left_anti")
 
 
 def pending_deliveries(
@@ -118,26 +103,25 @@ def write_run_outputs(lines: DataFrame, pending: DataFrame, state_dir: str, run:
     """Write a run's sales, quarantine, partial totals and ledger: everything but the commit.
 
     Each table goes to its own ``run=R`` folder, replaced if a stopped
-    attempt of the same run left files there. Delivery ids grow in arrival
-    order, so the run's id range is also applied as a plain filter, which
+    attempt of the same run left files there. Delivery ids mostly grow in
+    arrival order, so the run's id range is also applied as a plain filter, which
     the Parquet scan uses to skip row groups of older deliveries. ``span``
     (``n, lo, hi`` of the pending deliveries) saves recounting them.
     """
     span = span or pending_span(pending)
-    batch = F.broadcast(pending) if span.n <= BROADCAST_ROW_LIMIT else pending
     run_lines = (
         lines.select("file_id", "line_no", "value")
         .where(F.col("file_id").between(span.lo, span.hi))
-        .join(batch.select("file_id"), "file_id", "left_semi")
+        .join(pending.select("file_id"), "file_id", "left_semi")
     )
     run_lines = run_lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         load_sales(run_lines).write.mode("overwrite").parquet(f"{state_dir}/sales/run={run}")
-        rejected_lines(run_lines, batch).write.mode("overwrite").parquet(f"{state_dir}/quarantine/run={run}")
+        rejected_lines(run_lines, pending).write.mode("overwrite").parquet(f"{state_dir}/quarantine/run={run}")
         sales_facts(run_lines).write.mode("overwrite").parquet(f"{state_dir}/facts/run={run}")
     finally:
         run_lines.unpersist()
-    batch.select("file_id", "landed_at").write.mode("overwrite").parquet(f"{state_dir}/ledger/run={run}")
+    pending.select("file_id", "landed_at").write.mode("overwrite").parquet(f"{state_dir}/ledger/run={run}")
 
 
 def pending_span(pending: DataFrame):
@@ -147,21 +131,9 @@ def pending_span(pending: DataFrame):
     ).first()
 
 
-def commit_run(pending: DataFrame, unprocessed: DataFrame, state_dir: str, run: int) -> None:
-    """Write the run's commit record: one file, so it appears whole or not at all.
-
-    ``low_water`` is the smallest id still unprocessed after this run, or one
-    above the largest id processed when nothing is left.
-    """
-    left = unprocessed.join(pending.select("file_id"), "file_id", "left_anti")
-    record = one_row(
-        pending.agg(
-            F.count(F.lit(1)).alias("deliveries"),
-            F.max("landed_at").alias("last_landed_at"),
-            (F.max("file_id") + 1).alias("next_id"),
-        ),
-        left.agg(F.min("file_id").alias("first_left")),
-    ).select("deliveries", "last_landed_at", F.coalesce("first_left", "next_id").alias("low_water"))
+def commit_run(pending: DataFrame, state_dir: str, run: int) -> None:
+    """Write the run's commit record: one file, so it appears whole or not at all."""
+    record = pending.agg(F.count(F.lit(1)).alias("deliveries"), F.max("landed_at").alias("last_landed_at"))
     record.coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/commits/run={run}")
 
 
@@ -207,7 +179,7 @@ def run_incremental(
         count = span.n
         if count:
             write_run_outputs(lines, pending, state_dir, run, span)
-            commit_run(pending, unprocessed, state_dir, run)
+            commit_run(pending, state_dir, run)
             runs = runs + [run]
     finally:
         pending.unpersist()

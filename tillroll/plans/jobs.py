@@ -11,6 +11,7 @@ parameters together.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import anomaly as anom
@@ -25,7 +26,7 @@ from tillroll.operators import records as rec
 from tillroll.operators import reports as rep
 from tillroll.operators import stores as sto
 from tillroll.operators import summaries as summ
-from tillroll.plans.etl import PRODUCT_BALANCE_SCHEMA, run_sales_etl
+from tillroll.plans.etl import PRODUCT_BALANCE_SCHEMA, StageError, run_sales_etl
 from tillroll.plans.exports import DETAIL_EXPORT_SCHEMA, export_sales_detail
 from tillroll.plans.incremental import run_until_caught_up
 from tillroll.plans.quality import check_sales_quality
@@ -220,8 +221,11 @@ def sales_quality_checks(
 def sales_etl(spark: SparkSession, folder: str, output_dir: str | None = None, fmt: str = "csv") -> DataFrame:
     """The batch job; returns the customer summary as written."""
     out = output_dir or new_work_folder(spark, "sales_etl_reports")
-    result = run_sales_etl(spark, read_sales_lines(spark, folder), read_customer_rows(spark, folder), out, fmt)
-    return result.customer_summary
+    try:
+        lines, customer_rows = read_sales_lines(spark, folder), read_customer_rows(spark, folder)
+    except AnalysisException as exc:
+        raise StageError("extract", exc) from exc
+    return run_sales_etl(spark, lines, customer_rows, out, fmt).customer_summary
 
 
 def sales_detail_export(

@@ -40,7 +40,6 @@ from tillroll.layout import SALES_LAYOUT
 from tillroll.operators.audits import line_counts
 from tillroll.operators.customers import type_customers
 from tillroll.operators.enrich import (
-    bounded_broadcast,
     customer_names,
     known_customer_ids,
 )
@@ -192,7 +191,7 @@ def start_orphan_sales(
     max_files: int | None = None,
 ) -> list[StreamingQuery]:
     """Append each arriving sale whose customer id is NULL or unknown."""
-    ids = bounded_broadcast(known_customer_ids(type_customers(customer_rows)))
+    ids = known_customer_ids(type_customers(customer_rows))
     sales = _decoded(read_line_stream(spark, landing, max_files))
     orphans = sales.join(ids, "customer_id", "left_anti").select(*SALES_SCHEMA.fieldNames())
     return [_file_sink(orphans, out, checkpoint, trigger)]
@@ -212,7 +211,7 @@ def start_detail_export(
     max_files: int | None = None,
 ) -> list[StreamingQuery]:
     """Append enriched sales under one folder per sale date (NULL dates in the default partition)."""
-    customers = bounded_broadcast(type_customers(customer_rows).select("customer_id", "name", "birth_date"))
+    customers = type_customers(customer_rows).select("customer_id", "name", "birth_date")
     sales = _decoded(read_line_stream(spark, landing, max_files))
     detail = sales.join(customers, "customer_id", "left").select(*DETAIL_EXPORT_SCHEMA.fieldNames())
     return [_file_sink(detail, out, checkpoint, trigger, partition_by=["sale_date"])]
@@ -372,7 +371,7 @@ def start_file_audit(
         try:
             dates = [r.landed_date for r in batch.select("landed_date").distinct().collect()]
             lines = read_landed_lines(spark, landing).where(F.col("landed_date").isin(dates))
-            lines = lines.join(bounded_broadcast(batch.select("file_id")), "file_id", "left_semi")
+            lines = lines.join(batch.select("file_id"), "file_id", "left_semi")
             per_file = line_counts(lines.select("file_id", "value"), keys=["file_id"])
             measures = ["lines_read", "lines_rejected", "lines_loaded", "lines_with_null_field"]
             rows = batch.select("file_id", "file_name", "landed_at").join(per_file, "file_id", "left").select(
