@@ -127,9 +127,16 @@ class Region:
         self.labels = np.arange(len(sets))
         self.bounds = np.concatenate(([0], np.cumsum(self.sizes)))
         # Every shingle's number, and the sets that hold each shingle one after the other.
-        _, self.numbers, self.held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        self.holders = np.repeat(self.labels, self.sizes)[np.argsort(self.numbers, kind="stable")]
-        self.begins = np.cumsum(self.held) - self.held
+        joined = np.concatenate(sets)
+        order = np.argsort(joined)
+        self.holders = np.repeat(self.labels.astype(np.int32), self.sizes)[order]
+        joined = joined[order]
+        first = np.concatenate(([True], joined[1:] != joined[:-1]))
+        del joined
+        self.numbers = np.empty(len(order), np.int32)
+        self.numbers[order] = np.cumsum(first, dtype=np.int32) - 1
+        self.begins = np.flatnonzero(first)
+        self.held = np.diff(self.begins, append=len(order))
 
     def shared(self, pivot: int) -> np.ndarray:
         """How many shingles each set of the region has in common with the pivot."""
