@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tillroll.llm.near_duplicates import Region, keep_one_of_each, near_duplicates, part_signatures
+from tillroll.llm.near_duplicates import Region, band_signatures, keep_one_of_each, near_duplicates
 
 
 def shingles(text, size):
@@ -47,14 +47,15 @@ def test_components_match_comparing_all_pairs(spark, size, percent):
     assert found == dict(enumerate(components(texts, size, percent)))
 
 
-def test_similar_sets_always_agree_on_a_part():
+def test_similar_sets_always_agree_on_a_band():
     rng = np.random.default_rng(7)
     for percent in (80, 90):
         for size in [*range(1, 60), 100, 333, 2000]:
             one = np.sort(rng.integers(0, 1 << 63, size, np.uint64))
             fewer = size - size * (100 - percent) // 100
             other = np.sort(rng.choice(one, fewer, replace=False))
-            assert np.intersect1d(part_signatures(one, percent), part_signatures(other, percent)).size
+            signatures = band_signatures([one, other], percent)
+            assert (signatures[:, 0] == signatures[:, 1]).any()
 
 
 def test_pivots_join_a_large_region_exactly():
@@ -76,6 +77,20 @@ def test_pivots_join_a_large_region_exactly():
     assert region.labels.tolist() == root.tolist()
 
 
+def test_regions_of_many_tasks_lose_no_link(spark):
+    rng = random.Random(11)
+    texts = []
+    for _ in range(3):
+        text = prose(rng, 150)
+        for _ in range(40):  # a chain of edits, whose ends are far apart
+            texts.append(text)
+            text = edited(rng, text, 0.02)
+    rng.shuffle(texts)
+    docs = documents(spark, list(enumerate(texts)))
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, 3, 90, task_shingles=1500).collect()}
+    assert found == dict(enumerate(components(texts, 3, 90)))
+
+
 def test_one_of_each_stays_and_columns_are_kept(spark):
     text = prose(random.Random(9), 50)
     docs = documents(spark, [(3, text), (1, text), (2, text + " more"), (7, None), (8, None), (None, "alone")])

@@ -5,13 +5,16 @@ distance is a metric, but almost all pairs of a corpus are at distance 1, where
 no pivot tells them apart. So the join first finds regions of documents that
 may be close, and then works with pivots inside each region.
 
-* Regions. For two sets above the similarity, the number of shingles in only
-  one of them is bounded. Cutting the space of shingles into more parts than
-  that leaves parts on which both sets agree. Sets that agree on a part are
-  put in one region; no similar pair is missed.
-* Pivots. A region is cut into Voronoi cells around pivots. By the triangle
-  inequality a set within reach of another cell lies in a window behind the
-  border and is copied there; cells are joined in the same way.
+* Regions. Min-hashes of a set are cut into bands; sets that agree on a band are
+  in one region. There are so many bands that a pair at the similarity asked
+  for shares none with a chance of one in a million million.
+* Pivots across tasks. A region is dealt out in chunks that fit a task, each
+  with a copy of the region's pivot. By the triangle inequality, only sets in a
+  window of distances from the pivot can still have links between chunks. These
+  are compared block by block.
+* Pivots within a task. A chunk is cut into Voronoi cells around pivots of its
+  own. A set within reach of another cell lies in a window behind the border and
+  is copied there; cells are joined in the same way.
 
 Equal sets count once throughout, however many documents have them.
 """
@@ -19,7 +22,6 @@ Equal sets count once throughout, however many documents have them.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -31,63 +33,38 @@ from tillroll.llm.shingles import BASE, mix, shingle_sets
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-SIZE_STEP = 1.25
-ROUNDS = 4
+BAND_ROWS = 8
+MISSED = 1e-12
+TASK_SHINGLES = 4_000_000
 CELL = 64
 PIVOTS = 8
 
 
-def size_classes() -> np.ndarray:
-    """Lower bounds of the classes of set sizes, each about a quarter above the last."""
-    bounds = [1]
-    while bounds[-1] < 1 << 40:
-        bounds.append(max(bounds[-1] + 1, int(bounds[-1] * SIZE_STEP)))
-    return np.array(bounds)
+def band_shape(percent: int) -> tuple[int, int]:
+    """How many bands there are, and how many min-hashes each has.
 
-
-CLASSES = size_classes()
-
-
-@cache
-def parts_of(size_class: int, percent: int) -> tuple[int, int]:
-    """Into how many parts shingles are cut for a class, and on how many of them a similar pair agrees at least.
-
-    With the smaller set in the class, at most ``differ`` shingles are in one
-    set only. Some parts of a set may be empty by chance and say nothing;
-    ``agree`` is above the number that is usual.
+    Two sets agree on a min-hash with a probability of their similarity. Long
+    bands keep distant sets apart; lower similarities need shorter ones.
     """
-    low, high = int(CLASSES[size_class]), int(CLASSES[size_class + 1]) - 1
-    differ = high * (100 - percent) // percent
-    empty = (differ + 1) * np.exp(-low / (differ + 1))
-    agree = 1 + int(empty + 3 * np.sqrt(empty))
-    return differ + agree, agree
-
-
-def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """A signature for every part of a set; similar sets have one in common.
-
-    A set with too many empty parts is cut again by another hash, up to
-    ``ROUNDS`` times, and then gets the signature of all such sets.
-    """
-    size = len(shingles)
-    if not size:
-        return np.empty(0, np.uint64)
-    smallest = np.searchsorted(CLASSES, -(-size * percent // 100), "right") - 1
-    found = []
-    for size_class in range(smallest, np.searchsorted(CLASSES, size, "right")):
-        parts, agree = parts_of(int(size_class), percent)
-        for turn in range(ROUNDS):
-            ordered = shingles if not turn else np.sort(mix(shingles + np.uint64(turn)))
-            part = ((ordered >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-            begins = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-            sums = np.add.reduceat(mix(ordered ^ np.uint64(BASE)), begins)
-            place = np.uint64((int(size_class) * ROUNDS + turn) << 40) + part[begins]
-            found.append(mix(sums + mix(place)))
-            if parts - len(begins) < agree:
-                break
-        else:
-            found.append(mix(np.array([size_class], np.uint64)))
-    return np.concatenate(found)
+    if percent >= 100:
+        return 1, BAND_ROWS
+    rows = min(BAND_ROWS, max(1, int(np.log(0.15) / np.log(percent / 100))))
+    return int(np.ceil(np.log(MISSED) / np.log1p(-((percent / 100) ** rows)))), rows
+
+
+def band_signatures(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """The signatures of every band (rows) of every set (columns); no set may be empty."""
+    bands, rows = band_shape(percent)
+    factors = np.random.default_rng(3).integers(0, 1 << 31, (bands, rows), np.uint32) * np.uint32(2) + np.uint32(1)
+    shingles = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
+    begins = np.cumsum([0] + [len(s) for s in sets[:-1]])
+    found = np.empty((bands, len(sets)), np.uint64)
+    for band in range(bands):
+        signature = np.full(len(sets), band, np.uint64)
+        for factor in factors[band]:
+            signature = signature * np.uint64(BASE) + mix(np.minimum.reduceat(shingles * factor, begins).astype(np.uint64))
+        found[band] = mix(signature)
+    return found
 
 
 def set_id(shingles: np.ndarray) -> int | None:
@@ -176,25 +153,97 @@ class Region:
             unsearched = unsearched[unsearched != waiting[0]]
 
 
-def join_regions(percent: int):
-    """A function that gives each set of a region the smallest set it is connected to."""
+def join_chunks(percent: int):
+    """A function that connects the sets of one chunk of a region.
+
+    Each set gets the smallest set it is connected to there, its distance to
+    the region's pivot, and whether the chunk connects it to the pivot.
+    """
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("set_id", ignore_index=True)
+        rows = rows.drop_duplicates("set_id").sort_values("set_id", ignore_index=True)
         region = Region([np.frombuffer(bytes(s), np.uint64) for s in rows["shingles"]], percent)
         region.join(np.arange(len(rows)))
-        return pd.DataFrame({"set_id": rows["set_id"], "root": rows["set_id"].to_numpy()[region.labels]})
+        names = rows["set_id"].to_numpy()
+        found = pd.DataFrame({"region": rows["region"], "set_id": names, "root": names[region.labels], "away": 0.0, "apart": False})
+        at = np.flatnonzero(names == rows["pivot"][0])
+        if len(at):
+            common = region.shared(at[0])
+            found["away"] = 1 - common / (region.sizes + region.sizes[at[0]] - common)
+            found["apart"] = region.labels != region.labels[at[0]]
+        return found
 
     return join
 
 
-def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+def join_regions(rows: DataFrame, members: DataFrame, words: int, percent: int, task_shingles: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect all similar sets of every region.
+
+    ``members`` has one row per set: ``region``, ``set_id``, ``shown_id`` (a
+    document with that set) and ``n_shingles``.
+    """
+
+    def unfold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in in_pieces(batches):
+            sets = shingle_sets(list(batch["text"]), words)
+            # Where an id is repeated, only the text with the wanted set counts.
+            right = [set_id(s) == wanted for s, wanted in zip(sets, batch["set_id"], strict=True)]
+            yield batch.drop(columns="text").assign(shingles=[s.tobytes() for s in sets])[right]
+
+    def compared(placed: DataFrame) -> DataFrame:
+        return (
+            rows.join(placed, F.col("shown_id") == F.col("doc_id"))
+            .select("region", "block", "chunk", "pivot", "set_id", "text")
+            .mapInPandas(unfold, "region bigint, block int, chunk int, pivot bigint, set_id bigint, shingles binary")
+            .groupBy("region", "block", "chunk")
+            .applyInPandas(join_chunks(percent), "region bigint, set_id bigint, root bigint, away double, apart boolean")
+        )
+
+    def dealt(count: str):
+        return F.pmod(F.xxhash64("set_id"), F.col(count)).cast("int")
+
+    def numbers(count: str):
+        return F.sequence(F.lit(0), (F.col(count) - 1).cast("int"))
+
+    def tasks(shingles):
+        return F.ceil(F.sum(shingles) / task_shingles)
+
+    extents = members.groupBy(F.col("region").alias("of")).agg(F.min("set_id").alias("pivot"), tasks(F.col("n_shingles")).alias("chunks"))
+    spread = members.join(extents, F.col("of") == F.col("region")).withColumn("block", F.lit(0))
+    chunk = F.when(F.col("set_id") == F.col("pivot"), numbers("chunks")).otherwise(F.array(dealt("chunks")))
+    first = stored(compared(spread.withColumn("chunk", F.explode(chunk))), "joined-chunks")
+
+    # What is apart from the pivot may have links to other chunks, and so may all that is not too near the pivot.
+    several = spread.where("chunks > 1 AND set_id != pivot").select(F.col("set_id").alias("member"), "shown_id", "n_shingles")
+    nearest = first.where("apart").groupBy(F.col("region").alias("of")).agg((F.min("away") - (1 - percent / 100) - 1e-9).alias("window"))
+    left = stored(
+        first.join(several, F.col("member") == F.col("set_id"))
+        .join(nearest, F.col("of") == F.col("region"))
+        .where("away >= window")
+        .select("region", "set_id", "shown_id", "n_shingles", "apart"),
+        "links-left",
+    )
+    sizes = left.groupBy(F.col("region").alias("of")).agg(
+        tasks(F.col("n_shingles")).alias("chunks"), tasks(F.when(F.col("apart"), F.col("n_shingles"))).alias("blocks")
+    )
+    left = left.join(sizes, F.col("of") == F.col("region")).withColumn("pivot", F.lit(None).cast("bigint"))
+    everywhere = left.withColumn("chunk", dealt("chunks")).withColumn("block", F.explode(numbers("blocks")))
+    asking = left.where("apart").withColumn("block", dealt("blocks")).withColumn("chunk", F.explode(numbers("chunks")))
+    second = compared(everywhere.unionByName(asking))
+    return first.union(second).where("root != set_id").select(F.col("root").alias("a"), F.col("set_id").alias("b"))
+
+
+def near_duplicates(
+    documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, task_shingles: int = TASK_SHINGLES
+) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Two documents are linked when their sets of ``words``-word shingles share
     at least ``percent`` percent of their union; a component is what links
     connect, named by its smallest id. Texts with fewer words count as one
     shingle. Missing texts and texts without words are linked with nothing.
+    ``task_shingles`` is about how many shingles one task compares at a time;
+    results do not depend on it.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     rows = documents.select("doc_id", "text")
@@ -213,35 +262,23 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in in_pieces(batches):
             sets = [s for s in shingle_sets(list(batch["text"]), words) if len(s)]
-            parts = [part_signatures(s, percent) for s in sets]
-            if parts:
-                names = np.repeat(np.array([set_id(s) for s in sets], np.int64), [len(p) for p in parts])
-                yield pd.DataFrame({"part": np.concatenate(parts).view(np.int64), "set_id": names})
-
-    def unfold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in in_pieces(batches):
-            shingles = [s.tobytes() for s in shingle_sets(list(batch["text"]), words)]
-            yield pd.DataFrame({"region": batch["region"], "set_id": batch["set_id"], "shingles": shingles})
+            if sets:
+                names = np.array([set_id(s) for s in sets], np.int64)
+                bands = band_signatures(sets, percent)
+                yield pd.DataFrame({"band": bands.ravel().view(np.int64), "set_id": np.tile(names, len(bands))})
 
     sets = stored(rows.mapInPandas(describe, f"doc_id {kind}, n_shingles bigint, set_id bigint"), "shingle-sets")
-    in_part = Window.partitionBy("part").orderBy("set_id")
-    agreeing = rows.mapInPandas(cut, "part bigint, set_id bigint").select("set_id", F.first("set_id").over(in_part).alias("first"))
+    in_band = Window.partitionBy("band").orderBy("set_id")
+    agreeing = rows.mapInPandas(cut, "band bigint, set_id bigint").select("set_id", F.first("set_id").over(in_band).alias("first"))
     regions = connected(agreeing.where("first != set_id").select(F.col("first").alias("a"), F.col("set_id").alias("b")))
 
-    shown = (
+    members = stored(
         sets.join(regions, F.col("node") == F.col("set_id"))
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("shown_id"), F.first("root").alias("region"))
-    )
-    joined = (
-        rows.join(shown, F.col("shown_id") == F.col("doc_id"))
-        .dropDuplicates(["set_id"])
-        .select("region", "set_id", "text")
-        .mapInPandas(unfold, "region bigint, set_id bigint, shingles binary")
-        .groupBy("region")
-        .applyInPandas(join_regions(percent), "set_id bigint, root bigint")
-        .select(F.col("set_id").alias("joined_id"), "root")
+        .agg(F.min("doc_id").alias("shown_id"), F.first("root").alias("region"), F.first("n_shingles").alias("n_shingles")),
+        "region-members",
     )
+    joined = connected(join_regions(rows, members, words, percent, task_shingles)).select(F.col("node").alias("joined_id"), "root")
     placed = stored(
         sets.join(joined, F.col("joined_id") == F.col("set_id"), "left").select(
             "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root")
