@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tillroll.llm.near_duplicates import Region, band_signatures, keep_one_of_each, near_duplicates
+from tillroll.llm.near_duplicates import Region, band_rows, band_signatures, connected, keep_one_of_each, near_duplicates
 
 
 def shingles(text, size):
@@ -99,3 +99,32 @@ def test_one_of_each_stays_and_columns_are_kept(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {1, 7, 8, None}
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_band_rows_connect_sets_that_agree_on_a_band():
+    rng = np.random.default_rng(11)
+    names = rng.permutation(60).astype(np.int64) - 20
+    bands = rng.integers(0, 400, (5, 60)).astype(np.uint64)
+    rows = band_rows(names, bands)
+
+    def groups(pairs):
+        root = {name: name for name in names.tolist()}
+        for a, b in pairs:
+            low, high = sorted((root[a], root[b]))
+            root = {name: low if at == high else at for name, at in root.items()}
+        return root
+
+    expected = [(a, b) for i, a in enumerate(names.tolist()) for j, b in enumerate(names.tolist()) if np.isin(bands[:, i], bands[:, j]).any()]
+    linked = rows[rows["linked"]]
+    assert groups(zip(linked["key"], linked["set_id"], strict=True)) == groups(expected)
+    smallest = rows[~rows["linked"]].set_index("key")["set_id"].to_dict()
+    assert smallest == {int(v): int(names[(bands == v).any(axis=0)].min()) for v in np.unique(bands)}
+
+
+def test_connected_finds_the_smallest_node_of_chains_rings_and_stars(spark):
+    chain = random.Random(5).sample(range(100, 200), 30)
+    pairs = [*zip(chain, chain[1:]), (7, 7), (9, 8), (8, 9), (9, 8), (1, 2), (2, 3), (3, 1), *[(50, n) for n in range(51, 80)], (79, 40)]
+    found = {r.node: r.root for r in connected(spark.createDataFrame(pairs, "a bigint, b bigint")).collect()}
+    star = dict.fromkeys([40, *range(50, 80)], 40)
+    assert found == dict.fromkeys(chain, min(chain)) | {8: 8, 9: 8, 1: 1, 2: 1, 3: 1} | star
+    assert not connected(spark.createDataFrame([], "a bigint, b bigint")).count()

@@ -67,6 +67,31 @@ def band_signatures(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return found
 
 
+def band_rows(names: np.ndarray, bands: np.ndarray) -> pd.DataFrame:
+    """What a piece of the corpus says about its bands, given ``names`` of distinct sets and their signatures.
+
+    Per signature there is one row with the smallest set that has it, so a large
+    group of near copies sends few rows on. Rows that are ``linked`` connect the
+    piece's own sets: each to the smallest set it agrees with on any band, and
+    that one to the smallest sets of the other bands.
+    """
+    order = np.argsort(names)
+    names, count = names[order], len(bands)
+    values, place, back = np.unique(bands[:, order].T.ravel(), return_index=True, return_inverse=True)
+    smallest = place // count
+    firsts = smallest[back].reshape(len(names), count)
+    parents = np.repeat(firsts.min(axis=1), count + 1)
+    a, b = np.divmod(np.unique(parents * len(names) + np.column_stack((np.arange(len(names)), firsts)).ravel()), len(names))
+    a, b = a[a != b], b[a != b]
+    return pd.DataFrame(
+        {
+            "linked": np.repeat([False, True], [len(values), len(a)]),
+            "key": np.concatenate((values.view(np.int64), names[a])),
+            "set_id": np.concatenate((names[smallest], names[b])),
+        }
+    )
+
+
 def set_id(shingles: np.ndarray) -> int | None:
     """A 64-bit name for a set; None for the empty set."""
     return int(mix(np.add.reduce(mix(shingles), keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0]) if len(shingles) else None
@@ -75,24 +100,33 @@ def set_id(shingles: np.ndarray) -> int | None:
 def connected(links: DataFrame) -> DataFrame:
     """Per ``node`` of the undirected ``links`` (``a``, ``b``), the smallest node it is connected to as ``root``.
 
-    Every step takes the smallest root among a node's neighbours and then the
-    root of that root, which halves the distance left. Each step is stored, so
-    the plan does not grow.
+    Every round gives each node the place of its smallest neighbour and keeps
+    the links between different places only. Nodes are hashes, so their order
+    is random and each round leaves a fraction of them; a large group around
+    one node is done after the first. Each round is stored, so the plan does
+    not grow. Links from a node to itself do not count.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    roots = stored(both.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("root")), "roots")
-    while True:
-        near = both.join(roots, both["b"] == roots["node"]).select(both["a"].alias("node"), "root")
-        best = near.union(roots.select("node", "root")).groupBy("node").agg(F.min("root").alias("root"))
-        over = roots.select(F.col("node").alias("via"), F.col("root").alias("next"))
-        jumped = stored(
-            best.join(over, F.col("via") == F.col("root")).select("node", F.least("root", "next").alias("root")), "roots"
+
+    def between_places(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        return stored(pairs.distinct(), "links")
+
+    def place(column: str) -> DataFrame:
+        return rounds[-1].select(F.col("node").alias(f"node_{column}"), F.col("root").alias(f"root_{column}"))
+
+    rounds, left = [], between_places(links)
+    while not rounds or left.limit(1).count():
+        ends = F.array(*[F.struct(F.col(end).alias("node"), F.col("a").alias("near")) for end in ("a", "b")])
+        rounds.append(stored(left.select(F.inline(ends)).groupBy("node").agg(F.min("near").alias("root")), "roots"))
+        placed = left.join(place("a"), F.col("a") == F.col("node_a")).join(place("b"), F.col("b") == F.col("node_b"))
+        left = between_places(placed.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    roots = rounds.pop()
+    for before in reversed(rounds):
+        after = roots.select(F.col("node").alias("via"), F.col("root").alias("last"))
+        roots = stored(
+            before.join(after, F.col("via") == F.col("root"), "left").select("node", F.coalesce("last", "root").alias("root")), "roots"
         )
-        before = roots.select(F.col("node").alias("old_node"), F.col("root").alias("old_root"))
-        changed = jumped.join(before, F.col("old_node") == F.col("node")).where("root != old_root").limit(1).count()
-        roots = jumped
-        if not changed:
-            return roots
+    return roots
 
 
 class Region:
@@ -192,7 +226,7 @@ def join_regions(rows: DataFrame, members: DataFrame, words: int, percent: int,
 
     def compared(placed: DataFrame) -> DataFrame:
         return (
-            rows.join(placed, F.col("shown_id") == F.col("doc_id"))
+            rows.join(placed.hint("merge"), F.col("shown_id") == F.col("doc_id"))  # both sides grow with the corpus
             .select("region", "block", "chunk", "pivot", "set_id", "text")
             .mapInPandas(unfold, "region bigint, block int, chunk int, pivot bigint, set_id bigint, shingles binary")
             .groupBy("region", "block", "chunk")
@@ -261,16 +295,16 @@ def near_duplicates(
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in in_pieces(batches):
-            sets = [s for s in shingle_sets(list(batch["text"]), words) if len(s)]
+            sets = {set_id(s): s for s in shingle_sets(list(batch["text"]), words) if len(s)}
             if sets:
-                names = np.array([set_id(s) for s in sets], np.int64)
-                bands = band_signatures(sets, percent)
-                yield pd.DataFrame({"band": bands.ravel().view(np.int64), "set_id": np.tile(names, len(bands))})
+                yield band_rows(np.array(list(sets), np.int64), band_signatures(list(sets.values()), percent))
 
     sets = stored(rows.mapInPandas(describe, f"doc_id {kind}, n_shingles bigint, set_id bigint"), "shingle-sets")
-    in_band = Window.partitionBy("band").orderBy("set_id")
-    agreeing = rows.mapInPandas(cut, "band bigint, set_id bigint").select("set_id", F.first("set_id").over(in_band).alias("first"))
-    regions = connected(agreeing.where("first != set_id").select(F.col("first").alias("a"), F.col("set_id").alias("b")))
+    agreeing = stored(rows.mapInPandas(cut, "linked boolean, key bigint, set_id bigint"), "bands")
+    in_band = Window.partitionBy("key").orderBy("set_id")
+    between = agreeing.where("NOT linked").select(F.first("set_id").over(in_band).alias("a"), F.col("set_id").alias("b"))
+    within = agreeing.where("linked").select(F.col("key").alias("a"), F.col("set_id").alias("b"))
+    regions = connected(between.union(within))
 
     members = stored(
         sets.join(regions, F.col("node") == F.col("set_id"))
