@@ -210,6 +210,10 @@ def join_chunks(percent: int):
     return join
 
 
+def linked_sets(found: DataFrame) -> DataFrame:
+    return found.where("root != set_id").select(F.col("root").alias("a"), F.col("set_id").alias("b"))
+
+
 def join_regions(rows: DataFrame, members: DataFrame, words: int, percent: int, task_shingles: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all similar sets of every region.
 
@@ -257,6 +261,9 @@ def join_regions(rows: DataFrame, members: DataFrame, words: int, percent: int,
         .select("region", "set_id", "shown_id", "n_shingles", "apart"),
         "links-left",
     )
+    found = first.select("root", "set_id")
+    if left.isEmpty():
+        return linked_sets(found)
     sizes = left.groupBy(F.col("region").alias("of")).agg(
         tasks(F.col("n_shingles")).alias("chunks"), tasks(F.when(F.col("apart"), F.col("n_shingles"))).alias("blocks")
     )
@@ -264,7 +271,7 @@ def join_regions(rows: DataFrame, members: DataFrame, words: int, percent: int,
     everywhere = left.withColumn("chunk", dealt("chunks")).withColumn("block", F.explode(numbers("blocks")))
     asking = left.where("apart").withColumn("block", dealt("blocks")).withColumn("chunk", F.explode(numbers("chunks")))
     second = compared(everywhere.unionByName(asking))
-    return first.union(second).where("root != set_id").select(F.col("root").alias("a"), F.col("set_id").alias("b"))
+    return linked_sets(found.union(second.select("root", "set_id")))
 
 
 def near_duplicates(
