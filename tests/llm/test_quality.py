@@ -48,6 +48,31 @@ def test_outliers_go_and_ordinary_documents_stay(spark):
     assert kept == {i for i in range(1200) if i not in junk}
 
 
+@pytest.mark.parametrize("kind", ["symbols", "equal lines", "repeated passages"])
+def test_every_kind_of_junk_is_an_outlier(spark, kind):
+    rng = random.Random(kind)
+
+    def junk():  # made up for this test; it passes the base rules
+        words = prose(rng, 800).split()
+        if kind == "symbols":
+            return " | ".join(words[:60])
+        if kind == "equal lines":
+            return "\n".join(f"{' '.join(words[i : i + 9])}\nreply" for i in range(0, 360, 9))
+        return " ".join(words + words[:80])
+
+    rows = [(i, junk() if i % 12 == 0 else prose(rng, rng.randrange(12, 900)), "en", "s") for i in range(600)]
+    found = judge_documents(documents(spark, rows)).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if not r.kept} == {i for i in range(600) if i % 12 == 0}
+
+
+def test_short_texts_may_hold_a_symbol_or_an_equal_line(spark):
+    rng = random.Random(12)
+    extra = ["", " 5%", "\nyes\nyes", " $5 & more"]
+    rows = [(i, prose(rng, 12 if i % 10 == 0 else 200) + (extra[i // 10 % 4] if i % 10 == 0 else ""), "en", "s") for i in range(600)]
+    assert all(r.kept for r in judge_documents(documents(spark, rows)).collect())
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(i % 5 or None, text, None, "s" if i % 2 else None) for i, text in enumerate(ODD_TEXTS)]
     docs = documents(spark, rows).withColumn("kept", F.lit(0)).withColumn("distance", F.lit("mine")).withColumn("row", F.lit(1))

@@ -32,13 +32,15 @@ FALSE_REJECTS = 1e-6
 # Smaller groups are judged against the documents of all small groups together.
 MIN_GROUP = 100
 
-# Transformed statistics and the spread that ordinary prose of any length may
-# show in each; no group's covariance is taken to be tighter than this.
+# Transformed statistics and the least spread that is assumed between good
+# documents. Often none of a group's core has a symbol or a repeat, and the
+# estimated covariance alone would reject the first one. Word lengths and
+# symbols spread this much by chance in texts of ``MIN_WORDS`` words.
 TOLERANCES = {
-    "word_length": 0.15,
-    "symbol_share": 0.1,
-    "repeat_share": 0.12,
-    "duplicate_line_share": 0.25,
+    "word_length": 0.1,
+    "symbol_share": 0.05,
+    "repeat_share": 0.05,
+    "duplicate_line_share": 0.1,
 }
 
 
@@ -133,6 +135,20 @@ def statistic_vector() -> dict[str, Column]:
     }
 
 
+def least_variances() -> list[Column]:
+    """The least variance of each statistic for a document of this length, in the order of ``TOLERANCES``.
+
+    The square root of a count varies by a quarter through chance, whatever
+    its mean. One window that occurs twice counts as twice its words. So a
+    short text may hold a repeat that is no chance in a long one's share.
+    """
+    chance = {
+        "repeat_share": 2 * WINDOW_WORDS / (4 * (F.col("n_words") + 10)),
+        "duplicate_line_share": 1 / (4 * (F.col("n_lines") + 10)),
+    }
+    return [F.greatest(F.lit(least**2), chance.get(name, F.lit(0.0))) for name, least in TOLERANCES.items()]
+
+
 def chi_squared_share(x: float, dimensions: int) -> float:
     """The share of a chi-squared distribution below ``x`` (series of the lower incomplete gamma function)."""
     a, x = dimensions / 2, x / 2
@@ -154,20 +170,19 @@ def chi_squared_quantile(share: float, dimensions: int) -> float:
 
 
 def squared_distances(rows: DataFrame, names: list[str], estimates: DataFrame) -> DataFrame:
-    """``rows`` with ``distance``, its squared Mahalanobis distance under its group's centre and covariance.
+    """``rows`` with ``distance``, the squared Mahalanobis distance under the group's centre and covariance.
 
-    The covariance is factored once per group (Cholesky), and each document's
-    vector is solved against the factor.
+    The least variances for the document's length are added to the covariance,
+    which is then factored (Cholesky) to solve the document's vector.
     """
     size = range(len(names))
-    factored = estimates
+    solved = rows.join(estimates, rows["group"] == F.col("of_group"))
+    for i, least in enumerate(least_variances()):
+        solved = solved.withColumn(f"cov_{i}_{i}", F.col(f"cov_{i}_{i}") + least)
     for i in size:
         for j in range(i + 1):
             rest = F.col(f"cov_{i}_{j}") - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
-            factored = factored.withColumn(f"l_{i}_{j}", F.sqrt(rest) if i == j else rest / F.col(f"l_{j}_{j}"))
-    factors = [f"l_{i}_{j}" for i in size for j in range(i + 1)]
-    solved = rows.join(factored.select("of_group", *[f"mean_{i}" for i in size], *factors), rows["group"] == F.col("of_group"))
-    for i in size:
+            solved = solved.withColumn(f"l_{i}_{j}", F.sqrt(rest) if i == j else rest / F.col(f"l_{j}_{j}"))
         rest = F.col(names[i]) - F.col(f"mean_{i}") - sum((F.col(f"l_{i}_{k}") * F.col(f"y_{k}") for k in range(i)), F.lit(0.0))
         solved = solved.withColumn(f"y_{i}", rest / F.col(f"l_{i}_{i}"))
     distance = sum((F.col(f"y_{i}") * F.col(f"y_{i}") for i in size), F.lit(0.0))
@@ -175,21 +190,11 @@ def squared_distances(rows: DataFrame, names: list[str], estimates: DataFrame) -
 
 
 def estimate(core: DataFrame, names: list[str], inflate: float) -> DataFrame:
-    """Per group, the centre and the covariance of ``core``, no tighter than the tolerances."""
+    """Per group, the centre and the covariance of ``core``."""
     size = range(len(names))
-    sums = core.groupBy(F.col("group").alias("of_group")).agg(
+    return core.groupBy(F.col("group").alias("of_group")).agg(
         *[F.avg(name).alias(f"mean_{i}") for i, name in enumerate(names)],
-        *[F.covar_pop(names[i], names[j]).alias(f"raw_{i}_{j}") for i in size for j in range(i + 1)],
-    )
-    floor = [TOLERANCES[name] ** 2 for name in names]
-    return sums.select(
-        "of_group",
-        *[f"mean_{i}" for i in size],
-        *[
-            (F.col(f"raw_{i}_{j}") * inflate + (floor[i] if i == j else 0.0)).alias(f"cov_{i}_{j}")
-            for i in size
-            for j in range(i + 1)
-        ],
+        *[(F.covar_pop(names[i], names[j]) * inflate).alias(f"cov_{i}_{j}") for i in size for j in range(i + 1)],
     )
 
 
@@ -214,14 +219,7 @@ def outlier_distances(statistics: DataFrame, steps: int = CONCENTRATION_STEPS, m
     medians = rows.groupBy(F.col("group").alias("of_group")).agg(
         *[F.percentile_approx(name, 0.5).alias(f"mean_{i}") for i, name in enumerate(names)]
     )
-    start = medians.select(
-        "*",
-        *[
-            F.lit(TOLERANCES[names[i]] ** 2 if i == j else 0.0).alias(f"cov_{i}_{j}")
-            for i in range(len(names))
-            for j in range(i + 1)
-        ],
-    )
+    start = medians.select("*", *[F.lit(0.0).alias(f"cov_{i}_{j}") for i in range(len(names)) for j in range(i + 1)])
     inflate = CORE_SHARE / chi_squared_share(chi_squared_quantile(CORE_SHARE, len(names)), len(names) + 2)
     placed = squared_distances(rows, names, start)
     for _ in range(steps):
