@@ -73,6 +73,27 @@ def test_short_texts_may_hold_a_symbol_or_an_equal_line(spark):
     assert all(r.kept for r in judge_documents(documents(spark, rows)).collect())
 
 
+def test_small_sources_are_judged_within_their_language(spark):
+    rng = random.Random(13)
+    # All texts are made up for this test: runs of characters without blanks, and symbols as junk.
+    rare = [" ".join("".join(rng.choices("あいうえおかきくけこ", k=rng.randrange(20, 30))) for _ in range(20)) for _ in range(60)]
+    rows = [(i, text, "ja", "small") for i, text in enumerate(rare)]
+    rows += [(100 + i, prose(rng, 200), "en", f"s{i % 9}") for i in range(450)]
+    rows += [(1000 + i, " | ".join(prose(rng, 60).split()), "en", "s1") for i in range(5)]
+    found = {r.doc_id: r for r in judge_documents(documents(spark, rows)).collect()}
+    assert len(found) == len(rows)
+    assert {i for i, r in found.items() if not r.kept} == set(range(1000, 1005))
+    assert {i for i, r in found.items() if r.distance is None} == set(range(60))
+
+
+def test_a_small_source_borrows_the_estimate_of_a_large_one(spark):
+    rng = random.Random(14)
+    rows = [(i, prose(rng, 200), "en", "large" if i < 150 else "small") for i in range(170)]
+    rows += [(200, " | ".join(prose(rng, 60).split()), "en", "small")]  # junk made up for this test
+    found = judge_documents(documents(spark, rows)).collect()
+    assert len(found) == len(rows) and [r.doc_id for r in found if not r.kept] == [200]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(i % 5 or None, text, None, "s" if i % 2 else None) for i, text in enumerate(ODD_TEXTS)]
     docs = documents(spark, rows).withColumn("kept", F.lit(0)).withColumn("distance", F.lit("mine")).withColumn("row", F.lit(1))

@@ -7,6 +7,10 @@ together, so junk cannot hide by stretching the estimate. Documents whose
 Mahalanobis distance from that centre is beyond a chi-squared quantile are
 rejected.
 
+A source with few documents in a language is judged by the estimate for the
+language over all sources. A language that has few documents altogether gives
+no estimate; its documents need to pass the base rules only.
+
 All of it is built from Spark expressions. The texts are read once, into a
 small table of statistics; the estimation steps are sums per group over that
 table, with map-side partial sums.
@@ -29,7 +33,7 @@ WINDOW_WORDS = 5
 CORE_SHARE = 0.75
 CONCENTRATION_STEPS = 3
 FALSE_REJECTS = 1e-6
-# Smaller groups are judged against the documents of all small groups together.
+# The fewest documents that give an estimate.
 MIN_GROUP = 100
 
 # Transformed statistics and the least spread that is assumed between good
@@ -198,23 +202,45 @@ def estimate(core: DataFrame, names: list[str], inflate: float) -> DataFrame:
     )
 
 
+def estimate_groups(statistics: DataFrame, min_group: int) -> DataFrame:
+    """Per ``of_lang`` and ``of_source``: the ``groups`` whose estimates its documents enter, as structs.
+
+    ``judges`` marks the one group that judges them: their language and source
+    where these have ``min_group`` documents, or else their language over all
+    sources. It is missing where the language has fewer.
+    """
+    by_source = statistics.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("members"))
+    by_lang = by_source.groupBy(F.col("lang").alias("whole_lang")).agg(
+        F.sum("members").alias("lang_members"), F.min("members").alias("fewest")
+    )
+    enough = F.col("members") >= min_group
+    own = F.struct(F.xxhash64(F.lit(1), F.col("lang").isNull(), "lang", F.col("source").isNull(), "source").alias("group"), F.lit(True).alias("judges"))
+    whole = F.struct(F.xxhash64(F.lit(2), F.col("lang").isNull(), "lang").alias("group"), (~enough).alias("judges"))
+    asked = (F.col("fewest") < min_group) & (F.col("lang_members") >= min_group)
+    return by_source.join(by_lang, F.col("whole_lang").eqNullSafe(F.col("lang"))).select(
+        F.col("lang").alias("of_lang"),
+        F.col("source").alias("of_source"),
+        F.array_compact(F.array(F.when(enough, own), F.when(asked, whole))).alias("groups"),
+    )
+
+
 def outlier_distances(statistics: DataFrame, steps: int = CONCENTRATION_STEPS, min_group: int = MIN_GROUP) -> DataFrame:
     """``statistics`` with ``distance``, the squared robust distance within its language and source.
 
-    The first core is the part of each group nearest to its medians; every
-    step re-estimates from the ``CORE_SHARE`` of documents nearest to the last
+    Sources with fewer than ``min_group`` documents in a language are measured
+    within the language; ``distance`` is NULL where that has fewer, too. The
+    first core is the part of each group nearest to its medians; every step
+    re-estimates from the ``CORE_SHARE`` of documents nearest to the last
     estimate, which never raises the covariance determinant.
     """
     vector = statistic_vector()
     names = list(vector)
-    groups = statistics.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("members")).select(
-        F.col("lang").alias("of_lang"),
-        F.col("source").alias("of_source"),
-        F.when(F.col("members") >= min_group, F.xxhash64(F.lit(1), F.col("lang").isNull(), "lang", "source")).otherwise(0).alias("group"),
+    grouped = statistics.join(
+        estimate_groups(statistics, min_group),
+        F.col("of_lang").eqNullSafe(F.col("lang")) & F.col("of_source").eqNullSafe(F.col("source")),
     )
-    rows = statistics.join(
-        groups, F.col("of_lang").eqNullSafe(F.col("lang")) & F.col("of_source").eqNullSafe(F.col("source"))
-    ).select(*statistics.columns, "group", *[value.alias(name) for name, value in vector.items()])
+    alone = grouped.where(~F.exists("groups", lambda g: g["judges"])).select(*statistics.columns, F.lit(None).cast("double").alias("distance"))
+    rows = grouped.select(*statistics.columns, F.inline("groups"), *[value.alias(name) for name, value in vector.items()])
 
     medians = rows.groupBy(F.col("group").alias("of_group")).agg(
         *[F.percentile_approx(name, 0.5).alias(f"mean_{i}") for i, name in enumerate(names)]
@@ -227,22 +253,24 @@ def outlier_distances(statistics: DataFrame, steps: int = CONCENTRATION_STEPS, m
         core = placed.join(edge, F.col("edge_group") == F.col("group")).where("distance <= edge")
         estimates = stored(estimate(core, names, inflate), "quality-estimates")
         placed = squared_distances(rows, names, estimates)
-    return placed.select(*statistics.columns, "distance")
+    return placed.where("judges").select(*statistics.columns, "distance").unionByName(alone)
 
 
 def judge_documents(documents: DataFrame, false_rejects: float = FALSE_REJECTS) -> DataFrame:
     """Per document: its id, language, source and counts, ``base_failed``, ``distance`` and ``kept``.
 
-    Documents that fail a base rule take no part in the estimates. A missing
-    language or source is a group like any other. Rows that repeat a document
-    are judged alike, and an empty table gives an empty table.
+    Documents that fail a base rule take no part in the estimates. Those of a
+    language with too few documents for an estimate have no ``distance`` and
+    are kept if they pass the base rules. A missing language or
+    source is a group like any other. Rows that repeat a document are judged
+    alike, and an empty table gives an empty table.
     """
     counts = stored(text_statistics(documents, "doc_id", "lang", "source"), "quality-statistics")
     counts = counts.withColumn("base_failed", base_failed())
     cutoff = chi_squared_quantile(1 - false_rejects, len(TOLERANCES))
     passed = outlier_distances(counts.where(~F.col("base_failed")))
     failed = counts.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
-    return passed.unionByName(failed).withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= cutoff))
+    return passed.unionByName(failed).withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True)))
 
 
 def keep_good_documents(documents: DataFrame, **options) -> DataFrame:
