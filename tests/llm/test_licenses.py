@@ -22,6 +22,39 @@ def test_the_more_specific_rule_wins():
     assert labels("see https://opensource.org/licenses/MIT") == ["mit"]
 
 
+def test_notices_are_found_wherever_they_are_wrapped():
+    notices = {
+        "GNU General Public License version 3": "gpl-3",
+        "GNU Free Documentation License": "gfdl",
+        "Creative Commons Attribution": "cc-by",
+        "Common Development and Distribution License": "cddl",
+        "Common Public License": "cpl-1",
+        "European Union Public Licence": "eupl-1.2",
+        "Business Source License": "busl-1.1",
+        "Server Side Public License": "sspl-1",
+        "Universal Permissive License": "upl-1",
+        "Open Data Commons Attribution License": "odc-by-1",
+        "Public Domain Dedication and License": "pddl-1",
+        "Open Government Licence": "ogl-3",
+        "released into the public domain": "public-domain",
+        "All rights reserved": "all-rights-reserved",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee": "isc",
+        "This software is provided 'as is', without any express or implied warranty. In no event will the authors": "zlib",
+        "CC BY 4.0": "cc-by",
+    }
+    for notice, label in notices.items():
+        assert labels(notice) == [label]
+        for blank in re.finditer(" ", notice):
+            assert labels(f"{notice[: blank.start()]}\n * {notice[blank.end() :]}") == [label]
+        assert labels(notice.replace(" ", "\n# ")) == [label]
+
+
+def test_plain_attribution_needs_a_version():
+    assert labels("Text: CC-BY-2.5") == labels("SPDX-License-Identifier: CC-BY-4.0") == ["cc-by"]
+    assert labels("send it cc by mail") == labels("cc by 3 people") == []
+
+
 def test_ordinary_words_are_no_licenses():
     for text in ("Er kam mit dem Boot.", "an elastic apache boost", "the public domain name", "permit licenses", "gplx xgpl"):
         assert labels(text) == []

@@ -1,7 +1,7 @@
 """License mentions in texts, through ordered signature rules.
 
 A rule is a pattern over words with a label, a score and a priority. Rules
-are tried only where a text holds all of a rule's keywords, so most texts
+are tried only where a text holds every word of a rule's keywords, so most texts
 cost a few substring searches. Detections are then resolved in priority
 order: one that lies inside a detection already accepted is suppressed, which
 keeps "GNU Lesser General Public License" from also counting as a GPL.
@@ -103,6 +103,7 @@ LICENSES = [
     ("cc-by-nc", "commercial", "cc by nc", r"creative commons attribution non ?commercial"),
     ("cc-by-nd", "deriv", "cc by nd", r"creative commons attribution no ?deriv(ative)?s"),
     ("cc-by-sa", "alike", "cc by sa", r"creative commons attribution share ?alike"),
+    ("cc-by", "cc by", "cc by 4 0", r"cc by ([1-4] 0|2 5)"),
     ("cc-by", "creative commons", "cc by", r"creative commons attribution"),
     ("cc-by-nc-nd", "nc", "cc by nc nd 4 0", r"cc by nc nd( [1-4] [05])?"),
     ("cc-by-nc-sa", "nc", "cc by nc sa 4 0", r"cc by nc sa( [1-4] [05])?"),
@@ -161,21 +162,26 @@ def signature_rules() -> list[Rule]:
         (1.0, "spdx", lambda spdx, name: rf"spdx license identifier {spdx}( only| or later)?"),
         (0.95, None, None),
         (0.9, "under", lambda spdx, name: rf"{GRANT}({name})"),
-        (0.85, "://", lambda spdx, name: rf"https? (www )?(opensource org|spdx org|choosealicense com) licenses? {spdx}( 0)?( html)?"),
+        (0.85, "http", lambda spdx, name: rf"https? (www )?(opensource org|spdx org|choosealicense com) licenses? {spdx}( 0)?( html)?"),
         (0.7, "", lambda spdx, name: name),
     ]
     rules = []
     for score, gate, form in forms:
         if form is None:
-            rules += [Rule(label, score, (word.encode(),), over_words(text)) for label, word, text in NOTICES]
+            rules += [Rule(label, score, single_words(keyword), over_words(text)) for label, keyword, text in NOTICES]
             continue
         for label, word, spdx, name in LICENSES:
             # Identifiers need not hold the keyword of the long name.
-            keywords = (gate,) if gate in ("spdx", "://") else (gate, word)
-            rules.append(Rule(label, score, tuple(k.encode() for k in keywords if k), over_words(form(spdx, name))))
+            keywords = (gate,) if gate in ("spdx", "http") else (gate, word)
+            rules.append(Rule(label, score, single_words(*keywords), over_words(form(spdx, name))))
     return rules
 
 
+def single_words(*keywords: str) -> tuple[bytes, ...]:
+    """The words of ``keywords``; any separators may stand between them in a text."""
+    return tuple(word.encode() for keyword in keywords for word in keyword.split())
+
+
 def phrase_pattern(phrase: str) -> re.Pattern:
     """Finds every place where the words of ``phrase`` stand one after the other, overlaps included."""
     return re.compile(rb"(?=%s)" % over_words(re.escape(phrase).replace("\\ ", " ")).pattern)
