@@ -60,6 +60,14 @@ def test_salvage_goes_on_after_damage():
     assert sum(r["length"] for r in found) == len(archive)
 
 
+def test_a_page_with_a_very_long_url_comes_back():
+    url = "data:text/html," + "a" * 100_000
+    record = page_record(1, url, b"page", None, "2020-01-01T00:00:00Z")
+    for archive in (record, zero_ended(record)):
+        (found,) = salvage(archive)
+        assert (found["target_uri"], found["payload"]) == (url, b"page")
+
+
 def test_members_end_in_zero_and_stay_valid():
     for size in (0, 10, (1 << 24) + 5):
         packed = zero_ended(b"a" * size)

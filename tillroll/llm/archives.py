@@ -128,7 +128,7 @@ def whole(value) -> int | None:
     return None if pd.isna(value) else int(value)
 
 
-def unpack_member(data: memoryview, start: int) -> tuple[bytes, int] | None:
+def unpack_member(data: bytes, start: int) -> tuple[bytes, int] | None:
     """The content of the gzip member at ``start`` and where it ends; None if it is damaged."""
     unpack, parts, at = zlib.decompressobj(31), [], start
     try:
@@ -142,20 +142,19 @@ def unpack_member(data: memoryview, start: int) -> tuple[bytes, int] | None:
     return b"".join(parts), min(at, len(data)) - len(unpack.unused_data)
 
 
-def read_record(data: bytes | memoryview, start: int) -> tuple[dict, int] | None:
+def read_record(data: bytes, start: int) -> tuple[dict, int] | None:
     """The record at ``start`` and where it ends; None unless it is whole and its digest matches."""
-    head = bytes(data[start : start + PIECE])
-    if not VERSION.match(head) or (cut := head.find(BREAK)) < 0:
+    if not VERSION.match(data, start) or (cut := data.find(BREAK, start)) < 0:
         return None
-    fields = dict(line.split(": ", 1) for line in head[:cut].decode("utf-8", "replace").split("\r\n")[1:] if ": " in line)
+    fields = dict(line.split(": ", 1) for line in data[start:cut].decode("utf-8", "replace").split("\r\n")[1:] if ": " in line)
     length = fields.get("Content-Length", "")
     if not re.fullmatch("[0-9]+", length):
         return None
-    begin = start + cut + len(BREAK)
+    begin = cut + len(BREAK)
     end = begin + int(length)
-    if bytes(data[end : end + len(BREAK)]) != BREAK:
+    if data[end : end + len(BREAK)] != BREAK:
         return None
-    http, _, payload = bytes(data[begin:end]).partition(BREAK)
+    http, _, payload = data[begin:end].partition(BREAK)
     digest = fields.get("WARC-Payload-Digest", "").removeprefix("sha1:") or None
     kind = fields.get("WARC-Type")
     if kind == "revisit":
@@ -177,7 +176,7 @@ def read_record(data: bytes | memoryview, start: int) -> tuple[dict, int] | None
     return found, end + len(BREAK)
 
 
-def sound_at(data: memoryview, start: int) -> tuple[list[dict], int] | None:
+def sound_at(data: bytes, start: int) -> tuple[list[dict], int] | None:
     """The records of the gzip member or the plain record at ``start``, and where it ends."""
     if data[start : start + len(MEMBER)] != MEMBER:
         one = read_record(data, start)
@@ -202,14 +201,14 @@ def salvage(content: bytes) -> Iterator[dict]:
     Records and gaps carry ``offset`` and ``length`` in the file (records of
     one member share them); a gap has a ``problem`` and no other field.
     """
-    data, at, gap = memoryview(content), 0, None
+    at, gap = 0, None
     starts = re.compile(re.escape(MEMBER) + b"|" + VERSION.pattern)
-    while at < len(data):
-        found = sound_at(data, at)
+    while at < len(content):
+        found = sound_at(content, at)
         if found is None:
             gap = at if gap is None else gap
             later = starts.search(content, at + 1)
-            at = later.start() if later else len(data)
+            at = later.start() if later else len(content)
             continue
         if gap is not None:
             yield {"offset": gap, "length": at - gap, "problem": "unreadable"}
@@ -219,7 +218,7 @@ def salvage(content: bytes) -> Iterator[dict]:
             yield record | {"offset": at, "length": end - at}
         at = end
     if gap is not None:
-        yield {"offset": gap, "length": len(data) - gap, "problem": "unreadable"}
+        yield {"offset": gap, "length": len(content) - gap, "problem": "unreadable"}
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = False) -> DataFrame:
