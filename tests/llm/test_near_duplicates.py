@@ -101,6 +101,15 @@ def test_one_of_each_stays_and_columns_are_kept(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_repeated_and_missing_ids(spark):
+    rng = random.Random(10)
+    twice, unnamed, mixed = (prose(rng, 50) for _ in range(3))
+    rows = [(1, twice), (1, twice), (2, prose(rng, 50)), (None, unnamed), (None, unnamed), (None, unnamed + " more"), (None, mixed), (5, mixed)]
+    kept = keep_one_of_each(documents(spark, rows)).collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["1", "2", "5", "None"]
+    assert {r.text for r in kept if r.doc_id is None} <= {unnamed, unnamed + " more"}
+
+
 def test_band_rows_connect_sets_that_agree_on_a_band():
     rng = np.random.default_rng(11)
     names = rng.permutation(60).astype(np.int64) - 20

@@ -333,7 +333,17 @@ def near_duplicates(
 
 
 def keep_one_of_each(documents: DataFrame, **options) -> DataFrame:
-    """``documents`` with the smallest id of every component; the others go."""
-    extra = near_duplicates(documents, **options).where("component_id != doc_id").select(F.col("doc_id").alias("extra_id"))
-    rows = packed(documents, F.col("doc_id"))
-    return unpacked(rows.join(extra, F.col("extra_id") == F.col("doc_id"), "left_anti"), documents.columns)
+    """One row of ``documents`` for every component, that with the smallest id; the others go.
+
+    Rows are told apart by a key made here, so repeated and missing ids are no
+    obstacle. The rows are stored with it, as it would differ when made again.
+    """
+    rows = stored(packed(documents, F.monotonically_increasing_id().alias("row_key")), "keyed-documents")
+    found = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), F.col("row.text").alias("text")), **options)
+    placed = found.select(F.col("doc_id").alias("extra_key"), "component_id").join(
+        rows.select("row_key", F.col("row.doc_id").alias("doc_id")), F.col("row_key") == F.col("extra_key")
+    )
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "extra_key"))["extra_key"]
+    kept = placed.groupBy("component_id").agg(first.alias("kept_key")).select("kept_key")
+    extra = found.select(F.col("doc_id").alias("extra_key")).join(kept, F.col("kept_key") == F.col("extra_key"), "left_anti")
+    return unpacked(rows.join(extra, F.col("extra_key") == F.col("row_key"), "left_anti"), documents.columns)
