@@ -50,6 +50,16 @@ def test_scores_match_power_iteration(spark):
             assert found.get((kind, host), 0) == pytest.approx(scores.get(host, 0))
 
 
+def test_scores_reach_the_end_of_a_chain(spark):
+    hosts = [f"h{i}" for i in range(12)]
+    references = spark.createDataFrame([(a, b, 1) for a, b in zip(hosts, hosts[1:])], "source string, target string, times bigint")
+    seeds = spark.createDataFrame([("trust", "h0", 1), ("distrust", "h11", 1)], "kind string, host string, score bigint")
+    found = {(r.kind, r.host): r.score for r in spread_trust(references, seeds).collect()}
+    for i in range(12):
+        assert found["trust", f"h{i}"] == pytest.approx(0.15 * 0.85**i)
+        assert found["distrust", f"h{11 - i}"] == pytest.approx(0.15 * 0.85**i)
+
+
 def test_hosts_without_a_rule_follow_their_links(spark):
     pages = spark.createDataFrame(
         [

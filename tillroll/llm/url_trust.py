@@ -12,6 +12,8 @@ shuffled, so a host with a third of all pages costs no more than another.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 HOST_NAME = r"(?i)(?<![a-z0-9.@-])((?:[a-z0-9-]++\.)+[a-z]{2,})(?![a-z0-9-])"
 
 DAMPING = 0.85
-STEPS = 8
+# Scores are final when a step changes them by less than this in total; the seeds' scores add up to 1.
+TOLERANCE = 1e-6
 BLOCK_SHARE = 0.5
 
 
@@ -85,13 +88,17 @@ def shares(values: DataFrame, key: str, name: str) -> DataFrame:
     return values.join(totals, F.col("of_key") == F.col(key)).withColumn(name, F.col(name) / F.col("total")).drop("of_key", "total")
 
 
-def spread_trust(references: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
+def spread_trust(
+    references: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int | None = None, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Per ``kind`` and ``host``: the ``score`` that reaches it from ``seeds`` (``kind``, ``host``, ``score``).
 
     Kind ``trust`` follows references, ``distrust`` runs against them. Each
     step passes on ``damping`` of every score, in proportion to the number of
     references, and renews the seeds with the rest; a host without references
-    passes nothing on.
+    passes nothing on. Steps are repeated until one changes the scores of both
+    kinds by less than ``tolerance`` in total, or for ``steps`` steps if given.
+    What is left to come shrinks by ``damping`` each time, so this ends.
     """
     forward = references.select(
         F.lit("trust").alias("of"), F.col("source").alias("from"), F.col("target").alias("to"), F.col("times").cast("double").alias("flow")
@@ -104,12 +111,17 @@ def spread_trust(references: DataFrame, seeds: DataFrame, damping: float = DAMPI
     )
     seeds = stored(shares(seeds.withColumn("score", F.col("score").cast("double")), "kind", "score"), "host-seeds")
     scores = seeds
-    for _ in range(steps):
+    for _ in count() if steps is None else range(steps):
         passed = scores.join(flows, (F.col("of") == F.col("kind")) & (F.col("from") == F.col("host"))).select(
             "kind", F.col("to").alias("host"), (F.col("score") * F.col("flow") * damping).alias("score")
         )
         renewed = seeds.withColumn("score", F.col("score") * (1 - damping))
-        scores = stored(renewed.unionByName(passed).groupBy("kind", "host").agg(F.sum("score").alias("score")), "host-trust")
+        earlier = scores.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("earlier"))
+        summed = renewed.unionByName(passed).withColumn("earlier", F.lit(0.0)).unionByName(earlier).groupBy("kind", "host")
+        changed = stored(summed.agg(F.sum("score").alias("score"), F.sum("earlier").alias("earlier")), "host-trust")
+        scores = changed.select("kind", "host", "score")
+        if steps is None and (changed.agg(F.sum(F.abs(F.col("score") - F.col("earlier")))).first()[0] or 0.0) < tolerance:
+            break
     return scores
 
 
