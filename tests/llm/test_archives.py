@@ -60,6 +60,31 @@ def test_salvage_goes_on_after_damage():
     assert sum(r["length"] for r in found) == len(archive)
 
 
+def test_one_bad_record_costs_no_other_of_its_member():
+    # The damage below is made up for this test.
+    rng = random.Random(4)
+    pages = [bytes(rng.choices(range(256), k=9000)) for _ in range(20)]
+    records = [page_record(i, f"http://a.example/{i}", page, None, "2020-01-01T00:00:00Z") for i, page in enumerate(pages)]
+
+    def ids(archive):
+        found = list(salvage(archive))
+        return [None if "problem" in r else int(r["record_id"][10:-1]) for r in found]
+
+    wrong = [*records]
+    wrong[7] = wrong[7][:-9] + bytes([wrong[7][-9] ^ 1]) + wrong[7][-8:]
+    assert ids(zero_ended(b"".join(wrong)) + records[3]) == [*range(7), None, *range(8, 20), 3]
+
+    for level in (0, 6):  # stored and compressed
+        pack = zlib.compressobj(level, zlib.DEFLATED, 31)
+        member = pack.compress(b"".join(records)) + pack.flush()
+        cut = len(member) // 2
+        assert ids(member[:cut] + zero_ended(records[3])) == [*range(10 if level == 0 else 9), None, 3]
+        assert ids(member[:-4] + b"\1\1\1\1" + records[3]) == [*range(20), None, 3]
+        flipped = ids(member[:cut] + bytes([member[cut] ^ 64]) + member[cut + 1 :])
+        assert flipped[:9] == [*range(9)] and None in flipped
+        assert len(set(flipped) - {None}) == len([i for i in flipped if i is not None])
+
+
 def test_a_page_with_a_very_long_url_comes_back():
     url = "data:text/html," + "a" * 100_000
     record = page_record(1, url, b"page", None, "2020-01-01T00:00:00Z")

@@ -9,7 +9,9 @@ writes to, and only when their task has succeeded.
 Reading: each file is walked record by record. Where a member does not
 decompress, a header does not parse or a digest does not match, the reader
 looks for the next gzip member or version line that holds a sound record,
-goes on from there, and reports the bytes between as a gap.
+goes on from there, and reports the bytes between as a gap. The content of a
+member is searched in the same way, so one bad record costs no other; of a
+member that breaks off, the part before counts.
 """
 
 from __future__ import annotations
@@ -128,18 +130,27 @@ def whole(value) -> int | None:
     return None if pd.isna(value) else int(value)
 
 
-def unpack_member(data: bytes, start: int) -> tuple[bytes, int] | None:
-    """The content of the gzip member at ``start`` and where it ends; None if it is damaged."""
+def unpack_member(data: bytes, start: int) -> tuple[bytes, int, bool]:
+    """The content of the gzip member at ``start``, where it ends, and whether it is whole.
+
+    A damaged member has the content that comes before the first error and
+    ends there.
+    """
     unpack, parts, at = zlib.decompressobj(31), [], start
-    try:
-        while not unpack.eof:
-            if at >= len(data):
-                return None
+    while not unpack.eof and at < len(data):
+        before = unpack.copy()
+        try:
             parts.append(unpack.decompress(data[at : at + PIECE]))
-            at += PIECE
-    except zlib.error:
-        return None
-    return b"".join(parts), min(at, len(data)) - len(unpack.unused_data)
+        except zlib.error:
+            # The error holds back what its piece gave, so that piece is taken byte by byte.
+            try:
+                while True:
+                    parts.append(before.decompress(data[at : at + 1]))
+                    at += 1
+            except zlib.error:
+                return b"".join(parts), at + 1, False
+        at += PIECE
+    return b"".join(parts), min(at, len(data)) - len(unpack.unused_data), unpack.eof
 
 
 def read_record(data: bytes, start: int) -> tuple[dict, int] | None:
@@ -176,47 +187,60 @@ def read_record(data: bytes, start: int) -> tuple[dict, int] | None:
     return found, end + len(BREAK)
 
 
-def sound_at(data: bytes, start: int) -> tuple[list[dict], int] | None:
-    """The records of the gzip member or the plain record at ``start``, and where it ends."""
-    if data[start : start + len(MEMBER)] != MEMBER:
-        one = read_record(data, start)
-        return one and ([one[0]], one[1])
-    member = unpack_member(data, start)
-    if member is None:
-        return None
-    content, end = member
+def content_records(content: bytes) -> list[dict | None]:
+    """The sound records in a member's content in order, and None for every gap."""
     records, at = [], 0
     while at < len(content):
-        one = read_record(content, at)
-        if one is None:
-            return None
-        records.append(one[0])
-        at = one[1]
-    return records, end
+        if one := read_record(content, at):
+            records.append(one[0])
+            at = one[1]
+            continue
+        if not records or records[-1] is not None:
+            records.append(None)
+        later = VERSION.search(content, at + 1)
+        at = later.start() if later else len(content)
+    return records
 
 
 def salvage(content: bytes) -> Iterator[dict]:
     """Every sound record of an archive in order, and every gap between them.
 
-    Records and gaps carry ``offset`` and ``length`` in the file (records of
-    one member share them); a gap has a ``problem`` and no other field.
+    Records and gaps carry ``offset`` and ``length`` in the file (those inside
+    one member share them); a gap has a ``problem`` and no other field. The
+    gap after a member that breaks off begins with that member, as compressed
+    bytes do not tell where its last sound record ends.
     """
     at, gap = 0, None
+    broken, broken_end = b"", 0
     starts = re.compile(re.escape(MEMBER) + b"|" + VERSION.pattern)
     while at < len(content):
-        found = sound_at(content, at)
-        if found is None:
-            gap = at if gap is None else gap
-            later = starts.search(content, at + 1)
-            at = later.start() if later else len(content)
-            continue
-        if gap is not None:
-            yield {"offset": gap, "length": at - gap, "problem": "unreadable"}
-            gap = None
-        records, end = found
-        for record in records:
-            yield record | {"offset": at, "length": end - at}
-        at = end
+        unpacked, whole, search_from = b"", True, at + 1
+        if content.startswith(MEMBER, at):
+            unpacked, end, whole = unpack_member(content, at)
+            records = content_records(unpacked)
+            sound = any(records) or (whole and not records)
+        else:
+            one = read_record(content, at)
+            sound = one is not None
+            records, end = ([one[0]], one[1]) if one else ([], at)
+        if sound and end <= broken_end and any((r and r["payload"] or content[at:end]) in broken for r in records):
+            # A broken member may hold its content uncompressed; this part of it has been returned.
+            search_from, sound = end, False
+        elif sound:
+            if gap is not None:
+                yield {"offset": gap, "length": at - gap, "problem": "unreadable"}
+                gap = None
+            if not whole and records[-1] is None:
+                records.pop()
+            for record in records:
+                yield (record or {"problem": "unreadable"}) | {"offset": at, "length": end - at}
+            if whole:
+                at = end
+                continue
+            broken, broken_end = unpacked, end
+        gap = at if gap is None else gap
+        later = starts.search(content, search_from)
+        at = later.start() if later else len(content)
     if gap is not None:
         yield {"offset": gap, "length": len(content) - gap, "problem": "unreadable"}
 
