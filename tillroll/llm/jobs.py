@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tillroll.llm import (
     archives,
     contamination,
+    divergence,
+    fingerprints,
     language,
     licenses,
     lines,
@@ -21,6 +23,7 @@ from tillroll.llm import (
     quality,
     repeats,
     url_trust,
+    whitening,
 )
 from tillroll.llm.frames import send_few_rows
 from tillroll.sinks.work import new_work_folder
@@ -129,3 +132,33 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that stand elsewhere too."""
     return repeats.remove_repeats(table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in three bits at most."""
+    return fingerprints.fingerprint_groups(table(spark, folder, "documents"))
+
+
+def white_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sound embedding along the eight leading components, scaled to unit variance.
+
+    ``deviation`` is missing where it is beyond the range of a bigint.
+    """
+    embeddings = table(spark, folder, "embeddings")
+    whitener = whitening.fit_whitener(embeddings)
+    shares = F.array(*[F.lit(float(share)) for share in whitener.explained]) if whitener else F.array().cast("array<double>")
+    rows = whitening.whiten(embeddings, whitener).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitener.centre.count if whitener else 0).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(whitener.identity_error if whitener else None).cast("double").alias("identity_error"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word use of each source lies from the others' and from its language's, and through which words."""
+    return divergence.audit_sources(table(spark, folder, "documents"))
