@@ -318,3 +318,10 @@ def test_age_on_the_sale_date_counts_birthdays_exactly(spark):
     )
     got = df.select(age_on(F.col("day"), F.col("birth")).alias("age")).select("age", age_band(F.col("age")).alias("band"))
     assert [(r["age"], r["band"]) for r in got.collect()] == [(r[2], r[3]) for r in rows]
+
+
+@pytest.mark.parametrize("n", [1, 10, 1000])
+def test_sketched_quartiles_of_few_amounts_are_exact(spark, n):
+    df = spark.createDataFrame([(D(i * 7 % n) / 4,) for i in range(n)], "amount decimal(18,2)").repartition(3)
+    sketched, exact = approx_fence(df), exact_fence(df)
+    assert (sketched.n, sketched.q1, sketched.q3) == (exact.n, exact.q1, exact.q3)

@@ -1,46 +1,32 @@
 """Quartiles, the interquartile upper fence and the outlier check.
 
-Exact quartiles are values at 1-based rank ``ceil(p * n)`` of the sorted
-non-NULL amounts. Gathering all values in one place (a zero-error summary or
-``percentile_disc``) does not scale, so ranks are found by selection over
-the unscaled integer amounts:
-
-1. One aggregate gives ``n``, the minimum, the maximum and an approximate
-   quantile bracket around each target rank.
-2. Each later pass counts the values below a candidate range and builds a
-   histogram of at most ``RADIX`` buckets inside it, in one keyed aggregate
-   with map-side combining. A running sum over that bounded histogram picks
-   the bucket holding the rank, and the range narrows to it.
-3. When a bucket is one value wide, the value is exact.
-
-A bracket that misses its rank (the approximate summary is only a guide) is
-detected from the counts and replaced by the full range. Only the chosen
-buckets, a few rows, ever reach the driver. Between passes only the integer
-cents are kept (persisted, spilling to disk when large), so the source is
-decoded once. With the bracket, a quartile of amounts usually needs one
-histogram pass; from the full range, an eight-digit field needs two.
-
-Approximate quartiles use Spark's ``percentile_approx`` with an accuracy
-derived from the allowed rank error, one pass in bounded memory.
+Exact quartiles are the values at 1-based rank ``ceil(p * n)`` of the sorted
+non-NULL amounts, found from counts per amount (see ``ranks``).
+
+Approximate quartiles come from mergeable KLL sketches, which take one pass and
+bounded memory. Sketches are merged in two steps, so no task meets all of them,
+and inputs with fewer amounts than a sketch holds give exact quartiles.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
-from pyspark.storagelevel import StorageLevel
 
 from tillroll.operators.enrich import ENRICH_SALES_SQL
+from tillroll.operators.ranks import values_at_ranks
 from tillroll.operators.records import LOAD_SALES_SQL
 
-RADIX = 1 << 16
-BRACKET_ACCURACY = 10_000
+QUARTILES = (0.25, 0.75)
+# Sketches are first merged in this many groups.
+MERGE_GROUPS = 64
 DEFAULT_K = 1.5
 DEFAULT_RANK_ERROR = 0.001
 
@@ -60,106 +46,14 @@ def target_rank(p: float, n: int) -> int:
     return max(1, math.ceil(Fraction(str(p)) * n))
 
 
-def _unscaled(amount: Column, scale: int) -> Column:
-    return (amount * F.lit(10**scale)).cast("bigint")
-
-
-@dataclass
-class _Target:
-    """A rank being searched for inside the unscaled range ``[lo, hi]``."""
-
-    rank: int
-    lo: int
-    hi: int
-    value: int | None = None
-
-    @property
-    def width(self) -> int:
-        return max(1, -(-(self.hi - self.lo + 1) // RADIX))
-
+def exact_quantiles(values: DataFrame, column: str, probabilities: Sequence[float]):
+    """Exact values at rank ``ceil(p * n)`` of the non-NULL values in ``column``.
 
-def _select_pass(units: DataFrame, targets: list[_Target]) -> dict[int, int]:
-    """One histogram pass over all targets; returns the chosen bucket per target.
-
-    Bucket -1 counts the values below a target's range, so running sums are
-    absolute ranks. A target whose rank lies below its range gets bucket -1;
-    one whose rank lies above it gets no bucket.
-    """
-    u = F.col("u")
-    entries = []
-    for i, t in enumerate(targets):
-        bucket = F.when(u < F.lit(t.lo), F.lit(-1).cast("bigint")).when(
-            u <= F.lit(t.hi), F.call_function("div", u - F.lit(t.lo), F.lit(t.width))
-        )
-        entries.append(F.struct(F.lit(i).alias("t"), bucket.alias("b")))
-    hist = (
-        units.select(F.explode(F.array(*entries)).alias("e"))
-        .select("e.t", "e.b")
-        .where(F.col("b").isNotNull())
-        .groupBy("t", "b")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    rank = F.lit(0)
-    for i, t in enumerate(targets):
-        rank = F.when(F.col("t") == i, F.lit(t.rank)).otherwise(rank)
-    w = Window.partitionBy("t").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.withColumn("cum", F.sum("c").over(w))
-    chosen = cum.where((F.col("cum") - F.col("c") < rank) & (F.col("cum") >= rank))
-    return {row.t: row.b for row in chosen.select("t", "b").collect()}
-
-
-def exact_quantiles(values: DataFrame, column: str, probabilities: list[float], scale: int = 2):
-    """Exact values at rank ``ceil(p * n)`` of the non-NULL decimals in ``column``.
-
-    Returns ``(n, [Decimal | None, ...])``; the values are NULL when n is 0.
+    Returns ``(n, [value | None, ...])``; the values are NULL when n is 0.
     """
-    units = values.select(_unscaled(F.col(column), scale).alias("u")).where(F.col("u").isNotNull())
-    # The selection reads the values several times; keep only this one
-    # integer column (spilling to disk when large) instead of decoding the
-    # source again for every pass.
-    units = units.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _select_quantiles(units, probabilities, scale)
-    finally:
-        units.unpersist()
-
-
-def _select_quantiles(units: DataFrame, probabilities: list[float], scale: int):
-    bracket_ps = []
-    for p in probabilities:
-        bracket_ps += [max(0.0, p - 2.0 / BRACKET_ACCURACY), min(1.0, p + 2.0 / BRACKET_ACCURACY)]
-    stats = units.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("u").alias("lo"),
-        F.max("u").alias("hi"),
-        F.percentile_approx("u", bracket_ps, BRACKET_ACCURACY).alias("bracket"),
-    ).first()
-    n = stats.n
-    if n == 0:
-        return 0, [None] * len(probabilities)
-    targets = [
-        _Target(target_rank(p, n), stats.bracket[2 * i], stats.bracket[2 * i + 1])
-        for i, p in enumerate(probabilities)
-    ]
-    active = targets
-    while active:
-        chosen = _select_pass(units, active)
-        for i, t in enumerate(active):
-            b = chosen.get(i)
-            if b is None or b < 0:
-                if (t.lo, t.hi) == (stats.lo, stats.hi):
-                    raise RuntimeError("rank selection lost its target")
-                # The approximate bracket missed the rank: search everything.
-                t.lo, t.hi = stats.lo, stats.hi
-                continue
-            width = t.width
-            start = t.lo + b * width
-            if width == 1:
-                t.value = start
-            else:
-                t.lo, t.hi = start, min(t.hi, start + width - 1)
-        active = [t for t in active if t.value is None]
-    return n, [Decimal(t.value).scaleb(-scale) for t in targets]
+    present = values.select(column).where(F.col(column).isNotNull())
+    n, found = values_at_ranks(present, column, lambda n: [target_rank(p, n) for p in probabilities])
+    return n, found or [None] * len(probabilities)
 
 
 def fence_values(n: int, q1, q3, k: float):
@@ -212,36 +106,42 @@ class Fence:
 
 def exact_fence(sales: DataFrame, k: float = DEFAULT_K, column: str = "amount") -> Fence:
     """Exact quartiles of ``column`` and the fence ``q3 + k * iqr``."""
-    n, (q1, q3) = exact_quantiles(sales, column, [0.25, 0.75])
+    n, (q1, q3) = exact_quantiles(sales, column, QUARTILES)
     return Fence(n, q1, q3, k)
 
 
 def sketch_accuracy(rank_error: float) -> int:
-    """``percentile_approx`` accuracy whose rank error stays within ``rank_error * n``."""
-    return max(BRACKET_ACCURACY, math.ceil(4.0 / rank_error))
+    """The size parameter of a KLL sketch whose usual rank error is a quarter of ``rank_error``.
 
+    That leaves the chance of an error beyond ``rank_error`` far below one in a
+    billion. The usual error of a sketch of size k is 2.296 / k ** 0.9723.
+    """
+    return min(65_535, max(200, math.ceil((4 * 2.296 / rank_error) ** (1 / 0.9723))))
 
-def sketch_fits(n: int, rank_error: float) -> bool:
-    """Whether the sketch's worst rank error, ``n / accuracy`` plus one rank, is within ``rank_error * n``."""
-    return n / sketch_accuracy(rank_error) + 1 <= rank_error * n
 
+def sketched_quartiles(sketch: Column, n: Column) -> tuple[Column, Column]:
+    """Both quartiles of a sketch of amounts in cents, as decimals; NULL when ``n`` is 0."""
+    cent = F.lit(Decimal("0.01"))
 
-def approx_fence(sales: DataFrame, k: float = DEFAULT_K, rank_error: float = DEFAULT_RANK_ERROR, column: str = "amount") -> Fence:
-    """Quartiles within ``rank_error * n`` ranks, from a bounded-memory sketch in one pass; exact ``n``.
+    def at(p: float) -> Column:
+        found = F.when(n > 0, F.kll_sketch_get_quantile_bigint(sketch, F.lit(p)))
+        return (found.cast(DecimalType(15, 0)) * cent).cast(DecimalType(18, 2))
 
-    The sketch aims at rank ``p * n`` with error ``n / accuracy``. On inputs
-    so small that this could miss the allowed window, the exact selection
-    runs instead, which on such inputs is cheap.
-    """
-    row = sales.agg(
-        F.count(column).alias("n"),
-        F.percentile_approx(column, [0.25, 0.75], sketch_accuracy(rank_error)).alias("q"),
-    ).first()
-    if row.n == 0:
-        return Fence(0, None, None, k)
-    if not sketch_fits(row.n, rank_error):
-        return exact_fence(sales, k, column)
-    return Fence(row.n, row.q[0], row.q[1], k)
+    return at(QUARTILES[0]), at(QUARTILES[1])
+
+
+def in_cents(amount: Column) -> Column:
+    return (amount * 100).cast("bigint")
+
+
+def approx_fence(sales: DataFrame, k: float = DEFAULT_K, rank_error: float = DEFAULT_RANK_ERROR, column: str = "amount") -> Fence:
+    """Quartiles within ``rank_error * n`` ranks, from bounded-memory sketches in one pass; exact ``n``."""
+    size = F.lit(sketch_accuracy(rank_error))
+    cents = sales.select(in_cents(F.col(column)).alias("cents")).where("cents IS NOT NULL")
+    group = F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("part")
+    parts = cents.groupBy(group).agg(F.count("cents").alias("n"), F.kll_sketch_agg_bigint("cents", size).alias("sketch"))
+    merged = parts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.kll_merge_agg_bigint("sketch", size).alias("sketch"))
+    return Fence(*merged.select("n", *sketched_quartiles(F.col("sketch"), F.col("n"))).first(), k)
 
 
 IQR_FENCE_SQL = f"""

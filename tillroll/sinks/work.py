@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -24,3 +24,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/tillroll/{job}-{uuid.uuid4().hex}"
+
+
+def kept_table(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh work folder and read it back.
+
+    Later steps start from the stored rows: the plan stays short, and a lost
+    executor costs a read instead of a recomputation.
+    """
+    folder = new_work_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -44,7 +44,7 @@ from tillroll.operators.enrich import (
     known_customer_ids,
 )
 from tillroll.operators.monthly import monthly_alerts, month_of
-from tillroll.operators.quartiles import DEFAULT_K, DEFAULT_RANK_ERROR, sketch_accuracy
+from tillroll.operators.quartiles import DEFAULT_K, DEFAULT_RANK_ERROR, in_cents, sketch_accuracy, sketched_quartiles
 from tillroll.operators.records import has_record_length, load_sales
 from tillroll.operators.summaries import customer_summary_from_facts, finish_summary
 from tillroll.plans.etl import CUSTOMER_SUMMARY_SCHEMA, PRODUCT_BALANCE_SCHEMA
@@ -331,12 +331,11 @@ def start_approx_fence(
     sales = _decoded(read_line_stream(spark, landing, max_files))
     state = sales.agg(
         F.count("amount").alias("n"),
-        F.percentile_approx("amount", [0.25, 0.75], sketch_accuracy(rank_error)).alias("q"),
+        F.kll_sketch_agg_bigint(in_cents(F.col("amount")), F.lit(sketch_accuracy(rank_error))).alias("sketch"),
     )
 
     def finish(s: DataFrame) -> DataFrame:
-        q1 = F.when(F.col("n") > 0, F.col("q")[0])
-        q3 = F.when(F.col("n") > 0, F.col("q")[1])
+        q1, q3 = sketched_quartiles(F.col("sketch"), F.col("n"))
         iqr = (q3 - q1).cast("decimal(18,2)")
         return s.select(
             F.col("n").cast("bigint").alias("n"),
