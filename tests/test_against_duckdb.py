@@ -5,13 +5,17 @@ import pytest
 from duck_helpers import assert_same, duck, sf_folder
 from tillroll.operators import (
     audits,
+    baskets,
+    consolidation,
     customers,
     demographics,
     enrich,
+    loyalty,
     monthly,
     quartiles,
     records,
     reports,
+    restatement,
     stores,
     summaries,
 )
@@ -51,6 +55,13 @@ CASES = {
     "late_postings": (jobs.late_postings, stores.LATE_POSTINGS_SQL),
     "customer_age_bands": (jobs.customer_age_bands, demographics.CUSTOMER_AGE_BANDS_SQL),
     "redelivered_sales_excess": (jobs.redelivered_sales_excess, audits.REDELIVERED_SALES_EXCESS_SQL),
+    "consolidated_sales": (jobs.consolidated_sales, consolidation.CONSOLIDATED_SALES_SQL),
+    "month_close_restatement": (jobs.month_close_restatement, restatement.MONTH_CLOSE_RESTATEMENT_SQL),
+    "customer_master": (jobs.customer_master, customers.CUSTOMER_MASTER_SQL),
+    "customer_rfm": (jobs.customer_rfm, loyalty.CUSTOMER_RFM_SQL),
+    "customer_retention": (jobs.customer_retention, loyalty.CUSTOMER_RETENTION_SQL),
+    "product_affinity": (jobs.product_affinity, baskets.PRODUCT_AFFINITY_SQL),
+    "daily_product_balance": (jobs.daily_product_balance, exports.DAILY_PRODUCT_BALANCE_SQL),
     "sink_csv": (jobs.sink_csv, exports.SALES_DETAIL_EXPORT_SQL),
     "sink_parquet": (jobs.sink_parquet, exports.SALES_DETAIL_EXPORT_SQL),
     "sink_reports": (jobs.sink_reports, summaries.PRODUCT_BALANCE_SQL),

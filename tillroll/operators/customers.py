@@ -7,8 +7,12 @@ a projection or a keyed aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillroll.functions.parsing import strict_date, strict_integer
 from tillroll.layout import BIRTH_DATE_FORMAT
@@ -48,6 +52,36 @@ def customer_key_audit(customers: DataFrame) -> DataFrame:
     )
 
 
+@F.pandas_udf(StringType())
+def composed(text: pd.Series) -> pd.Series:
+    """Text in composed Unicode form (NFC), for which Spark has no function."""
+    return text.map(lambda value: unicodedata.normalize("NFC", value), na_action="ignore")
+
+
+def clean_name(name: Column) -> Column:
+    """A name without surrounding white space, with single blanks inside, in composed form; NULL if nothing is left."""
+    spaced = F.btrim(F.regexp_replace(name, r"\p{IsWhite_Space}+", " "))
+    return composed(F.when(spaced != "", spaced))
+
+
+def customer_master(customers: DataFrame) -> DataFrame:
+    """One clean row per customer id, from typed customer rows.
+
+    Name and birth date come from one source row: one with a name if there is
+    any, then one with a birth date, then the first in order of name and date.
+    So neither row order nor repeated rows matter. ``has_conflict`` tells that
+    the id's rows disagree on the name or the birth date.
+    """
+    named = customers.where(F.col("customer_id").isNotNull()).select("customer_id", clean_name(F.col("name")).alias("name"), "birth_date")
+    best = F.min(F.struct(F.col("name").isNull(), F.col("birth_date").isNull(), "name", "birth_date"))
+
+    def differ(column: str) -> Column:
+        return F.coalesce(F.min(column) != F.max(column), F.lit(False))
+
+    merged = named.groupBy("customer_id").agg(best.alias("best"), (differ("name") | differ("birth_date")).alias("has_conflict"))
+    return merged.select("customer_id", "best.name", "best.birth_date", "has_conflict")
+
+
 TYPED_CUSTOMERS_SQL = """
 SELECT
   CASE WHEN regexp_full_match(trim(customer_id, ' '), '[+-]?[0-9]+')
@@ -76,3 +110,16 @@ WHERE customer_id IS NOT NULL
 GROUP BY customer_id
 HAVING count(*) >= 2
 """
+
+# White space is Unicode's White_Space property.
+CUSTOMER_MASTER_SQL = rf"""
+WITH c AS (
+  SELECT customer_id, birth_date,
+    nullif(nfc_normalize(trim(regexp_replace(name, '[\x09-\x0D\x20\x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}]+', ' ', 'g'), ' ')), '') AS name
+  FROM ({TYPED_CUSTOMERS_SQL}) WHERE customer_id IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY name IS NULL, birth_date IS NULL, name, birth_date) AS place,
+    count(DISTINCT name) OVER (PARTITION BY customer_id) > 1 OR count(DISTINCT birth_date) OVER (PARTITION BY customer_id) > 1 AS has_conflict
+  FROM c)
+SELECT customer_id, name, birth_date, has_conflict FROM ranked WHERE place = 1
+"""

@@ -69,7 +69,7 @@ def customer_summary(sales: DataFrame, customers: DataFrame) -> DataFrame:
     return customer_summary_from_facts(sales_by_customer(sales), customer_names(customers))
 
 
-def _summary_sql(source: str, keys: str) -> str:
+def summary_sql(source: str, keys: str) -> str:
     return f"""
 SELECT {keys},
   CAST(sum(amount) AS DECIMAL(38, 2)) AS total_sales,
@@ -81,5 +81,5 @@ FROM ({source}) GROUP BY {keys}
 """
 
 
-PRODUCT_BALANCE_SQL = _summary_sql(LOAD_SALES_SQL, "product_id")
-CUSTOMER_SUMMARY_SQL = _summary_sql(ENRICH_SALES_SQL, "customer_id, name")
+PRODUCT_BALANCE_SQL = summary_sql(LOAD_SALES_SQL, "product_id")
+CUSTOMER_SUMMARY_SQL = summary_sql(ENRICH_SALES_SQL, "customer_id, name")

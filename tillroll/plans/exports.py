@@ -1,4 +1,4 @@
-"""The date-partitioned export of the enriched sales detail."""
+"""Exports with one folder per sale date: the enriched sales detail and the daily product report."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
 from tillroll.operators.enrich import ENRICH_SALES_SQL, enrich_sales
+from tillroll.operators.records import LOAD_SALES_SQL
+from tillroll.operators.summaries import revenue_summary, summary_sql
 from tillroll.sinks.files import check_format, export_partitioned, read_dataset
 
 # Columns of the export as read back; the partition column comes last.
@@ -42,6 +44,31 @@ def export_sales_detail(
     return read_dataset(spark, output_dir, fmt, DETAIL_EXPORT_SCHEMA)
 
 
+DAILY_BALANCE_SCHEMA = StructType(
+    [
+        StructField("product_id", LongType()),
+        StructField("total_sales", DecimalType(38, 2)),
+        StructField("sale_count", LongType()),
+        StructField("avg_ticket", DecimalType(18, 2)),
+        StructField("sale_date", DateType()),
+    ]
+)
+
+
+def export_daily_balance(spark: SparkSession, sales: DataFrame, output_dir: str, fmt: str = "csv") -> DataFrame:
+    """Replace ``output_dir`` with the revenue balance per sale date and product, one folder per date.
+
+    Undated sales have a folder of their own. Returns the report read back.
+    """
+    check_format(fmt)
+    export_partitioned(revenue_summary(sales, ["sale_date", "product_id"]), output_dir, fmt, "sale_date")
+    return read_dataset(spark, output_dir, fmt, DAILY_BALANCE_SCHEMA)
+
+
+DAILY_PRODUCT_BALANCE_SQL = f"""
+SELECT product_id, total_sales, sale_count, avg_ticket, sale_date FROM ({summary_sql(LOAD_SALES_SQL, "sale_date, product_id")})
+"""
+
 SALES_DETAIL_EXPORT_SQL = f"""
 SELECT file_id, line_no, sale_id, customer_id, product_id, amount, name, birth_date, sale_date
 FROM ({ENRICH_SALES_SQL})

@@ -11,23 +11,30 @@ parameters together.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import anomaly as anom
 from tillroll.operators import audits as aud
+from tillroll.operators import baskets as bsk
+from tillroll.operators import consolidation as con
 from tillroll.operators import customers as cust
 from tillroll.operators import demographics as demo
 from tillroll.operators import enrich as enr
 from tillroll.operators import forecast as fc
+from tillroll.operators import loyalty as loy
 from tillroll.operators import monthly as mon
 from tillroll.operators import quartiles as qrt
+from tillroll.operators import recommendations as rcm
 from tillroll.operators import records as rec
 from tillroll.operators import reports as rep
+from tillroll.operators import restatement as rst
 from tillroll.operators import stores as sto
 from tillroll.operators import summaries as summ
 from tillroll.plans.etl import PRODUCT_BALANCE_SCHEMA, StageError, run_sales_etl
-from tillroll.plans.exports import DETAIL_EXPORT_SCHEMA, export_sales_detail
+from tillroll.plans.exports import DETAIL_EXPORT_SCHEMA, export_daily_balance, export_sales_detail
 from tillroll.plans.incremental import run_until_caught_up
 from tillroll.plans.quality import check_sales_quality
 from tillroll.sinks.files import publish_report, read_dataset, write_dataset, write_quarantine
@@ -317,3 +324,59 @@ def store_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def late_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Sales dated before their delivery's business date, with the lag in days."""
     return sto.late_postings(_sales(spark, folder), read_sales_files(spark, folder))
+
+
+# Consolidated sales and what builds on them -----------------------------
+
+
+def _consolidated(spark: SparkSession, folder: str) -> DataFrame:
+    return con.consolidated_sales(read_sales_lines(spark, folder), read_sales_files(spark, folder))
+
+
+def consolidated_sales(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Every sale once, as written to ``sales``; the rows left out go to ``removed`` with their reason."""
+    out = output_dir or new_work_folder(spark, "consolidated_sales")
+    removed = con.removed_sales(read_sales_lines(spark, folder), read_sales_files(spark, folder))
+    write_dataset(removed, f"{out}/removed", "parquet")
+    sales = _consolidated(spark, folder)
+    write_dataset(sales, f"{out}/sales", "parquet")
+    return read_dataset(spark, f"{out}/sales", "parquet", sales.schema)
+
+
+def month_close_restatement(spark: SparkSession, folder: str, close_days: int = rst.CLOSE_DAYS) -> DataFrame:
+    """How much each month's revenue changed after its books were closed."""
+    return rst.month_close_restatement(read_sales_lines(spark, folder), read_sales_files(spark, folder), close_days)
+
+
+def customer_master(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """One clean row per customer id, as written."""
+    out = output_dir or new_work_folder(spark, "customer_master")
+    master = cust.customer_master(_customers(spark, folder))
+    write_dataset(master, out, "parquet")
+    return read_dataset(spark, out, "parquet", master.schema)
+
+
+def customer_rfm(spark: SparkSession, folder: str, as_of: datetime.date | None = None) -> DataFrame:
+    """Customers scored by how lately, how often and for how much they bought, up to the last delivery by default."""
+    return loy.customer_rfm(_consolidated(spark, folder), as_of or loy.last_arrival(read_sales_files(spark, folder)))
+
+
+def customer_retention(spark: SparkSession, folder: str, as_of: datetime.date | None = None) -> DataFrame:
+    """How many customers of each first month still buy in each later month, and their revenue."""
+    return loy.customer_retention(_consolidated(spark, folder), as_of or loy.last_arrival(read_sales_files(spark, folder)))
+
+
+def product_affinity(spark: SparkSession, folder: str, walk_in: int = bsk.WALK_IN) -> DataFrame:
+    """Products bought together on one visit, and how much more often than by chance."""
+    return bsk.product_affinity(_consolidated(spark, folder), walk_in)
+
+
+def product_recommendations(spark: SparkSession, folder: str, top: int = rcm.TOP) -> DataFrame:
+    """For each customer, the products not bought yet that suit them best."""
+    return rcm.product_recommendations(_consolidated(spark, folder), top)
+
+
+def daily_product_balance(spark: SparkSession, folder: str, output_dir: str | None = None, fmt: str = "csv") -> DataFrame:
+    """The product report per sale date, written with one folder per date and read back."""
+    out = output_dir or new_work_folder(spark, "daily_product_balance")
+    return export_daily_balance(spark, _sales(spark, folder), out, fmt)
