@@ -1,11 +1,21 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tillroll.llm.quality import chi_squared_quantile, judge_documents, keep_good_documents, text_statistics
+from tillroll.llm.quality import (
+    CORE_SHARE,
+    TOLERANCES,
+    chi_squared_quantile,
+    chi_squared_share,
+    judge_documents,
+    keep_good_documents,
+    least_determinants,
+    text_statistics,
+)
 
 
 def counts(text):
@@ -106,3 +116,31 @@ def test_chi_squared_quantiles():
     # From published tables.
     assert chi_squared_quantile(0.95, 1) == pytest.approx(3.841, abs=1e-3)
     assert chi_squared_quantile(0.99, 4) == pytest.approx(13.277, abs=1e-3)
+
+
+def test_estimate_is_the_best_core_found_by_brute_force(spark):
+    """The estimate's determinant is as small as that of cores searched from many random starts in numpy."""
+    rng = np.random.default_rng(15)
+    names = list(TOLERANCES)
+    good = rng.standard_normal((400, 4)) * [0.2, 0.1, 0.1, 0.2] + [1, 0, 0, 0]
+    junk = rng.standard_normal((100, 4)) * 0.05 + [2, 1, 1, 1]
+    vectors = np.concatenate((good, junk))
+    spread = np.diag(np.square(list(TOLERANCES.values())))
+
+    def determinant(core):
+        return np.linalg.det(np.cov(core.T, bias=True) + spread)
+
+    best = np.inf
+    for _ in range(30):
+        core = vectors[rng.choice(len(vectors), 20, replace=False)]
+        for _ in range(30):
+            away = vectors - core.mean(axis=0)
+            distance = np.einsum("ij,jk,ik->i", away, np.linalg.inv(np.cov(core.T, bias=True) + spread), away)
+            core = vectors[np.argsort(distance)[: int(CORE_SHARE * len(vectors))]]
+        best = min(best, determinant(core))
+    rows = spark.createDataFrame([(i, 1, *map(float, v)) for i, v in enumerate(vectors)], "doc_id long, group long, " + ", ".join(f"{n} double" for n in names))
+    found = least_determinants(rows, names).first()
+    inflate = CORE_SHARE / chi_squared_share(chi_squared_quantile(CORE_SHARE, 4), 6)
+    covariance = np.array([[found[f"cov_{max(i, j)}_{min(i, j)}"] / inflate for j in range(4)] for i in range(4)])
+    assert np.linalg.det(covariance + spread) == pytest.approx(best, rel=0.02)
+    assert np.allclose([found[f"mean_{i}"] for i in range(4)], [1, 0, 0, 0], atol=0.05)

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,11 @@ MAX_REPEAT_PERCENT = 20
 WINDOW_WORDS = 5
 
 CORE_SHARE = 0.75
-CONCENTRATION_STEPS = 3
+# Random subsets that the search for a core starts from, about how many documents
+# each holds, and the relative fall of the determinant that ends a search.
+DRAWS = 2
+DRAWN = 20
+SETTLED = 1e-3
 FALSE_REJECTS = 1e-6
 # The fewest documents that give an estimate.
 MIN_GROUP = 100
@@ -180,28 +185,103 @@ def squared_distances(rows: DataFrame, names: list[str], estimates: DataFrame) -
     which is then factored (Cholesky) to solve the document's vector.
     """
     size = range(len(names))
-    solved = rows.join(estimates, rows["group"] == F.col("of_group"))
-    for i, least in enumerate(least_variances()):
-        solved = solved.withColumn(f"cov_{i}_{i}", F.col(f"cov_{i}_{i}") + least)
+    solved = factored(rows.join(estimates, rows["group"] == F.col("of_group")), least_variances())
     for i in size:
-        for j in range(i + 1):
-            rest = F.col(f"cov_{i}_{j}") - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
-            solved = solved.withColumn(f"l_{i}_{j}", F.sqrt(rest) if i == j else rest / F.col(f"l_{j}_{j}"))
         rest = F.col(names[i]) - F.col(f"mean_{i}") - sum((F.col(f"l_{i}_{k}") * F.col(f"y_{k}") for k in range(i)), F.lit(0.0))
         solved = solved.withColumn(f"y_{i}", rest / F.col(f"l_{i}_{i}"))
     distance = sum((F.col(f"y_{i}") * F.col(f"y_{i}") for i in size), F.lit(0.0))
     return solved.select(*rows.columns, distance.alias("distance"))
 
 
-def estimate(core: DataFrame, names: list[str], inflate: float) -> DataFrame:
-    """Per group, the centre and the covariance of ``core``."""
-    size = range(len(names))
-    return core.groupBy(F.col("group").alias("of_group")).agg(
+def factored(rows: DataFrame, least: list[Column]) -> DataFrame:
+    """``rows`` with the triangular factor ``l_i_j`` of the covariance ``cov_i_j`` plus the ``least`` variances."""
+    for i in range(len(least)):
+        for j in range(i + 1):
+            whole = F.col(f"cov_{i}_{j}") + (least[i] if i == j else 0.0)
+            rest = whole - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
+            rows = rows.withColumn(f"l_{i}_{j}", F.sqrt(rest) if i == j else rest / F.col(f"l_{j}_{j}"))
+    return rows
+
+
+def ready(estimates: DataFrame, size: int) -> DataFrame:
+    """``estimates`` with what distances need, stored.
+
+    ``w_i_j`` is the inverse of the covariance's triangular factor, and
+    ``determinant`` is the covariance's. A fixed spread is added to each
+    variance, as often none of a group's core has a symbol or a repeat. It does
+    not change that each new core lowers the determinant or leaves it.
+    """
+    given = estimates.columns
+    found = factored(estimates, [F.lit(least**2) for least in TOLERANCES.values()])
+    for i in range(size):
+        for j in range(i + 1):
+            above = F.lit(1.0) if i == j else -sum((F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}") for k in range(j, i)), F.lit(0.0))
+            found = found.withColumn(f"w_{i}_{j}", above / F.col(f"l_{i}_{i}"))
+    lengths = reduce(Column.__mul__, [F.col(f"l_{i}_{i}") for i in range(size)])
+    inverse = [f"w_{i}_{j}" for i in range(size) for j in range(i + 1)]
+    return stored(found.select(*given, *inverse, (lengths * lengths).alias("determinant")), "quality-estimates")
+
+
+def estimate(core: DataFrame, names: list[str]) -> DataFrame:
+    """Per group and start, the centre ``mean_i`` and the covariance ``cov_i_j`` of ``core``."""
+    return core.groupBy(F.col("group").alias("of_group"), "start").agg(
         *[F.avg(name).alias(f"mean_{i}") for i, name in enumerate(names)],
-        *[(F.covar_pop(names[i], names[j]) * inflate).alias(f"cov_{i}_{j}") for i in size for j in range(i + 1)],
+        *[F.covar_pop(names[i], names[j]).alias(f"cov_{i}_{j}") for i in range(len(names)) for j in range(i + 1)],
     )
 
 
+def nearest(rows: DataFrame, names: list[str], estimates: DataFrame) -> DataFrame:
+    """Per estimate, the ``CORE_SHARE`` of its group's documents that lie nearest to it."""
+    away = [F.col(name) - F.col(f"mean_{i}") for i, name in enumerate(names)]
+    solved = [sum((F.col(f"w_{i}_{j}") * away[j] for j in range(i + 1)), F.lit(0.0)) for i in range(len(names))]
+    distance = sum((y * y for y in solved), F.lit(0.0))
+    placed = rows.join(estimates, F.col("of_group") == F.col("group")).select("group", "start", *names, distance.alias("away"))
+    edges = placed.groupBy(F.col("group").alias("edge_group"), F.col("start").alias("edge_start")).agg(
+        F.percentile_approx("away", CORE_SHARE).alias("edge")
+    )
+    edges = stored(edges, "quality-edges")
+    same = (F.col("edge_group") == F.col("group")) & (F.col("edge_start") == F.col("start"))
+    return placed.join(edges, same).where("away <= edge").select("group", "start", *names)
+
+
+def first_estimates(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Where the search for each group's core starts: at its medians, and at ``DRAWS`` small random subsets."""
+    size = range(len(names))
+    centres = rows.groupBy(F.col("group").alias("of_group")).agg(
+        *[F.percentile_approx(name, 0.5).alias(f"mean_{i}") for i, name in enumerate(names)], F.count(F.lit(1)).alias("members")
+    )
+    centres = stored(centres, "quality-medians")
+    no_spread = [F.lit(0.0).alias(f"cov_{i}_{j}") for i in size for j in range(i + 1)]
+    middle = centres.select("of_group", F.lit(0).alias("start"), *[f"mean_{i}" for i in size], *no_spread)
+    draws = F.array_compact(
+        F.array(*[F.when(F.pmod(F.xxhash64("doc_id", F.lit(k)), F.ceil(F.col("members") / DRAWN)) == 0, k) for k in range(1, DRAWS + 1)])
+    )
+    drawn = rows.join(centres.select("of_group", "members"), F.col("of_group") == F.col("group")).select("group", *names, F.explode(draws).alias("start"))
+    return ready(middle.unionByName(estimate(drawn, names)), len(names))
+
+
+def least_determinants(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Per group, the centre and covariance of the core with the smallest covariance determinant that was found.
+
+    From each start, the documents nearest to an estimate give the next one,
+    until the determinant settles.
+    """
+    going = ready(estimate(nearest(rows, names, first_estimates(rows, names)), names), len(names))
+    found = [going]
+    while not going.isEmpty():
+        before = going.select(F.col("of_group").alias("group_before"), F.col("start").alias("start_before"), F.col("determinant").alias("before"))
+        following = ready(estimate(nearest(rows, names, going), names), len(names))
+        same = (F.col("group_before") == F.col("of_group")) & (F.col("start_before") == F.col("start"))
+        going = stored(following.join(before, same).where(F.col("determinant") < F.col("before") * (1 - SETTLED)).select(*going.columns), "quality-estimates")
+        found.append(going)
+    kept = [name for name in going.columns if name.startswith(("mean_", "cov_"))]
+    best = reduce(DataFrame.unionByName, found).groupBy("of_group").agg(F.min_by(F.struct(*kept), "determinant").alias("best"))
+    # The core is narrower than the whole of the good documents.
+    inflate = CORE_SHARE / chi_squared_share(chi_squared_quantile(CORE_SHARE, len(names)), len(names) + 2)
+    final = [(F.col(f"best.{name}") * (inflate if name.startswith("cov_") else 1.0)).alias(name) for name in kept]
+    return stored(best.select("of_group", *final), "quality-estimates")
+
+
 def estimate_groups(statistics: DataFrame, min_group: int) -> DataFrame:
     """Per ``of_lang`` and ``of_source``: the ``groups`` whose estimates its documents enter, as structs.
 
@@ -224,36 +304,21 @@ def estimate_groups(statistics: DataFrame, min_group: int) -> DataFrame:
     )
 
 
-def outlier_distances(statistics: DataFrame, steps: int = CONCENTRATION_STEPS, min_group: int = MIN_GROUP) -> DataFrame:
+def outlier_distances(statistics: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     """``statistics`` with ``distance``, the squared robust distance within its language and source.
 
     Sources with fewer than ``min_group`` documents in a language are measured
-    within the language; ``distance`` is NULL where that has fewer, too. The
-    first core is the part of each group nearest to its medians; every step
-    re-estimates from the ``CORE_SHARE`` of documents nearest to the last
-    estimate, which never raises the covariance determinant.
+    within the language; ``distance`` is NULL where that has fewer, too.
     """
     vector = statistic_vector()
     names = list(vector)
-    grouped = statistics.join(
-        estimate_groups(statistics, min_group),
-        F.col("of_lang").eqNullSafe(F.col("lang")) & F.col("of_source").eqNullSafe(F.col("source")),
-    )
+    groups = stored(estimate_groups(statistics, min_group), "quality-groups")
+    grouped = statistics.join(groups, F.col("of_lang").eqNullSafe(F.col("lang")) & F.col("of_source").eqNullSafe(F.col("source")))
     alone = grouped.where(~F.exists("groups", lambda g: g["judges"])).select(*statistics.columns, F.lit(None).cast("double").alias("distance"))
     rows = grouped.select(*statistics.columns, F.inline("groups"), *[value.alias(name) for name, value in vector.items()])
-
-    medians = rows.groupBy(F.col("group").alias("of_group")).agg(
-        *[F.percentile_approx(name, 0.5).alias(f"mean_{i}") for i, name in enumerate(names)]
-    )
-    start = medians.select("*", *[F.lit(0.0).alias(f"cov_{i}_{j}") for i in range(len(names)) for j in range(i + 1)])
-    inflate = CORE_SHARE / chi_squared_share(chi_squared_quantile(CORE_SHARE, len(names)), len(names) + 2)
-    placed = squared_distances(rows, names, start)
-    for _ in range(steps):
-        edge = placed.groupBy(F.col("group").alias("edge_group")).agg(F.percentile_approx("distance", CORE_SHARE).alias("edge"))
-        core = placed.join(edge, F.col("edge_group") == F.col("group")).where("distance <= edge")
-        estimates = stored(estimate(core, names, inflate), "quality-estimates")
-        placed = squared_distances(rows, names, estimates)
-    return placed.where("judges").select(*statistics.columns, "distance").unionByName(alone)
+    rows = stored(rows, "quality-vectors")
+    placed = squared_distances(rows.where("judges"), names, least_determinants(rows, names))
+    return placed.select(*statistics.columns, "distance").unionByName(alone)
 
 
 def judge_documents(documents: DataFrame, false_rejects: float = FALSE_REJECTS) -> DataFrame:
