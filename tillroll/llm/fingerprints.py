@@ -41,6 +41,8 @@ LEAST_SAMPLE = 16
 LEAF = 512
 CANDIDATES = 8
 DEEPEST = 1 << 62
+# How many fingerprints are dealt to shards at a time.
+GATHERED = 1 << 18
 
 
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -204,6 +206,18 @@ def halves(max_bits: int) -> list[tuple[int, int]]:
     return [(0xFFFFFFFF << shift, max_bits // 2) for shift in (0, 32)]
 
 
+def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+    """The fingerprints of ``batches`` in arrays of about ``GATHERED``, the last one smaller."""
+    waiting: list[np.ndarray] = []
+    for batch in batches:
+        waiting.append(batch["fingerprint"].to_numpy(np.int64).view(np.uint64))
+        if sum(map(len, waiting)) >= GATHERED:
+            yield np.concatenate(waiting)
+            waiting = []
+    if sum(map(len, waiting)):
+        yield np.concatenate(waiting)
+
+
 def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, sample: int = SAMPLE, shard: int = SHARD) -> DataFrame:
     """Links (``a``, ``b``) that connect all pairs of distinct fingerprints within ``max_bits`` differing bits.
 
@@ -219,11 +233,12 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, sample: int =
     trees = [Tree(seen, mask, reach, max(LEAST_SAMPLE, shard * share)) for mask, reach in halves(max_bits)]
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = batch["fingerprint"].to_numpy(np.int64).view(np.uint64)
+        # Many at a time, as each walk through a tree visits every node.
+        for found in gathered(batches):
             for number, tree in enumerate(trees):
-                for shard, here in tree.shards(found):
-                    yield pd.DataFrame({"tree": number, "shard": shard, "fingerprint": here.view(np.int64)})
+                shards, parts = zip(*tree.shards(found), strict=True)
+                numbers = np.repeat(np.array(shards, np.int64), list(map(len, parts)))
+                yield pd.DataFrame({"tree": number, "shard": numbers, "fingerprint": np.concatenate(parts).view(np.int64)})
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         tree = trees[rows["tree"].iloc[0]]
