@@ -34,7 +34,7 @@ from tillroll.operators.reports import (
     product_balance_of,
 )
 from tillroll.sinks.files import check_format, publish_report, read_dataset
-from tillroll.sinks.work import new_work_folder
+from tillroll.sinks.work import kept_table, new_work_folder
 
 log = logging.getLogger(__name__)
 
@@ -97,8 +97,10 @@ def run_sales_etl(
 
     try:
         enforce_gate(input_gate(lines, customer_rows))
-    except Exception as exc:
+    except GateFailed as exc:
         raise StageError("validate", exc) from exc
+    except Exception as exc:
+        raise StageError("extract", exc) from exc
 
     work = work_dir or new_work_folder(spark, "sales_etl")
     try:
@@ -133,8 +135,9 @@ def run_sales_etl(
         log.warning("%d joined sales have no customer name", row["orphan_rows"])
 
     try:
-        customers_report = customer_summary_of(facts)
-        products_report = product_balance_of(facts)
+        # Stored before they are published, so a failure belongs to its own stage.
+        customers_report = kept_table(customer_summary_of(facts), "customer-report")
+        products_report = kept_table(product_balance_of(facts), "product-report")
     except Exception as exc:
         raise StageError("transform", exc) from exc
 

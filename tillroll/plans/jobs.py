@@ -12,10 +12,13 @@ parameters together.
 from __future__ import annotations
 
 import datetime
+import logging
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.layout import SALES_LAYOUT
 from tillroll.operators import anomaly as anom
 from tillroll.operators import audits as aud
 from tillroll.operators import baskets as bsk
@@ -41,6 +44,8 @@ from tillroll.sinks.files import publish_report, read_dataset, write_dataset, wr
 from tillroll.sinks.work import new_work_folder
 from tillroll.sources.landed import read_customer_rows, read_sales_files, read_sales_lines
 
+log = logging.getLogger(__name__)
+
 
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
     return rec.load_sales(read_sales_lines(spark, folder))
@@ -53,9 +58,21 @@ def _customers(spark: SparkSession, folder: str) -> DataFrame:
 # Ingest ---------------------------------------------------------------
 
 
-def load_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded sales from every right-length line."""
-    return _sales(spark, folder)
+def load_sales(spark: SparkSession, folder: str, counts: Observation | str = "load_sales") -> DataFrame:
+    """Decoded sales from every right-length line.
+
+    The scan also counts lines read, rejected and loaded. Pass an
+    ``Observation`` to get them once the result was used.
+    """
+    lines = read_sales_lines(spark, folder)
+    fits = rec.has_record_length(F.col("value"), SALES_LAYOUT.length)
+    counted = lines.observe(
+        counts,
+        F.count(F.lit(1)).alias("lines_read"),
+        F.count_if(~fits).alias("lines_rejected"),
+        F.count_if(fits).alias("lines_loaded"),
+    )
+    return rec.load_sales(counted)
 
 
 def filter_record_length(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,9 +91,12 @@ def bad_field_lines(spark: SparkSession, folder: str) -> DataFrame:
     return rec.bad_field_lines(read_sales_lines(spark, folder))
 
 
-def load_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed customers, every row kept."""
-    return _customers(spark, folder)
+def load_customers(spark: SparkSession, folder: str, counts: Observation | str = "load_customers") -> DataFrame:
+    """Typed customers, every row kept; counted on the way, with a warning if there are none."""
+    rows = read_customer_rows(spark, folder)
+    if rows.isEmpty():
+        log.warning("no customer rows in %s", folder)
+    return cust.type_customers(rows.observe(counts, F.count(F.lit(1)).alias("customers_read")))
 
 
 def customer_rejects(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -216,10 +236,14 @@ def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_quality_checks(
-    spark: SparkSession, folder: str, k: float = qrt.DEFAULT_K, threshold: float = 50.0
+    spark: SparkSession, folder: str, k: float = qrt.DEFAULT_K, threshold: float = 50.0, output_dir: str | None = None
 ) -> DataFrame:
-    """How many rows each statistical check flags."""
-    return check_sales_quality(_sales(spark, folder), k, threshold).summary
+    """How many rows each statistical check flags; the rows go to ``amount_outliers`` and ``monthly_alerts``."""
+    out = output_dir or new_work_folder(spark, "sales_quality_checks")
+    report = check_sales_quality(_sales(spark, folder), k, threshold)
+    write_dataset(report.outliers, f"{out}/amount_outliers", "parquet")
+    write_dataset(report.alerts, f"{out}/monthly_alerts", "parquet")
+    return report.summary
 
 
 # Jobs that write ------------------------------------------------------

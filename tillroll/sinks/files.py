@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.sources.files import csv_reader, restore_empty_strings
+from tillroll.sources.files import csv_reader
 
 FORMATS = ("csv", "parquet")
 
@@ -60,7 +60,7 @@ def read_dataset(spark: SparkSession, path: str, fmt: str, schema: StructType) -
     check_format(fmt)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
-    return restore_empty_strings(csv_reader(spark, schema).csv(path))
+    return csv_reader(spark, schema).csv(path)
 
 
 def publish_report(df: DataFrame, path: str, fmt: str, keys: list[str]) -> None:

@@ -7,15 +7,12 @@ tables, so every operator works on either.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# Spark's CSV reader turns both an empty field and a quoted empty string
-# ("") into NULL. Quoted empties are read as this control character instead
-# and mapped back to "", so the two stay apart.
-EMPTY_MARKER = "\u0001"
-
 # The customer export: three text fields, bound by position; header names
 # are ignored.
 CUSTOMER_CSV_SCHEMA = StructType(
@@ -28,7 +25,12 @@ CUSTOMER_CSV_SCHEMA = StructType(
 
 
 def csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
-    """A CSV reader with a declared schema, a header line and quoted fields that may span lines."""
+    """A CSV reader with a declared schema, a header line and quoted fields that may span lines.
+
+    An empty field is NULL and a quoted empty field ("") is the empty string.
+    Spark takes both for its text for NULL, which is empty unless set. A text
+    that is new in every call cannot stand in the data.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -36,18 +38,7 @@ def csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
         .option("multiLine", True)
-        .option("emptyValue", EMPTY_MARKER)
-    )
-
-
-def restore_empty_strings(df: DataFrame) -> DataFrame:
-    """Map the quoted-empty marker back to the empty string in every text column."""
-    text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
-    return df.select(
-        *[
-            F.when(F.col(c) == EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c) if c in text else F.col(c)
-            for c in df.columns
-        ]
+        .option("nullValue", f"null-{uuid.uuid4().hex}")
     )
 
 
@@ -59,7 +50,7 @@ def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
     quoted empty field is the empty string. A missing path raises when the
     plan is analysed.
     """
-    return restore_empty_strings(csv_reader(spark, CUSTOMER_CSV_SCHEMA).csv(path))
+    return csv_reader(spark, CUSTOMER_CSV_SCHEMA).csv(path)
 
 
 def read_sales_text(spark: SparkSession, path: str) -> DataFrame:
