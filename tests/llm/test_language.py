@@ -41,7 +41,7 @@ def test_held_out_documents_are_named_right(spark):
     assert np.mean([found[i].language == lang for i, _, lang, _ in rows[300:]]) > 0.97
     assert all(0 <= r.score <= 1 for r in found.values())
 
-    odd = {r.doc_id: r.language for r in predict_languages(documents(spark, list(enumerate([*ODD_TEXTS, "12 -- 3"]))), network).collect()}
-    assert [i for i, language in odd.items() if language == "und"] == [0, 1, 2, len(ODD_TEXTS)]
+    odd = {r.doc_id: r.language for r in predict_languages(documents(spark, list(enumerate([*ODD_TEXTS, "12 -- 3", "½ ²", "①②"]))), network).collect()}
+    assert [i for i, language in odd.items() if language == "und"] == [0, 1, 2, *range(len(ODD_TEXTS), len(ODD_TEXTS) + 3)]
     assert predict_languages(documents(spark, rows).limit(0), network).count() == 0
     assert train_network(documents(spark, [(1, None), (2, "x")])) is None

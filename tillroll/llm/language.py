@@ -12,7 +12,6 @@ stretches that are computed side by side.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +27,6 @@ BATCH = 256
 LEARNING_RATE = 0.02
 SIDE_BY_SIDE = 4096
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -170,7 +168,7 @@ def predict_languages(documents: DataFrame, network: ByteNetwork | None) -> Data
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             names, scores = [UNKNOWN] * len(batch), np.zeros(len(batch))
-            known = [i for i, text in enumerate(batch["text"]) if network and text and LETTER.search(text)]
+            known = [i for i, text in enumerate(batch["text"]) if network and text and any(map(str.isalpha, text))]
             for begin in range(0, len(known), 200):
                 part = known[begin : begin + 200]
                 found = network.document_probabilities([batch["text"].iat[i].encode() for i in part])
