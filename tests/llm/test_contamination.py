@@ -53,3 +53,10 @@ def test_exact_and_edited_copies_are_found_and_others_are_not(spark):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {doc for doc, _ in expected}
     assert find_contamination(docs.limit(0), benchmark).count() == 0
     assert find_contamination(docs, benchmark.limit(0)).count() == 0
+
+
+def test_a_common_phrase_alone_is_no_leak(spark):
+    benchmark = spark.createDataFrame([(1, "what is the capital of france"), (2, "name three rivers")], "item_id bigint, text string")
+    rows = [(1, "nobody knows what is the matter"), (2, "asked: what is the capital of france today"), (3, "please name three rivers now")]
+    found = {(r.doc_id, r.item_id) for r in find_contamination(documents(spark, rows), benchmark).collect()}
+    assert found == {(2, 1), (3, 2)}

@@ -29,6 +29,8 @@ SEED_STRETCH = 4
 COMMON_TIMES = 10
 BLOCK_ITEMS = 5000
 MIN_SCORE = 0.5
+# Fewer aligned words than this prove nothing, unless they are the whole item.
+MIN_ALIGNED = 5
 MATCH, MISMATCH, GAP = 1.0, 0.5, 0.5
 SIDE_BY_SIDE = 2000
 
@@ -135,7 +137,7 @@ def find_block(documents: DataFrame, items: Items, min_score: float) -> DataFram
                     inside = (at >= bounds[text][:, None]) & (at < bounds[text + 1][:, None])
                     passages = np.where(inside, words[at.clip(0, len(words) - 1)], np.uint64(0))
                     scores = align(items.words[item], passages)
-                    good = scores >= min_score
+                    good = (scores >= min_score) & (scores * size >= min(size, MIN_ALIGNED))
                     first = np.maximum(part["start"].to_numpy() - bounds[text], 0)
                     found += zip(text[good], [item] * good.sum(), scores[good], first[good], strict=True)
             best = pd.DataFrame(found, columns=["text", "item", "score", "near_word"]).astype({"score": float, "near_word": "int64"})
