@@ -11,8 +11,9 @@ those of the levels before it for suffixes that begin alike. Two arrays of one
 level merge into one of the next, so an index over n batches has at most
 log2(n) + 1 arrays, and a suffix is rewritten at most that often.
 
-Most matches are settled by the hashes alone. Around the ends of matches, the
-strings are compared one by one.
+Most matches are settled by the hashes alone. Around the ends of matches, runs
+of strings are cut into shorter ones and compared again, and in the end the few
+strings at the very end one by one.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import stored
@@ -32,6 +33,8 @@ from tillroll.sinks.work import new_work_folder
 
 LENGTH = 400
 PIECE = 1 << 20
+# Strings compared together around the end of a match.
+STEP = 16
 CODES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
 
 
@@ -107,9 +110,9 @@ class SuffixFamily:
         )
 
     def write_array(self, suffixes: DataFrame) -> str:
-        """Write suffixes in order to a new folder."""
+        """Write suffixes in order to a new folder; those of a very common beginning may fill several files."""
         folder = new_work_folder(self.spark, "suffix-array")
-        suffixes.repartition("beginning").sortWithinPartitions("beginning").write.parquet(folder)
+        suffixes.hint("rebalance", F.col("beginning")).sortWithinPartitions("beginning").write.parquet(folder)
         return folder
 
     def read(self, folders: list[str]) -> DataFrame:
@@ -144,66 +147,100 @@ class SuffixFamily:
 
         ``documents`` are all that were added. Ranges may overlap.
         """
-        length = self.length
+        length, kind = self.length, documents.schema["doc_id"].dataType.simpleString()
         repeated = reduce(DataFrame.union, self.repeated).distinct()
-        suffixes = self.read([*self.levels.values()])
-        alike = stored(suffixes.join(repeated, "beginning", "left_semi"), "alike-suffixes")
-        shown = F.min(F.struct("doc_id", "first", "last")).alias("shown")
-        classes = stored(alike.groupBy("beginning", "around").agg(F.count(F.lit(1)).alias("times"), shown), "suffix-classes")
-        whole = alike.join(classes.where("times > 1").select("beginning", "around"), ["beginning", "around"], "left_semi").select(
-            "doc_id", F.col("first").alias("start"), (F.col("last") + length).alias("end")
-        )
-
-        # Beginnings whose surroundings differ: a match ends near them, or is too short.
-        mixed = classes.groupBy(F.col("beginning").alias("mixed")).agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-        open_runs = (
-            classes.join(mixed, F.col("mixed") == F.col("beginning"), "left_semi")
-            .groupBy(F.col("shown.doc_id").alias("of_id"))
-            .agg(F.collect_list(F.struct("shown.first", "shown.last", (F.col("times") > 1).alias("settled"))).alias("runs"))
+        runs = self.read([*self.levels.values()]).join(repeated, "beginning", "left_semi")
+        whole, unsettled = self.settle(
+            runs.select("doc_id", F.col("first").alias("run"), "first", "last", F.col("beginning").alias("core"),
+                        F.col("around").alias("cover"), F.lit(False).alias("settled"))
         )
-        kind = documents.schema["doc_id"].dataType.simpleString()
 
-        def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The text of the runs around the ends of matches, cut out once, so documents need not move again.
+        def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"], strict=True):
-                    data = as_bytes(text)
-                    for run in runs:
-                        starts = np.arange(run["first"], run["last"] + 1)
-                        hashes = Hashes(data[run["first"] : run["last"] + length]).of(starts - run["first"], starts - run["first"] + length)
-                        yield pd.DataFrame({"doc_id": doc_id, "start": starts, "string": hashes.view(np.int64), "settled": run["settled"]})
-
-        strings = (
+                rows = []
+                for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"], strict=True):
+                    data = (text or "").encode()
+                    rows += [(doc_id, p["first"], p["last"], p["settled"], data[p["first"] : p["last"] + length]) for p in places]
+                yield pd.DataFrame(rows, columns=["doc_id", "run", "last", "settled", "text"]).astype({"doc_id": batch["doc_id"].dtype})
+
+        wanted = unsettled.groupBy(F.col("doc_id").alias("of_id")).agg(F.collect_list(F.struct("first", "last", "settled")).alias("places"))
+        texts = stored(
             documents.select("doc_id", "text")
-            .join(open_runs, F.col("of_id").eqNullSafe(F.col("doc_id")))
-            .select("doc_id", "text", "runs")
-            .mapInPandas(batched(single), f"doc_id {kind}, start int, string bigint, settled boolean")
+            .join(wanted, F.col("of_id").eqNullSafe(F.col("doc_id")))
+            .select("doc_id", "text", "places")
+            .mapInPandas(cut_out, f"doc_id {kind}, run int, last int, settled boolean, text binary"),
+            "texts-of-runs",
         )
-        # Equal strings stand next to each other; looking at the neighbours holds no group in memory.
-        equal = Window.partitionBy("string").orderBy("start")
-        twice = F.lag("start").over(equal).isNotNull() | F.lead("start").over(equal).isNotNull()
-        parts = (
-            strings.withColumn("twice", twice)
-            .where("twice AND NOT settled")
-            .select("doc_id", "start", (F.col("start") + length).alias("end"))
+        rows = f"doc_id {kind}, run int, first int, last int, core bigint, cover bigint, settled boolean"
+        steps = texts.withColumn("first", F.col("run")).mapInPandas(cut_runs(length, STEP), rows)
+        stepwise, unsettled = self.settle(steps)
+        open_steps = unsettled.select(F.col("doc_id").alias("of_id"), F.col("run").alias("of_run"), "first", "last", "settled")
+        singles = (
+            texts.select("doc_id", "run", "text")
+            .join(open_steps, F.col("of_id").eqNullSafe(F.col("doc_id")) & (F.col("of_run") == F.col("run")))
+            .select("doc_id", "run", "first", "last", "settled", "text")
+            .mapInPandas(cut_runs(length, 1), rows)
         )
-        return whole.union(parts)
+        return whole.union(stepwise).union(self.settle(singles)[0])
 
+    def settle(self, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """What is certain about runs of strings, and one run of every kind that needs a closer look.
 
-def batched(rows):
-    """``rows`` with its many small results joined to larger ones."""
+        ``core`` is a hash of text that all strings of a run hold, ``cover`` one
+        of all their text. Where covers are equal, all strings occur twice. A
+        core that no other run has rules all of them out. Runs with the same
+        core and different covers may share some strings. Those ``settled``
+        before only serve to be compared with.
+        """
+        runs = stored(runs, "runs")
+        kinds = stored(
+            runs.groupBy("core", "cover").agg(
+                F.count(F.lit(1)).alias("times"), F.max("settled").alias("settled"), F.min(F.struct("doc_id", "run", "first", "last")).alias("shown")
+            ),
+            "kinds-of-runs",
+        )
+        certain = runs.where("NOT settled").join(kinds.where("times > 1").select("core", "cover"), ["core", "cover"], "left_semi")
+        mixed = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("covers")).where("covers > 1")
+        unsettled = kinds.join(mixed, "core", "left_semi").select("shown.*", (F.col("settled") | (F.col("times") > 1)).alias("settled"))
+        return certain.select("doc_id", F.col("first").alias("start"), (F.col("last") + self.length).alias("end")), unsettled
 
-    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, size = [], 0
-        for frame in rows(batches):
-            waiting.append(frame)
-            size += len(frame)
-            if size > 50_000:
-                yield pd.concat(waiting)
-                waiting, size = [], 0
-        if waiting:
-            yield pd.concat(waiting)
 
-    return join
+def cut_runs(length: int, width: int):
+    """A function that cuts runs of strings into runs of ``width`` strings at most.
+
+    Cuts lie at fixed distances from the run's anchor, so equal strings come to
+    lie in runs with the same core. With a width of 1, core and cover are the string.
+    """
+
+    def cut(run: int, first: int, last: int, data: np.ndarray) -> tuple[np.ndarray, ...]:
+        hashes, low, high = Hashes(data), first - run, last - run
+        if width == 1:
+            low = high = np.arange(low, high + 1)
+            core = cover = hashes.of(low, low + length)
+        else:
+            at = np.arange(high, low + length - length // 4 + 1)
+            ranked = (hashes.of(at, at + length // 4) & ~np.uint64(0xFFFFFFFF)) | at.astype(np.uint64)
+            anchor = at[ranked.argmin()]
+            step = np.arange((anchor - high) // width, (anchor - low) // width + 1)
+            nearest = anchor - step * width
+            core = mix(hashes.of(nearest, nearest - width + 1 + length) + step.astype(np.uint64))
+            low, high = np.maximum(nearest - width + 1, low), np.minimum(nearest, high)
+            cover = hashes.of(low, high + length)
+        return low + run, high + run, core.view(np.int64), cover.view(np.int64)
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [
+                cut(run, first, last, np.frombuffer(text, np.uint8))
+                for run, first, last, text in zip(batch["run"], batch["first"], batch["last"], batch["text"], strict=True)
+            ]
+            if found:
+                columns = dict(zip(("first", "last", "core", "cover"), map(np.concatenate, zip(*found, strict=True)), strict=True))
+                origin = batch[["doc_id", "run", "settled"]].loc[batch.index.repeat([len(f[0]) for f in found])].reset_index(drop=True)
+                yield origin.assign(**columns)[["doc_id", "run", "first", "last", "core", "cover", "settled"]]
+
+    return rows
 
 
 def remove_ranges(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
