@@ -99,3 +99,13 @@ def test_members_end_in_zero_and_stay_valid():
         assert packed[-1] == 0
         first = zlib.decompressobj(31)
         assert len(first.decompress(packed)) == size
+
+
+def test_records_of_other_writers_are_read():
+    record = page_record(1, "http://a.example/", b"page", None, "2020-01-01T00:00:00Z")
+    digest = f"sha1:{base32_sha1(b'page')}".encode()
+    names = record.replace(b"WARC-Type: ", b"warc-type:").replace(b"Content-Length", b"content-length").replace(b"WARC-Payload-Digest", b"Warc-Payload-digest")
+    other = record.replace(digest, b"sha256:0123")
+    found = list(salvage(names + other + record.replace(digest, b"sha1:WRONG")))
+    assert [r.get("payload_digest") for r in found] == [base32_sha1(b"page"), "sha256:0123", None]
+    assert [r.get("record_type") for r in found] == ["response", "response", None]

@@ -154,11 +154,16 @@ def unpack_member(data: bytes, start: int) -> tuple[bytes, int, bool]:
 
 
 def read_record(data: bytes, start: int) -> tuple[dict, int] | None:
-    """The record at ``start`` and where it ends; None unless it is whole and its digest matches."""
+    """The record at ``start`` and where it ends; None unless it is whole and its digest matches.
+
+    Header names count without case. Digests other than SHA-1 are passed on
+    with their algorithm's name and not checked.
+    """
     if not VERSION.match(data, start) or (cut := data.find(BREAK, start)) < 0:
         return None
-    fields = dict(line.split(": ", 1) for line in data[start:cut].decode("utf-8", "replace").split("\r\n")[1:] if ": " in line)
-    length = fields.get("Content-Length", "")
+    lines = [line.partition(":") for line in data[start:cut].decode("utf-8", "replace").split("\r\n")[1:]]
+    fields = {name.strip().lower(): value.strip() for name, colon, value in lines if colon}
+    length = fields.get("content-length", "")
     if not re.fullmatch("[0-9]+", length):
         return None
     begin = cut + len(BREAK)
@@ -166,20 +171,23 @@ def read_record(data: bytes, start: int) -> tuple[dict, int] | None:
     if data[end : end + len(BREAK)] != BREAK:
         return None
     http, _, payload = data[begin:end].partition(BREAK)
-    digest = fields.get("WARC-Payload-Digest", "").removeprefix("sha1:") or None
-    kind = fields.get("WARC-Type")
+    digest = fields.get("warc-payload-digest") or None
+    kind = fields.get("warc-type")
+    by_sha1 = digest is not None and digest.lower().startswith("sha1:")
+    if by_sha1:
+        digest = digest[len("sha1:") :]
     if kind == "revisit":
         told = re.search(rb"(?i)\r\nContent-Length: *([0-9]+)", http)
         size = int(told[1]) if told else None
-    elif digest and digest != base32_sha1(payload):
+    elif by_sha1 and digest.upper() not in (base32_sha1(payload), hashlib.sha1(payload).hexdigest().upper()):
         return None
     else:
         size = len(payload)
     found = {
         "record_type": kind,
-        "record_id": fields.get("WARC-Record-ID"),
-        "target_uri": fields.get("WARC-Target-URI"),
-        "refers_to": fields.get("WARC-Refers-To"),
+        "record_id": fields.get("warc-record-id"),
+        "target_uri": fields.get("warc-target-uri"),
+        "refers_to": fields.get("warc-refers-to"),
         "payload_digest": digest,
         "payload_bytes": size,
         "payload": None if kind == "revisit" else payload,
