@@ -72,3 +72,16 @@ def test_the_first_document_keeps_a_common_line(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id: r.text for r in kept.collect()} == {0: "Shared line", 20: "own", 21: None, None: "x"}
     assert drop_common_lines(docs.limit(0)).count() == 0
+
+
+def test_an_index_can_be_reopened_and_extended(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.lines.KEYS_PER_SHARD", 3)
+    first, second = some_texts(4), some_texts(5)
+    docs = documents(spark, list(enumerate(first)))
+    LineIndex(spark, f"{scratch_dir}/kept", 6).add(documents(spark, list(enumerate(first[:20]))))
+    index = LineIndex(spark, f"{scratch_dir}/kept", 6)
+    shards = index.shards
+    index.add(documents(spark, list(enumerate(first + second))[20:]))
+    assert index.version == 2 and index.shards > shards
+    again = LineIndex(spark, f"{scratch_dir}/kept", 6)
+    assert result(again, docs) == dict(enumerate(cleaned(first + second, 6, 1)[: len(first)]))

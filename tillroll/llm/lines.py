@@ -110,13 +110,17 @@ class LineIndex:
     """Reference counts and filters over the lines of the documents added so far.
 
     ``folder`` keeps one version of both tables per change; the last one
-    counts. Every row of an added table is one document, ids aside.
+    counts. Every row of an added table is one document, ids aside. An index
+    made before in ``folder`` is taken up where it was left.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_documents: int = MIN_DOCUMENTS, min_length: int = MIN_LENGTH):
         self.spark, self.folder = spark, folder
         self.min_documents, self.min_length = min_documents, min_length
         self.version, self.shards = 0, 0
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/versions")
+        if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+            self.version, self.shards = spark.read.parquet(str(path)).agg(F.max(F.struct("version", "shards"))).first()[0]
 
     def keys_of(self, documents: DataFrame) -> DataFrame:
         """``doc_id`` and ``key`` for every distinct line key of every document."""
@@ -159,11 +163,13 @@ class LineIndex:
         known = self.counts().select("key", "documents", F.col("documents").alias("before"))
         counted = known.unionByName(changes).groupBy("key").agg(F.sum("documents").alias("documents"), F.sum("before").alias("before"))
         target = f"{self.folder}/counts-{self.version + 1}"
-        counted.where("documents > 0 OR before > 0").write.parquet(target)
+        counted.where("documents > 0 OR before > 0").write.mode("overwrite").parquet(target)
         current = self.spark.read.parquet(target)
         common, was = F.col("documents") >= self.min_documents, F.col("before") >= self.min_documents
-        if not self.shards:
-            self.shards = 1 + current.where(common).count() // KEYS_PER_SHARD
+        needed = 1 + current.where(common).count() // KEYS_PER_SHARD
+        filters = self.filters()
+        if needed > 2 * self.shards:  # the first keys, or many more than there were: deal all of them anew
+            self.shards, filters, was = needed, filters.limit(0), F.lit(False)
         moved = current.where(common | was).select(self.shard(), "key", common.alias("common"), was.alias("was"))
 
         def refresh(held: pd.DataFrame, keys: pd.DataFrame) -> pd.DataFrame:
@@ -182,8 +188,11 @@ class LineIndex:
             shard = (keys if len(keys) else held)["shard"][0]
             return pd.DataFrame({"shard": [shard], "buckets": [old.buckets.tobytes()]})
 
-        refreshed = self.filters().groupBy("shard").cogroup(moved.groupBy("shard")).applyInPandas(refresh, "shard int, buckets binary")
-        refreshed.write.parquet(f"{self.folder}/filters-{self.version + 1}")
+        refreshed = filters.groupBy("shard").cogroup(moved.groupBy("shard")).applyInPandas(refresh, "shard int, buckets binary")
+        refreshed.write.mode("overwrite").parquet(f"{self.folder}/filters-{self.version + 1}")
+        # Written last: a change that breaks off before leaves the index as it was.
+        state = self.spark.range(1).select(F.lit(self.version + 1).alias("version"), F.lit(self.shards).alias("shards"))
+        state.write.mode("append").parquet(f"{self.folder}/versions")
         self.version += 1
 
     def common_lines(self, documents: DataFrame) -> DataFrame:
