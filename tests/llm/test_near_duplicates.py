@@ -137,3 +137,10 @@ def test_connected_finds_the_smallest_node_of_chains_rings_and_stars(spark):
     star = dict.fromkeys([40, *range(50, 80)], 40)
     assert found == dict.fromkeys(chain, min(chain)) | {8: 8, 9: 8, 1: 1, 2: 1, 3: 1} | star
     assert not connected(spark.createDataFrame([], "a bigint, b bigint")).count()
+
+
+def test_no_single_shingle_keeps_similar_sets_apart():
+    one = np.sort(np.random.default_rng(12).integers(1 << 33, 1 << 63, 1000, np.uint64))
+    other = np.concatenate((np.array([5], np.uint64), one[1:]))  # its upper half is 0
+    signatures = band_signatures([one, other], 90)
+    assert (signatures[:, 0] == signatures[:, 1]).mean() > 0.8

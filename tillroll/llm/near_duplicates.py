@@ -1,4 +1,4 @@
-"""An exact join of documents with similar word sequences.
+"""A join of documents with similar word sequences.
 
 Documents are compared by their sets of shingles (runs of words). Jaccard
 distance is a metric, but almost all pairs of a corpus are at distance 1, where
@@ -55,14 +55,19 @@ def band_shape(percent: int) -> tuple[int, int]:
 def band_signatures(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """The signatures of every band (rows) of every set (columns); no set may be empty."""
     bands, rows = band_shape(percent)
-    factors = np.random.default_rng(3).integers(0, 1 << 31, (bands, rows), np.uint32) * np.uint32(2) + np.uint32(1)
+    # A factor alone would leave a shingle of 0 the smallest in every hash; the offset makes each hash its own order.
+    random = np.random.default_rng(3)
+    factors = random.integers(0, 1 << 31, (bands, rows), np.uint32) * np.uint32(2) + np.uint32(1)
+    offsets = random.integers(0, 1 << 32, (bands, rows), np.uint32)
     shingles = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     begins = np.cumsum([0] + [len(s) for s in sets[:-1]])
-    found = np.empty((bands, len(sets)), np.uint64)
+    found, hashes = np.empty((bands, len(sets)), np.uint64), np.empty_like(shingles)
     for band in range(bands):
         signature = np.full(len(sets), band, np.uint64)
-        for factor in factors[band]:
-            signature = signature * np.uint64(BASE) + mix(np.minimum.reduceat(shingles * factor, begins).astype(np.uint64))
+        for factor, offset in zip(factors[band], offsets[band], strict=True):
+            np.multiply(shingles, factor, out=hashes)
+            np.add(hashes, offset, out=hashes)
+            signature = signature * np.uint64(BASE) + mix(np.minimum.reduceat(hashes, begins).astype(np.uint64))
         found[band] = mix(signature)
     return found
 
