@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from tests.llm.support import ODD_TEXTS, documents
 from tillroll.llm.licenses import PHRASES, detect, scan_licenses, signature_rules
@@ -85,3 +86,26 @@ def test_an_empty_table_and_a_missing_id(spark):
     docs = documents(spark, [(None, "MIT License")])
     assert scan_licenses(docs.limit(0)).count() == 0
     assert scan_licenses(docs).first().detections[0].label == "mit"
+
+
+def test_many_mentions_in_one_text_take_time_in_proportion():
+    rules = signature_rules()
+    text = b"see the gnu lesser general public license and the mit license. " * 40_000
+    started = time.process_time()
+    found = detect(text, rules)
+    assert len(found) == 80_000
+    assert {label for _, _, label, _ in found} == {"lgpl", "mit"}
+    # Comparing every mention with all others would take hours.
+    assert time.process_time() - started < 60
+
+
+def test_sentences_of_license_texts_are_found():
+    sentences = {
+        "Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.": "zlib",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at": "mpl-2",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software": "unlicense",
+        "The Software shall be used for Good, not Evil.": "json",
+        "This product includes software developed by the OpenSSL Project": "openssl",
+    }
+    for sentence, label in sentences.items():
+        assert labels(sentence) == [label]

@@ -15,8 +15,10 @@ word.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -130,6 +132,25 @@ NOTICES = [
     ("wtfpl", "what the", r"do what the fuck you want to public license"),
     ("public-domain", "public domain", r"(placed|released|dedicated) (in|into|to) the public domain"),
     ("all-rights-reserved", "all rights", r"all rights reserved"),
+    ("mit", "permission notice", r"the above copyright notice and this permission notice shall be included in all copies or substantial portions"),
+    ("bsl-1", "organization", r"to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("apache-2", "contributor", r"each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable"),
+    ("apache-1.1", "apache", r"this product includes software developed by the apache software foundation"),
+    ("openssl", "openssl", r"this product includes software developed by the openssl project"),
+    ("php-3", "php", r"this product includes php( software)? freely available from"),
+    ("mpl-2", "mpl", r"if a copy of the mpl was not distributed with this file you can obtain one at"),
+    ("agpl-3", "remotely", r"if your software can interact with users remotely through a computer network you should also make sure"),
+    ("zlib", "misrepresented", r"altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("unlicense", "compile", r"anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("cc0", "deed", r"the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("ofl-1.1", "font", r"neither the font software nor any of its individual components .{1,60} may be sold by itself"),
+    ("psf-2", "licensee", r"psf is making python( [0-9]+){0,3} available to licensee on an as is basis"),
+    ("ncsa", "deal", r"to deal with the software without restriction"),
+    ("hpnd", "documentation", r"permission to use copy modify( and)? distribute( and sell)? this software and its documentation for any purpose"),
+    ("elastic-2", "managed", r"you may not provide the software to third parties as a hosted or managed service"),
+    ("busl-1.1", "production", r"make non production use of the licensed work"),
+    ("json", "evil", r"the software shall be used for good not evil"),
+    ("beerware", "beer", r"if we meet some ?day and you think this stuff is worth it you can buy me a beer"),
 ]
 
 GRANT = r"(licen[sc]ed|released|distributed|published|available|provided|covered|offered|under) (by|under)?( ?the terms of)?( ?the)? ?"
@@ -196,14 +217,22 @@ def detect(text: bytes, rules: list[Rule]) -> list[tuple[int, int, str, float]]:
             held[keyword] = keyword in text
         return held[keyword]
 
+    # Accepted detections by start, and how far those up to each of them reach.
     accepted: list[tuple[int, int, str, float]] = []
+    starts: list[int] = []
+    reach: list[int] = []
     for rule in rules:
         if all(map(holds, rule.keywords)):
+            new = []
             for found in rule.pattern.finditer(text):
-                start, end = found.span()
-                if not any(a <= start and end <= b for a, b, _, _ in accepted):
-                    accepted.append((start, end, rule.label, rule.score))
-    return sorted(accepted)
+                before = bisect_right(starts, found.start())
+                if not before or reach[before - 1] < found.end():
+                    new.append((*found.span(), rule.label, rule.score))
+            if new:
+                accepted = sorted(accepted + new)
+                starts = [start for start, _, _, _ in accepted]
+                reach = list(accumulate((end for _, end, _, _ in accepted), max))
+    return accepted
 
 
 def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFrame:
@@ -229,11 +258,14 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES) -> Da
                     places += found
                     labels |= {label} if found else set()
             detections = detect(lowered, rules)
+            if not places and not detections:
+                return len(WORD.findall(lowered)), [], [], []
+            words = [word.start() for word in WORD.finditer(lowered)]
             return (
-                len(WORD.findall(lowered)),
-                [len(WORD.findall(lowered, 0, at)) for at in sorted(places)],
+                len(words),
+                [bisect_left(words, at) for at in sorted(places)],
                 sorted(labels),
-                [{"first_word": len(WORD.findall(lowered, 0, a)), "label": label, "score": s} for a, _, label, s in detections],
+                [{"first_word": bisect_left(words, a), "label": label, "score": s} for a, _, label, s in detections],
             )
 
         for batch in batches:
