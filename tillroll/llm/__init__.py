@@ -8,7 +8,7 @@
 * ``contamination`` - passages of benchmark items inside documents
 * ``quality`` - base rules and robust multivariate outliers
 * ``mixing`` - repeating and thinning sources to reach target shares
-* ``near_duplicates`` - an exact join of documents with similar word sequences
+* ``near_duplicates`` - a join of documents with similar word sequences
 * ``archives`` - web archives, written per page and read with salvage
 * ``fingerprints`` - near-duplicates by fingerprint, through vantage-point trees
 * ``divergence`` - how differently sources use words, through sorted word pointers
