@@ -4,6 +4,7 @@ import pytest
 
 from duck_helpers import assert_same, duck, sf_folder
 from tillroll.operators import (
+    assortment,
     audits,
     baskets,
     consolidation,
@@ -14,6 +15,7 @@ from tillroll.operators import (
     monthly,
     quartiles,
     records,
+    recovery,
     reports,
     restatement,
     stores,
@@ -61,6 +63,8 @@ CASES = {
     "customer_rfm": (jobs.customer_rfm, loyalty.CUSTOMER_RFM_SQL),
     "customer_retention": (jobs.customer_retention, loyalty.CUSTOMER_RETENTION_SQL),
     "product_affinity": (jobs.product_affinity, baskets.PRODUCT_AFFINITY_SQL),
+    "product_abc": (jobs.product_abc, assortment.PRODUCT_ABC_SQL),
+    "recovered_sales": (jobs.recovered_sales, recovery.RECOVERED_SALES_SQL),
     "daily_product_balance": (jobs.daily_product_balance, exports.DAILY_PRODUCT_BALANCE_SQL),
     "sink_csv": (jobs.sink_csv, exports.SALES_DETAIL_EXPORT_SQL),
     "sink_parquet": (jobs.sink_parquet, exports.SALES_DETAIL_EXPORT_SQL),

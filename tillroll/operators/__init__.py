@@ -18,4 +18,10 @@ restatement   monthly revenue at the close of the books and now
 loyalty       customer scores and retention by cohort
 baskets       products bought together
 recommendations  learned product recommendations
+assortment    products in classes by revenue
+recovery      sales hidden in rejected lines
+sharing       sales without anything that names a customer
+people        customer ids that belong to one person
+repurchase    learned chance that a customer buys again soon
+links         groups of linked things
 """

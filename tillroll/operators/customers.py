@@ -58,10 +58,15 @@ def composed(text: pd.Series) -> pd.Series:
     return text.map(lambda value: unicodedata.normalize("NFC", value), na_action="ignore")
 
 
+def single_blanks(text: Column) -> Column:
+    """Text without surrounding white space and with single blanks inside; NULL if nothing is left."""
+    spaced = F.btrim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))
+    return F.when(spaced != "", spaced)
+
+
 def clean_name(name: Column) -> Column:
-    """A name without surrounding white space, with single blanks inside, in composed form; NULL if nothing is left."""
-    spaced = F.btrim(F.regexp_replace(name, r"\p{IsWhite_Space}+", " "))
-    return composed(F.when(spaced != "", spaced))
+    """A name with single blanks, in composed form; NULL if nothing is left."""
+    return composed(single_blanks(name))
 
 
 def customer_master(customers: DataFrame) -> DataFrame:

@@ -41,3 +41,15 @@ def values_at_ranks(rows: DataFrame, column: str, ranks: Callable[[int], list[in
     before = {row["range"]: end - row["size"] for row, end in zip(sizes, ends, strict=True)}
     found = [(before[row["range"]] + row["upto"], row["times"], row["value"]) for row in searched.where(asked).collect()]
     return n, [next(value for end, times, value in found if end - times < rank <= end) for rank in ranks(n)]
+
+
+def sums_from_the_top(rows: DataFrame, column: str) -> DataFrame:
+    """Per distinct ``value`` of ``column``: the sum over all rows with higher values (``above``), and with its own (``upto``)."""
+    held = rows.groupBy(F.col(column).alias("value")).agg(F.sum(column).alias("held"))
+    descending = F.col("value").desc()
+    ranges = kept_table(held.repartitionByRange(descending).withColumn("range", F.spark_partition_id()), "value-sums")
+    # One row for each range, so these sums meet in one task whatever the number of values.
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("range").agg(F.sum("held").alias("in_range")).select("range", F.coalesce(F.sum("in_range").over(earlier), F.lit(0)).alias("start"))
+    within = F.sum("held").over(Window.partitionBy("range").orderBy(descending))
+    return ranges.join(starts, "range").withColumn("upto", F.col("start") + within).select("value", (F.col("upto") - F.col("held")).alias("above"), "upto")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime
 import logging
+import secrets
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.layout import SALES_LAYOUT
 from tillroll.operators import anomaly as anom
+from tillroll.operators import assortment as asm
 from tillroll.operators import audits as aud
 from tillroll.operators import baskets as bsk
 from tillroll.operators import consolidation as con
@@ -29,11 +31,15 @@ from tillroll.operators import enrich as enr
 from tillroll.operators import forecast as fc
 from tillroll.operators import loyalty as loy
 from tillroll.operators import monthly as mon
+from tillroll.operators import people as ppl
 from tillroll.operators import quartiles as qrt
 from tillroll.operators import recommendations as rcm
 from tillroll.operators import records as rec
+from tillroll.operators import recovery as rcv
 from tillroll.operators import reports as rep
+from tillroll.operators import repurchase as rpc
 from tillroll.operators import restatement as rst
+from tillroll.operators import sharing as shr
 from tillroll.operators import stores as sto
 from tillroll.operators import summaries as summ
 from tillroll.plans.etl import PRODUCT_BALANCE_SCHEMA, StageError, run_sales_etl
@@ -404,3 +410,40 @@ def daily_product_balance(spark: SparkSession, folder: str, output_dir: str | No
     """The product report per sale date, written with one folder per date and read back."""
     out = output_dir or new_work_folder(spark, "daily_product_balance")
     return export_daily_balance(spark, _sales(spark, folder), out, fmt)
+
+
+def product_abc(spark: SparkSession, folder: str, limit_a: float = asm.LIMIT_A, limit_b: float = asm.LIMIT_B) -> DataFrame:
+    """Products in classes A, B and C by the revenue they bring."""
+    return asm.product_abc(_consolidated(spark, folder), limit_a, limit_b)
+
+
+def customer_repurchase(spark: SparkSession, folder: str, as_of: datetime.date | None = None, horizon: int = rpc.HORIZON) -> DataFrame:
+    """How likely each customer is to buy again within ``horizon`` days, seen from the last sale by default."""
+    sales = _consolidated(spark, folder)
+    return rpc.customer_repurchase(sales, as_of or rpc.latest_sale(sales, loy.last_arrival(read_sales_files(spark, folder))), horizon)
+
+
+# Recovered, shared and personal data --------------------------------------
+
+
+def recovered_sales(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Sales found in lines that the length rule rejects, as written."""
+    out = output_dir or new_work_folder(spark, "recovered_sales")
+    found = rcv.recovered_sales(read_sales_lines(spark, folder))
+    write_dataset(found, out, "parquet")
+    return read_dataset(spark, out, "parquet", found.schema)
+
+
+def shareable_sales(
+    spark: SparkSession, folder: str, secret: str | None = None, smallest_group: int = shr.SMALLEST_GROUP, output_dir: str | None = None
+) -> DataFrame:
+    """The export for outside analysts, as written. Without a ``secret``, its tokens match those of no other export."""
+    out = output_dir or new_work_folder(spark, "shareable_sales")
+    shared = shr.shareable_sales(_sales(spark, folder), _customers(spark, folder), secret or secrets.token_hex(32), smallest_group)
+    write_dataset(shared, out, "parquet")
+    return read_dataset(spark, out, "parquet", shared.schema)
+
+
+def customer_identities(spark: SparkSession, folder: str, max_edits: int = ppl.MAX_EDITS) -> DataFrame:
+    """Which customer ids belong to one person."""
+    return ppl.customer_identities(_customers(spark, folder), max_edits)
