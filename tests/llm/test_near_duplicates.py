@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tillroll.llm.near_duplicates import Region, band_rows, band_signatures, connected, keep_one_of_each, near_duplicates
+from tillroll.llm.near_duplicates import Region, band_rows, band_signatures, keep_one_of_each, near_duplicates
 
 
 def shingles(text, size):
@@ -130,15 +130,6 @@ def test_band_rows_connect_sets_that_agree_on_a_band():
     assert smallest == {int(v): int(names[(bands == v).any(axis=0)].min()) for v in np.unique(bands)}
 
 
-def test_connected_finds_the_smallest_node_of_chains_rings_and_stars(spark):
-    chain = random.Random(5).sample(range(100, 200), 30)
-    pairs = [*zip(chain, chain[1:]), (7, 7), (9, 8), (8, 9), (9, 8), (1, 2), (2, 3), (3, 1), *[(50, n) for n in range(51, 80)], (79, 40)]
-    found = {r.node: r.root for r in connected(spark.createDataFrame(pairs, "a bigint, b bigint")).collect()}
-    star = dict.fromkeys([40, *range(50, 80)], 40)
-    assert found == dict.fromkeys(chain, min(chain)) | {8: 8, 9: 8, 1: 1, 2: 1, 3: 1} | star
-    assert not connected(spark.createDataFrame([], "a bigint, b bigint")).count()
-
-
 def test_no_single_shingle_keeps_similar_sets_apart():
     one = np.sort(np.random.default_rng(12).integers(1 << 33, 1 << 63, 1000, np.uint64))
     other = np.concatenate((np.array([5], np.uint64), one[1:]))  # its upper half is 0

@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tillroll.llm.repeats import SuffixFamily, remove_repeats
+from tillroll.llm import repeats
+from tillroll.llm.repeats import SuffixFamily, remove_repeats, rows_with
 
 
 def without_repeats(texts, length):
@@ -50,3 +51,11 @@ def test_levels_merge_like_a_binary_counter(spark):
 
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [(1, "x")]).limit(0)).count() == 0
+
+
+def test_common_and_rare_keys_find_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON", 2)
+    rows = spark.createDataFrame([(k, i) for k, n in enumerate([50, 9, 9, 3, 1, 7]) for i in range(n)], "k long, i long")
+    keys = spark.createDataFrame([(0, 50), (1, 9), (2, 9), (3, 3)], "k long, times long")
+    found = Counter(r.k for r in rows_with(rows, keys, "k").collect())
+    assert found == {0: 50, 1: 9, 2: 9, 3: 3}

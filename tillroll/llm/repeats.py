@@ -35,6 +35,8 @@ LENGTH = 400
 PIECE = 1 << 20
 # Strings compared together around the end of a match.
 STEP = 16
+# How many keys of a join are taken as common, see rows_with.
+COMMON = 1000
 CODES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
 
 
@@ -86,6 +88,18 @@ def as_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode(), np.uint8)
 
 
+def rows_with(rows: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
+    """The ``rows`` whose key is among ``keys``, which tell how many ``times`` each occurs.
+
+    A passage may stand in a third of all documents. The most common keys are
+    sent to every task, and their rows stay where they are; what is left of the
+    rest holds no key with more than a thousandth of the rows.
+    """
+    common = F.broadcast(keys.orderBy(F.col("times").desc(), *on).limit(COMMON).select(*on))
+    others = rows.join(common, [*on], "left_anti").join(keys.select(*on), [*on], "left_semi")
+    return rows.join(common, [*on], "left_semi").unionByName(others)
+
+
 class SuffixFamily:
     """Arrays of suffixes by level, and the beginnings that occur more than once."""
 
@@ -127,7 +141,7 @@ class SuffixFamily:
             own = own.join(older, F.col("older") == F.col("beginning"), "left").where("times > 1 OR older IS NOT NULL")
         else:
             own = own.where("times > 1")
-        self.repeated.append(stored(own.select("beginning"), "repeated-beginnings"))
+        self.repeated.append(stored(own.select("beginning", "times"), "repeated-beginnings"))
         level = 0
         while level in self.levels:
             merged = [array, self.levels.pop(level)]
@@ -148,8 +162,8 @@ class SuffixFamily:
         ``documents`` are all that were added. Ranges may overlap.
         """
         length, kind = self.length, documents.schema["doc_id"].dataType.simpleString()
-        repeated = reduce(DataFrame.union, self.repeated).distinct()
-        runs = self.read([*self.levels.values()]).join(repeated, "beginning", "left_semi")
+        repeated = reduce(DataFrame.union, self.repeated).groupBy("beginning").agg(F.sum("times").alias("times"))
+        runs = rows_with(self.read([*self.levels.values()]), stored(repeated, "repeated-beginnings"), "beginning")
         whole, unsettled = self.settle(
             runs.select("doc_id", F.col("first").alias("run"), "first", "last", F.col("beginning").alias("core"),
                         F.col("around").alias("cover"), F.lit(False).alias("settled"))
@@ -200,9 +214,9 @@ class SuffixFamily:
             ),
             "kinds-of-runs",
         )
-        certain = runs.where("NOT settled").join(kinds.where("times > 1").select("core", "cover"), ["core", "cover"], "left_semi")
-        mixed = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("covers")).where("covers > 1")
-        unsettled = kinds.join(mixed, "core", "left_semi").select("shown.*", (F.col("settled") | (F.col("times") > 1)).alias("settled"))
+        certain = rows_with(runs.where("NOT settled"), kinds.where("times > 1"), "core", "cover")
+        mixed = stored(kinds.groupBy("core").agg(F.count(F.lit(1)).alias("times")).where("times > 1"), "mixed-cores")
+        unsettled = rows_with(kinds, mixed, "core").select("shown.*", (F.col("settled") | (F.col("times") > 1)).alias("settled"))
         return certain.select("doc_id", F.col("first").alias("start"), (F.col("last") + self.length).alias("end")), unsettled
 
 
