@@ -146,6 +146,7 @@ def test_long_chains_and_stars_are_connected(spark):
     pairs = [*zip(chain, chain[1:]), (7, 7), (9, 8), (8, 9), (1, 2), (2, 3), (3, 1), *[(50, n) for n in range(51, 80)], (79, 40)]
     found = {r.node: r.root for r in connected(spark.createDataFrame(pairs, "a long, b long")).collect()}
     assert found == dict.fromkeys(chain, min(chain)) | {8: 8, 9: 8, 1: 1, 2: 1, 3: 1} | dict.fromkeys([40, *range(50, 80)], 40)
+    assert connected(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
 # The chance of another purchase -------------------------------------------------------
