@@ -67,8 +67,10 @@ def _priced_sales(spark):
             price *= 30
             planted.add(i)
         rows.append((i, i % 97, product, Decimal(f"{price:.2f}"), start + datetime.timedelta(days=i % 365)))
-    rows.append((9000, 5, 3, Decimal("-4.00"), start))
+    rows.append((9000, 5, 3, Decimal("-40.00"), start))
     rows.append((9001, 5, 3, None, None))
+    rows.append((9002, 5, 3, Decimal("40.00"), start))
+    rows.append((9003, 5, 3, Decimal("0.00"), start))
     return spark.createDataFrame(rows, SALES), planted
 
 
@@ -78,8 +80,14 @@ def test_planted_anomalies_rank_first(spark):
     top = [r["sale_id"] for r in scored.orderBy(F.desc_nulls_last("score")).limit(len(planted)).collect()]
     assert len(set(top) & planted) >= 9
     assert scored.count() == sales.count()
-    unscored = {r["sale_id"]: r["score"] for r in scored.where("sale_id >= 9000").collect()}
-    assert unscored == {9000: None, 9001: None}
+
+
+def test_returns_are_scored_by_their_size(spark):
+    sales, _ = _priced_sales(spark)
+    scored = {r["sale_id"]: r for r in sale_anomaly_scores(sales).where("sale_id >= 9000").collect()}
+    assert scored[9000]["score"] == scored[9002]["score"] and not scored[9000]["flagged"]
+    assert scored[9003]["flagged"]
+    assert scored[9001]["score"] is None
 
 
 def test_product_profile_matches_brute_force(spark):

@@ -7,11 +7,14 @@ combined map-side) and shrunk towards the global profile in proportion to
 how few sales it rests on, so a product seen twice does not produce extreme
 scores. A sale's score is the root mean square of its three z-scores: a
 price unusual for its product, for its customer and for its weekday all
-raise it. Non-positive or missing amounts have no log and get no score.
+raise it.
+
+The model is learned from purchases. A return is judged by its size, like a
+purchase of that amount, and a sale of nothing like the smallest amount there
+is. Only sales without a readable amount get no score.
 
 Profile tables are bounded by the id fields (products, customers) or by
-seven weekdays; they are broadcast back to the sales only after a row count
-proves them small.
+seven weekdays, and Spark broadcasts them where their size allows it.
 """
 
 from __future__ import annotations
@@ -19,14 +22,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
 PRIOR_STRENGTH = 20.0
 DEFAULT_THRESHOLD = 3.5
+SMALLEST_AMOUNT = 0.01
 DIMENSIONS = {"product": "product_id", "customer": "customer_id", "weekday": "weekday"}
 
 
 def _log_amount(sales: DataFrame) -> DataFrame:
-    x = F.when(F.col("amount") > 0, F.log(F.col("amount").cast("double")))
+    size = F.greatest(F.abs(F.col("amount").cast("double")), F.lit(SMALLEST_AMOUNT))
+    x = F.when(F.col("amount").isNotNull(), F.log(size))
     return sales.withColumn("x", x).withColumn("weekday", F.dayofweek("sale_date"))
 
 
@@ -38,7 +42,7 @@ def learn_profiles(sales: DataFrame, prior: float = PRIOR_STRENGTH) -> dict[str,
     keyed aggregate, which is checkpointed (it is small) so scoring never
     recomputes it.
     """
-    data = _log_amount(sales).where(F.col("x").isNotNull())
+    data = _log_amount(sales.where("amount > 0"))
     entries = [F.struct(F.lit("global").alias("dim"), F.lit(None).cast("bigint").alias("key"))]
     entries += [F.struct(F.lit(name).alias("dim"), F.col(key).cast("bigint").alias("key")) for name, key in DIMENSIONS.items()]
     moments = (

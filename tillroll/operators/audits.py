@@ -23,6 +23,7 @@ from tillroll.functions.money import joined_total, split_units
 from tillroll.functions.parsing import strict_integer
 from tillroll.layout import SALES_LAYOUT, RecordLayout
 from tillroll.operators.records import DECODED_SALES_SQL, decode_records, has_record_length
+from tillroll.sinks.work import kept_table
 
 
 def one_row(*parts: DataFrame) -> DataFrame:
@@ -259,19 +260,19 @@ def duplicate_sale_ids(lines: DataFrame, layout: RecordLayout = SALES_LAYOUT) ->
     """Sale ids used on two or more decoded lines of the same delivery.
 
     ``distinct_lines`` = 1 means an exact repeat; more means conflicting
-    records under one id.
+    records under one id. Ids are counted first, so only lines of repeated ids
+    are compared.
     """
     decoded = decode_records(lines.select("file_id", "line_no", "value"), layout, keep_value=True)
-    return (
-        decoded.where(F.col("sale_id").isNotNull())
+    decoded = decoded.select("file_id", "sale_id", "line_no", "value").where(F.col("sale_id").isNotNull())
+    counts = decoded.groupBy("file_id", "sale_id").agg(F.count(F.lit(1)).alias("line_count")).where("line_count >= 2")
+    repeated = kept_table(counts, "repeated-ids")
+    compared = (
+        decoded.join(repeated, ["file_id", "sale_id"], "left_semi")
         .groupBy("file_id", "sale_id")
-        .agg(
-            F.count(F.lit(1)).alias("line_count"),
-            F.count_distinct("value").alias("distinct_lines"),
-            F.count_distinct("line_no").alias("distinct_line_numbers"),
-        )
-        .where(F.col("line_count") >= 2)
+        .agg(F.count_distinct("value").alias("distinct_lines"), F.count_distinct("line_no").alias("distinct_line_numbers"))
     )
+    return repeated.join(compared, ["file_id", "sale_id"])
 
 
 def gate_verdict(counts: DataFrame) -> DataFrame:
