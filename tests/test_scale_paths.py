@@ -1,5 +1,6 @@
 """The paths taken at scale give the same answers: shuffle joins past the broadcast limit, hot keys, sketched fences."""
 
+import glob
 import math
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ from tillroll.operators.quartiles import sketch_accuracy
 from tillroll.operators.records import LOAD_SALES_SQL, load_sales
 from tillroll.operators.summaries import customer_summary, product_balance
 from tillroll.plans import jobs
+from tillroll.sinks.files import ROWS_PER_CSV_FILE, publish_report, write_dataset
 from tillroll.sources.landed import read_customer_rows, read_sales_lines
 
 
@@ -68,3 +70,12 @@ def test_sketched_outliers_respect_the_rank_bounds(spark):
     assert sum(1 for a in amounts if a > upper) <= len(flagged)
     assert all(a in flagged for a in amounts if a > upper)
     assert sketch_accuracy(e) * e >= 4
+
+
+def test_large_csv_datasets_have_many_files_and_reports_one(spark, scratch_dir):
+    rows = spark.range(2 * ROWS_PER_CSV_FILE + 1).coalesce(1)
+    write_dataset(rows, f"{scratch_dir}/dataset", "csv")
+    publish_report(rows, f"{scratch_dir}/report", "csv", ["id"])
+    assert len(glob.glob(f"{scratch_dir}/dataset/part-*")) == 3
+    assert len(glob.glob(f"{scratch_dir}/report/part-*")) == 1
+    assert spark.read.option("header", True).csv(f"{scratch_dir}/dataset").distinct().count() == rows.count()

@@ -15,6 +15,9 @@ from tillroll.sources.files import csv_reader
 
 FORMATS = ("csv", "parquet")
 
+# A CSV file whose fields may span lines is read by one task, so large datasets need many files.
+ROWS_PER_CSV_FILE = 500_000
+
 
 def check_format(fmt: str) -> str:
     """Return ``fmt`` if it is a supported output format, else raise ``ValueError``."""
@@ -29,12 +32,14 @@ def write_dataset(
     fmt: str = "csv",
     partition_by: list[str] | None = None,
     mode: str = "overwrite",
+    rows_per_csv_file: int = ROWS_PER_CSV_FILE,
 ) -> None:
     """Write ``df`` to ``path`` in parallel, replacing what was there.
 
     CSV keeps surrounding blanks of text values (Spark's writer trims them
-    by default). Partitioned overwrites are static: the whole folder is
-    replaced, not just the partitions present in ``df``.
+    by default), and no file has more than ``rows_per_csv_file`` rows (0: no
+    limit). Partitioned overwrites are static: the whole folder is replaced,
+    not just the partitions present in ``df``.
     """
     check_format(fmt)
     writer = df.write.mode(mode)
@@ -45,6 +50,7 @@ def write_dataset(
             writer.option("header", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .option("maxRecordsPerFile", rows_per_csv_file)
             .csv(path)
         )
     else:
@@ -71,7 +77,7 @@ def publish_report(df: DataFrame, path: str, fmt: str, keys: list[str]) -> None:
     """
     check_format(fmt)
     ordered = df.repartition(1).sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
-    write_dataset(ordered, path, fmt)
+    write_dataset(ordered, path, fmt, rows_per_csv_file=0)
 
 
 def export_partitioned(df: DataFrame, path: str, fmt: str, column: str) -> None:
