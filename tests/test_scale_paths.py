@@ -2,9 +2,12 @@
 
 import glob
 import math
+from collections import Counter
 from decimal import Decimal
 
 from duck_helpers import duck, rows_of, sf_folder
+from pyspark.sql import functions as F
+from tillroll.operators import consolidation
 from tillroll.operators.customers import type_customers
 from tillroll.operators.enrich import enrich_sales, orphan_sales
 from tillroll.operators.quartiles import sketch_accuracy
@@ -79,3 +82,14 @@ def test_large_csv_datasets_have_many_files_and_reports_one(spark, scratch_dir):
     assert len(glob.glob(f"{scratch_dir}/dataset/part-*")) == 3
     assert len(glob.glob(f"{scratch_dir}/report/part-*")) == 1
     assert spark.read.option("header", True).csv(f"{scratch_dir}/dataset").distinct().count() == rows.count()
+
+
+def test_tasks_that_search_for_repeats_grow_with_the_lines(spark, monkeypatch):
+    monkeypatch.setattr(consolidation, "LINES_PER_TASK", 50, raising=False)
+    # Made-up lines for the test: two deliveries of 2,500 records, each stored twice.
+    value = F.concat(F.lpad((F.col("id") % 5000).cast("string"), 5, "0"), F.lit("00001100010004800020230401"))
+    lines = spark.range(10_000).select((F.col("id") % 2).alias("file_id"), F.col("id").cast("int").alias("line_no"), value.alias("value"))
+    files = spark.createDataFrame([], "file_id long, file_name string, landed_at timestamp")
+    sales = consolidation.consolidated_sales(lines, files)
+    per_task = Counter(r["task"] for r in sales.withColumn("task", F.spark_partition_id()).collect())
+    assert per_task.total() == 5000 and max(per_task.values()) < 100

@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 from tillroll.layout import SALES_LAYOUT, RecordLayout
 from tillroll.operators.records import DECODED_SALES_SQL, decode_records, filter_record_length, load_sales
+from tillroll.sinks.work import kept_table
 
 # How many copies of one row are made at a time.
 COPIES_AT_ONCE = 100_000
+# About how many lines one task searches for repeats. It keeps each different one in memory.
+LINES_PER_TASK = 500_000
 
 
 def superseded_files(files: DataFrame) -> DataFrame:
@@ -44,12 +47,16 @@ def first_records(lines: DataFrame, layout: RecordLayout = SALES_LAYOUT) -> Data
 def consolidated_sales(lines: DataFrame, files: DataFrame, layout: RecordLayout = SALES_LAYOUT) -> DataFrame:
     """Decoded sales without repeats, columns as in ``load_sales``.
 
-    A delivery that the manifest does not list counts. Repeats are combined
-    inside every task before the shuffle, so a record that is repeated very
-    often costs no more than any other.
+    A delivery that the manifest does not list counts. The number of tasks
+    that search for repeats grows with the lines, so none needs more memory
+    for more sales. Equal records of a delivery meet in one task, which keeps
+    one row for all of them.
     """
-    current = lines.join(superseded_files(files), "file_id", "left_anti")
-    return load_sales(first_records(current, layout), layout)
+    # As a stored table its size is known, so a short one is sent to the lines instead of shuffling them.
+    old = kept_table(superseded_files(files), "superseded-deliveries")
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // LINES_PER_TASK))
+    current = filter_record_length(lines, layout.length).join(old, "file_id", "left_anti")
+    return load_sales(first_records(current.repartition(tasks, "file_id", "value"), layout), layout)
 
 
 def copied(rows: DataFrame, times: Column) -> DataFrame:
