@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from duck_helpers import duck, rows_of, sf_folder
 from pyspark.sql import functions as F
-from tillroll.operators import consolidation
+from tillroll.operators import consolidation, recommendations
 from tillroll.operators.customers import type_customers
 from tillroll.operators.enrich import enrich_sales, orphan_sales
 from tillroll.operators.quartiles import sketch_accuracy
@@ -93,3 +93,10 @@ def test_tasks_that_search_for_repeats_grow_with_the_lines(spark, monkeypatch):
     sales = consolidation.consolidated_sales(lines, files)
     per_task = Counter(r["task"] for r in sales.withColumn("task", F.spark_partition_id()).collect())
     assert per_task.total() == 5000 and max(per_task.values()) < 100
+
+
+def test_blocks_of_the_preference_model_grow_with_the_purchases(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "PURCHASES_PER_BLOCK", 50, raising=False)
+    purchases = spark.range(1000).selectExpr("int(id % 100) AS customer_id", "int(id % 77) AS product_id", "float(1) AS times")
+    model = recommendations.fit_preferences(purchases, factors=2)
+    assert model.userFactors.rdd.getNumPartitions() == model.itemFactors.rdd.getNumPartitions() == 20

@@ -22,6 +22,9 @@ REGULARISATION = 0.1
 # How much more one purchase counts than none.
 CONFIDENCE = 10.0
 TOP = 10
+# The model is fitted in at least this many blocks of customers and of products, and in more once these are full.
+BLOCKS = 10
+PURCHASES_PER_BLOCK = 1_000_000
 
 
 def purchase_counts(sales: DataFrame, walk_in: int = WALK_IN) -> DataFrame:
@@ -31,6 +34,7 @@ def purchase_counts(sales: DataFrame, walk_in: int = WALK_IN) -> DataFrame:
 
 
 def fit_preferences(purchases: DataFrame, factors: int = FACTORS) -> ALSModel:
+    blocks = max(BLOCKS, -(-purchases.count() // PURCHASES_PER_BLOCK))
     return ALS(
         rank=factors,
         maxIter=ROUNDS,
@@ -38,6 +42,8 @@ def fit_preferences(purchases: DataFrame, factors: int = FACTORS) -> ALSModel:
         alpha=CONFIDENCE,
         implicitPrefs=True,
         seed=1,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         userCol="customer_id",
         itemCol="product_id",
         ratingCol="times",
